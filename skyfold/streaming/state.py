@@ -1,0 +1,217 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives all rows of one key in a micro-batch (possibly in several pandas
+chunks) and the key's checkpointed state.  It orders the rows by arrival, folds them with
+NumPy seeded from the state, emits output rows and stores the new state.  State holds a
+fixed number of values per key, never the key's history, and never expires.
+
+Lateness: a row is *late* when its ``(created_ms, record_id)`` is below that of the
+key's latest non-late row seen earlier in the stream.  Late rows change no state.  The
+result therefore does not depend on how the stream is cut into micro-batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+from skyfold.functions.geo import KINEMATICS_RADIUS_KM
+
+MS_PER_HOUR = 3_600_000.0
+
+
+def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = [c for c in chunks if len(c)]
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+
+
+def haversine_km(lat1, lon1, lat2, lon2):
+    """Vectorised great-circle distance with the same formula as the batch expression."""
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    dlat = np.radians(lat2) - np.radians(lat1)
+    dlon = np.radians(lon2) - np.radians(lon1)
+    a = np.sin(dlat / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlon / 2) ** 2
+    return KINEMATICS_RADIUS_KM * 2 * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+
+
+def not_late(t: np.ndarray, rid: np.ndarray, last_t: int | None, last_id: int | None) -> np.ndarray:
+    """Mask of rows (in arrival order) that are not late against the running maximum."""
+    n = len(t)
+    if last_t is not None:
+        t = np.concatenate([[last_t], t])
+        rid = np.concatenate([[last_id], rid])
+    order = np.lexsort((rid, t))
+    rank = np.empty(len(t), dtype=np.int64)
+    rank[order] = np.arange(len(t))
+    before = np.maximum.accumulate(np.concatenate([[-1], rank[:-1]]))
+    ok = rank > before
+    return ok[-n:] if last_t is not None else ok
+
+
+# ------------------------------------------------------------------ trajectory statistics
+
+TRAJECTORY_STATE = T.StructType([T.StructField(n, t) for n, t in [
+    ("last_t", T.LongType()), ("last_id", T.LongType()), ("lat", T.DoubleType()), ("lon", T.DoubleType()),
+    ("speed", T.DoubleType()), ("n", T.LongType()), ("speed_sum", T.DoubleType()),
+    ("min_lon", T.DoubleType()), ("max_lon", T.DoubleType()), ("min_lat", T.DoubleType()),
+    ("max_lat", T.DoubleType()), ("min_altitude", T.DoubleType()), ("max_altitude", T.DoubleType()),
+    ("min_speed", T.DoubleType()), ("max_speed", T.DoubleType()), ("min_accel", T.DoubleType()),
+    ("max_accel", T.DoubleType())]])
+
+_EXTREMA = [("lon", "lon"), ("lat", "lat"), ("altitude", "altitude"), ("speed", "speed_kmh"), ("accel", "accel_kmh2")]
+
+
+def trajectory_statistics_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Kinematics and running statistics carried across micro-batches for one aircraft.
+
+    Input columns: record_id, aircraft_id, msg_type, created_ts, created_ms, lat, lon,
+    altitude.  Output: the input columns without created_ms, ``is_late``, kinematics and
+    statistics (null on late rows).
+    """
+    pdf = _concat(chunks)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values("record_id", kind="stable").reset_index(drop=True)
+    s = state.get if state.exists else None
+    t = pdf["created_ms"].to_numpy(np.int64)
+    rid = pdf["record_id"].to_numpy(np.int64)
+    ok = not_late(t, rid, s[0] if s else None, s[1] if s else None)
+    good = pdf[ok]
+    n = len(good)
+    out = pdf.drop(columns=["created_ms"]).assign(is_late=~ok)
+    cols = ["distance_km", "speed_kmh", "accel_kmh2", "n_points", "speed_sum", "avg_speed"] + \
+        [f"{m}_{name}" for name, _ in _EXTREMA for m in ("min", "max")]
+    for c in cols:
+        out[c] = np.nan
+    out["n_points"] = pd.array([pd.NA] * len(out), dtype="Int64")
+    if n:
+        gt = good["created_ms"].to_numpy(np.int64)
+        lat, lon = good["lat"].to_numpy(float), good["lon"].to_numpy(float)
+        alt = good["altitude"].to_numpy(float)
+        has_prev = np.ones(n, dtype=bool)
+        if s:
+            pt = np.concatenate([[s[0]], gt[:-1]])
+            plat, plon = np.concatenate([[s[2]], lat[:-1]]), np.concatenate([[s[3]], lon[:-1]])
+        else:
+            has_prev[0] = False
+            pt = np.concatenate([[gt[0]], gt[:-1]])
+            plat, plon = np.concatenate([[lat[0]], lat[:-1]]), np.concatenate([[lon[0]], lon[:-1]])
+        d = np.where(has_prev, haversine_km(plat, plon, lat, lon), 0.0)
+        h = (gt - pt) / MS_PER_HOUR
+        moving = has_prev & (h > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            v = np.where(moving, d / np.where(moving, h, 1.0), 0.0)
+        speed = np.abs(v)
+        prev_speed = np.empty(n)
+        prev_speed[0] = s[4] if s else 0.0
+        prev_speed[1:] = speed[:-1]
+        accel = np.where(moving, (v - prev_speed) / np.where(moving, h, 1.0), 0.0)
+        counts = (s[5] if s else 0) + np.arange(1, n + 1)
+        ssum = (s[6] if s else 0.0) + np.cumsum(speed)
+        values = {"lon": lon, "lat": lat, "altitude": alt, "speed": speed, "accel": accel}
+        idx = np.flatnonzero(ok)
+        out.loc[idx, "distance_km"] = d
+        out.loc[idx, "speed_kmh"] = speed
+        out.loc[idx, "accel_kmh2"] = accel
+        out.loc[idx, "n_points"] = counts
+        out.loc[idx, "speed_sum"] = ssum
+        out.loc[idx, "avg_speed"] = ssum / counts
+        new_state = [int(gt[-1]), int(good["record_id"].iloc[-1]), float(lat[-1]), float(lon[-1]),
+                     float(speed[-1]), int(counts[-1]), float(ssum[-1])]
+        for i, (name, _) in enumerate(_EXTREMA):
+            x = values[name]
+            lo = np.minimum.accumulate(np.concatenate([[s[7 + 2 * i]], x]))[1:] if s else np.minimum.accumulate(x)
+            hi = np.maximum.accumulate(np.concatenate([[s[8 + 2 * i]], x]))[1:] if s else np.maximum.accumulate(x)
+            out.loc[idx, f"min_{name}"] = lo
+            out.loc[idx, f"max_{name}"] = hi
+            new_state += [float(lo[-1]), float(hi[-1])]
+        state.update(tuple(new_state))
+    yield out
+
+
+# ------------------------------------------------------------------ sector changes
+
+SECTOR_STATE = T.StructType([
+    T.StructField("last_t", T.LongType()), T.StructField("last_id", T.LongType()),
+    T.StructField("sector_key", T.StringType()), T.StructField("name", T.StringType()),
+    T.StructField("airblock", T.StringType()),
+])
+
+
+def sector_change_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Sector changes of one aircraft carried across micro-batches; late positions are skipped.
+
+    Input: record_id, aircraft_id, created_ts, created_ms, sector_key, name, airblock.
+    Output: one row per change with from_/to_ names and air blocks.
+    """
+    pdf = _concat(chunks)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values("record_id", kind="stable").reset_index(drop=True)
+    s = state.get if state.exists else None
+    ok = not_late(pdf["created_ms"].to_numpy(np.int64), pdf["record_id"].to_numpy(np.int64),
+                  s[0] if s else None, s[1] if s else None)
+    good = pdf[ok].reset_index(drop=True)
+    if good.empty:
+        return
+    keys = good["sector_key"].where(good["sector_key"].notna(), None).tolist()
+    prev_key = ([s[2]] if s else [None]) + keys[:-1]
+    prev_name = ([s[3]] if s else [None]) + good["name"].tolist()[:-1]
+    prev_block = ([s[4]] if s else [None]) + good["airblock"].tolist()[:-1]
+    has_prev = np.ones(len(good), dtype=bool)
+    has_prev[0] = s is not None
+    changed = [hp and (k != pk) for hp, k, pk in zip(has_prev, keys, prev_key)]
+    last = good.iloc[-1]
+    state.update((int(last["created_ms"]), int(last["record_id"]),
+                  None if pd.isna(last["sector_key"]) else last["sector_key"], last["name"], last["airblock"]))
+    out = pd.DataFrame({
+        "record_id": good["record_id"], "aircraft_id": good["aircraft_id"], "created_ts": good["created_ts"],
+        "from_name": prev_name, "from_airblock": prev_block, "to_name": good["name"], "to_airblock": good["airblock"],
+    })[changed]
+    if len(out):
+        yield out
+
+
+# ------------------------------------------------------------------ price changes
+
+PRICE_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("price", T.DoubleType())])
+
+
+def price_change_state(threshold: float):
+    """State function reporting ticks that move by more than ``threshold`` from the stock's last tick."""
+
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _concat(chunks)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
+        price = pdf["price"].to_numpy(float)
+        first = state.get[1] if state.exists else price[0]
+        last = np.concatenate([[first], price[:-1]])
+        state.update((int(pdf["seq"].iloc[-1]), float(price[-1])))
+        out = pdf.assign(last_price=last)[np.abs(price - last) > threshold]
+        if len(out):
+            yield out[["seq", "stock", "price", "last_price"]]
+
+    return fold
+
+
+# ------------------------------------------------------------------ running word count
+
+COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
+
+
+def running_count_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running occurrence count of one word, in (line_id, pos) order, across micro-batches."""
+    pdf = _concat(chunks)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["line_id", "pos"], kind="stable").reset_index(drop=True)
+    base = state.get[0] if state.exists else 0
+    pdf["count"] = base + np.arange(1, len(pdf) + 1, dtype=np.int64)
+    state.update((int(pdf["count"].iloc[-1]),))
+    yield pdf[["line_id", "pos", "word", "count"]]
