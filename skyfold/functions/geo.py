@@ -18,12 +18,13 @@ FOOT_M = 0.3048
 
 
 def haversine_term(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """The haversine term ``a`` between two points, capped at 1."""
+    """The haversine term ``a`` between two points, capped at 1; null when a point is missing."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = F.radians(lat2) - F.radians(lat1)
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.least(a, F.lit(1.0))
+    # Cap rounding overshoot at 1; a missing point keeps the term null (least() would skip it).
+    return F.when(a > 1.0, F.lit(1.0)).otherwise(a)
 
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -50,7 +50,7 @@ def _add_kinematics(seg: DataFrame, order: list[str]) -> DataFrame:
     prev_speed = F.coalesce(F.abs(_speed(d2, h2)), F.lit(0.0))
     out = p.select(
         "*",
-        F.coalesce(d1, F.lit(0.0)).alias("distance_km"),
+        F.when(F.col("_p1__t").isNull(), F.lit(0.0)).otherwise(d1).alias("distance_km"),
         F.coalesce(F.abs(v1), F.lit(0.0)).alias("speed_kmh"),
         F.coalesce(F.when(h1 > 0, (v1 - prev_speed) / h1), F.lit(0.0)).alias("accel_kmh2"),
     )
@@ -114,7 +114,7 @@ def step_distance_3d(positions: DataFrame, altitude_unit: str = "ft",
     p = lag_columns(_segmented(positions, segment_rows), KEY, ORDER, ["lat", "lon", "altitude"], 1, "_p")
     g = ground_m(F.col("_p1_lat"), F.col("_p1_lon"), F.col("lat"), F.col("lon"))
     h = (F.col("altitude") - F.col("_p1_altitude")) * F.lit(factor)
-    dist = F.coalesce(F.sqrt(g * g + h * h), F.lit(0.0))
+    dist = F.when(F.col("_p1_lat").isNull(), F.lit(0.0)).otherwise(F.sqrt(g * g + h * h))
     return _drop_helpers(p.withColumn("distance_3d_m", dist).drop("_p1_lat", "_p1_lon", "_p1_altitude"))
 
 

@@ -79,7 +79,8 @@ def latest_prices_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_positions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "current-positions")
     jobs.await_all(jobs.current_positions_upsert(spark, _source(spark, tables_dir, "adsb_feed"), out, ckpt))
-    return read_keyed_table(spark, out)
+    return read_keyed_table(spark, out).select("aircraft_id", "record_id", "created_ts", "lat", "lon", "altitude",
+                                               "updated_batch_ms")
 
 
 def feed_throughput_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

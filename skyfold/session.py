@@ -59,3 +59,27 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers that run pandas functions.
+
+    Where the package is installed on every node this is a no-op in effect; otherwise a
+    zip of it is written once per application to the checkpoint folder and added with
+    ``addPyFile``, which distributes it to the executors.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_skyfold_shipped", False):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(run_dir(spark, "pyfiles").replace("file:", ""), "skyfold.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    sc._skyfold_shipped = True

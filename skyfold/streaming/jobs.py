@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skyfold.operators import ingest, sectors, words
 from skyfold.operators.prices import DEFAULT_THRESHOLD
+from skyfold.session import ship_package
 from skyfold.sources.sinks import merge_into_keyed_table, write_results
 from skyfold.sources.tables import stream_table
 from skyfold.streaming import state as st
@@ -81,6 +82,7 @@ def trajectory_statistics_stream(feed: DataFrame, output_dir: str, checkpoint_di
     Writes ``statistics/`` (one row per position, late rows flagged with null statistics)
     and ``quarantine/`` (rejected records with their reason).
     """
+    ship_package(feed.sparkSession)
     pos = ingest.feed_positions(feed).select(
         "record_id", "aircraft_id", "msg_type", "created_ts", F.unix_millis("created_ts").alias("created_ms"),
         "lat", "lon", "altitude")
@@ -102,6 +104,7 @@ CHANGE_OUTPUT = T.StructType([
 
 
 def _sector_changes(assigned: DataFrame) -> DataFrame:
+    ship_package(assigned.sparkSession)
     rows = assigned.select("record_id", "aircraft_id", "created_ts", F.unix_millis("created_ts").alias("created_ms"),
                            "sector_key", "name", "airblock")
     changes = rows.groupBy("aircraft_id").applyInPandasWithState(
@@ -175,6 +178,7 @@ PRICE_OUTPUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("
 def price_change_stream(ticks: DataFrame, output_dir: str, checkpoint_dir: str,
                         threshold: float = DEFAULT_THRESHOLD, trigger: dict | None = None) -> list[StreamingQuery]:
     """Price jumps with the last price per stock in state; rejected lines go to ``rejected/``."""
+    ship_package(ticks.sparkSession)
     parsed = ingest.ingest_ticks(ticks, keep=("value",))
     valid = parsed.where(F.col("error").isNull()).select("seq", "stock", "price")
     changes = valid.groupBy("stock").applyInPandasWithState(
@@ -195,6 +199,7 @@ RUNNING_OUTPUT = T.StructType([T.StructField("line_id", T.LongType()), T.StructF
 def running_word_count_stream(lines: DataFrame, output_dir: str, checkpoint_dir: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """The running count of each normalised word at every occurrence, with the count per word in state."""
+    ship_package(lines.sparkSession)
     tokens = words.normalize_words(lines, keep=("line_id",))
     counted = tokens.groupBy("word").applyInPandasWithState(
         st.running_count_state, RUNNING_OUTPUT, st.COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
