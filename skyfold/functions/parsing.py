@@ -6,7 +6,7 @@ generation and work on batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional fraction (or a bare
@@ -53,3 +53,17 @@ def only_empty_after(parts: Column, n: int) -> Column:
 
 def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+
+
+def fence(df: DataFrame, computed: list[str]) -> DataFrame:
+    """Hold parsed columns behind a generator so filters on them are not rewritten.
+
+    Catalyst pushes a filter below the projections that define its columns by pasting in
+    their whole expressions, and a filter evaluates its condition without sharing common
+    subexpressions, so a filter on a parsed field would re-run the parse several times
+    per row.  Emitting the parsed columns through ``inline`` keeps such filters above the
+    parse; filters on the other (pass-through) columns still reach the scan.
+    """
+    passed = [c for c in df.columns if c not in computed]
+    fenced = df.select(*passed, F.inline(F.array(F.struct(*computed))))
+    return fenced.select(*df.columns)

@@ -14,6 +14,7 @@ from skyfold.functions import geo
 from skyfold.functions.parsing import (
     ADSB_TIME_FORMAT,
     DECIMAL_PATTERN,
+    fence,
     only_empty_after,
     parse_decimal,
     parse_decimal_or,
@@ -45,45 +46,55 @@ def decode_envelopes(feed: DataFrame, value_col: str = "value") -> DataFrame:
     decimal integer.  Invalid (or null) values get ``error = 'bad_envelope'`` and null
     payload and time.  All input columns except the value are kept.
     """
-    parts = split_keep(F.col(value_col), ENVELOPE_SEPARATOR)
-    millis = parse_int64(F.get(parts, 1))
-    valid = _true(F.col(value_col).isNotNull() & (F.size(parts) >= 2) & millis.isNotNull()
-                  & only_empty_after(parts, 2))
     keep = [c for c in feed.columns if c != value_col]
-    return feed.select(
+    # Each intermediate is its own column, so it is computed once per row and shared.
+    pieces = feed.select(*keep, F.col(value_col).isNotNull().alias("_present"),
+                         split_keep(F.col(value_col), ENVELOPE_SEPARATOR).alias("_parts"))
+    timed = pieces.select(*keep, "_parts", "_present", parse_int64(F.get("_parts", 1)).alias("_ms"))
+    valid = _true(F.col("_present") & (F.size("_parts") >= 2) & F.col("_ms").isNotNull()
+                  & only_empty_after(F.col("_parts"), 2))
+    flagged = timed.select(*keep, "_parts", "_ms", valid.alias("_ok"))
+    return fence(flagged.select(
         *keep,
-        F.when(valid, F.get(parts, 0)).alias("payload"),
-        F.when(valid, millis).alias("streamed_ms"),
-        F.when(~valid, F.lit(BAD_ENVELOPE)).alias("error"),
-    )
+        F.when(F.col("_ok"), F.get("_parts", 0)).alias("payload"),
+        F.when(F.col("_ok"), F.col("_ms")).alias("streamed_ms"),
+        F.when(~F.col("_ok"), F.lit(BAD_ENVELOPE)).alias("error"),
+    ), ["payload", "streamed_ms", "error"])
 
 
-def parse_adsb(payload: Column, fill: float = 0.0) -> dict[str, Column]:
-    """Column expressions for the fields of a 22-field ADS-B line.
+def with_adsb_fields(df: DataFrame, payload_col: str = "payload", fill: float = 0.0) -> DataFrame:
+    """Add the parsed fields of a 22-field ADS-B line as ``_msg_type`` ... ``_lon`` columns.
 
     Fields are zero-based after splitting at every comma; missing trailing fields count
-    as blank.  ``created_ts`` is null when fields 6 and 7 do not form a real
-    ``yyyy/MM/dd HH:mm:ss.SSS`` time; numbers default to ``fill``.
+    as blank.  ``_created_ts`` is null when fields 6 and 7 do not form a real
+    ``yyyy/MM/dd HH:mm:ss.SSS`` time (read in the session time zone, UTC); numbers
+    default to ``fill``.
     """
-    f = split_keep(payload, ",")
+    split = df.select("*", split_keep(F.col(payload_col), ",").alias("_f"))
 
     def field(i: int) -> Column:
-        return F.coalesce(F.get(f, i), F.lit(""))
-
-    created = F.try_to_timestamp(F.concat(F.get(f, 6), F.lit(" "), F.get(f, 7)), F.lit(ADSB_TIME_FORMAT))
-    return {
-        "msg_type": F.concat(field(0), field(1)),
-        "aircraft_id": field(4),
-        "created_ts": created,
-        "altitude": parse_decimal_or(F.get(f, 11), fill),
-        "lat": parse_decimal_or(F.get(f, 14), fill),
-        "lon": parse_decimal_or(F.get(f, 15), fill),
-    }
+        return F.coalesce(F.get("_f", i), F.lit(""))
+
+    created = F.try_to_timestamp(F.concat(F.get("_f", 6), F.lit(" "), F.get("_f", 7)), F.lit(ADSB_TIME_FORMAT))
+    parsed = split.select(
+        *df.columns,
+        F.concat(field(0), field(1)).alias("_msg_type"),
+        field(4).alias("_aircraft_id"),
+        created.alias("_created_ts"),
+        parse_decimal_or(F.get("_f", 11), fill).alias("_altitude"),
+        parse_decimal_or(F.get("_f", 14), fill).alias("_lat"),
+        parse_decimal_or(F.get("_f", 15), fill).alias("_lon"),
+    )
+    return parsed
 
 
 MESSAGE_COLUMNS = ["msg_type", "aircraft_id", "created_ts", "altitude", "lat", "lon"]
 
 
+def _typed(c: str) -> Column:
+    return F.when(F.col("_created_ts").isNotNull(), F.col("_" + c)).alias(c)
+
+
 def ingest_messages(decoded: DataFrame, fill: float = 0.0, key_cols: tuple[str, ...] = ("record_id",),
                     keep_cols: tuple[str, ...] = ("streamed_ms",), payload_col: str = "payload") -> DataFrame:
     """Typed ADS-B messages from decoded payloads (rows with a valid envelope only).
@@ -93,14 +104,13 @@ def ingest_messages(decoded: DataFrame, fill: float = 0.0, key_cols: tuple[str,
     Re-delivered duplicates are kept as separate rows.
     """
     src = decoded.where(F.col("error").isNull()) if "error" in decoded.columns else decoded
-    parsed = parse_adsb(F.col(payload_col), fill)
-    ok = parsed["created_ts"].isNotNull()
-    return src.select(
+    parsed = with_adsb_fields(src.select(*key_cols, *keep_cols, payload_col), payload_col, fill)
+    return fence(parsed.select(
         *key_cols,
-        *[F.when(ok, parsed[c]).alias(c) for c in MESSAGE_COLUMNS],
+        *[_typed(c) for c in MESSAGE_COLUMNS],
         *keep_cols,
-        F.when(~ok, F.lit(BAD_MESSAGE)).alias("error"),
-    )
+        F.when(F.col("_created_ts").isNull(), F.lit(BAD_MESSAGE)).alias("error"),
+    ), [*MESSAGE_COLUMNS, "error"])
 
 
 def filter_positions(messages: DataFrame) -> DataFrame:
@@ -111,7 +121,7 @@ def filter_positions(messages: DataFrame) -> DataFrame:
 
 def feed_positions(feed: DataFrame, fill: float = 0.0) -> DataFrame:
     """Raw feed records to positions: decode, parse and keep MSG2/MSG3 rows."""
-    return filter_positions(ingest_messages(decode_envelopes(feed), fill))
+    return filter_positions(ingest_messages(decode_envelopes(feed.select("record_id", "value")), fill))
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
@@ -120,12 +130,12 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     ``bad_envelope``, ``bad_message`` or ``not_position``; null for records that become
     positions.  Used for quarantine tables and the reject summary.
     """
-    decoded = decode_envelopes(feed)
-    parsed = parse_adsb(F.col("payload"))
+    decoded = with_adsb_fields(decode_envelopes(feed))
     outcome = (F.when(F.col("error").isNotNull(), F.col("error"))
-               .when(parsed["created_ts"].isNull(), F.lit(BAD_MESSAGE))
-               .when(~parsed["msg_type"].isin(*POSITION_TYPES), F.lit(NOT_POSITION)))
-    return decoded.withColumn("error", outcome)
+               .when(F.col("_created_ts").isNull(), F.lit(BAD_MESSAGE))
+               .when(~F.col("_msg_type").isin(*POSITION_TYPES), F.lit(NOT_POSITION)))
+    return fence(decoded.select(*[c for c in decoded.columns if not c.startswith("_") and c != "error"],
+                                outcome.alias("error")), ["error"])
 
 
 def ingest_rejects_summary(feed: DataFrame) -> DataFrame:
@@ -144,15 +154,16 @@ def ingest_ticks(ticks: DataFrame, value_col: str = "value", seq_col: str = "tic
     fields remain and the second (spaces trimmed) is a decimal number, exponent allowed.
     The stock is kept exactly as written.  Bad lines get ``error = 'bad_tick'``.
     """
-    parts = split_keep(F.col(value_col), ",")
-    price = parse_decimal(F.get(parts, 1))
-    valid = _true((F.size(parts) >= 2) & price.isNotNull() & only_empty_after(parts, 2))
-    return ticks.select(
-        F.col(seq_col).alias("seq"), *keep,
-        F.when(valid, F.get(parts, 0)).alias("stock"),
-        F.when(valid, price).alias("price"),
-        F.when(~valid, F.lit(BAD_TICK)).alias("error"),
-    )
+    staged = ticks.select(F.col(seq_col).alias("seq"), *keep, split_keep(F.col(value_col), ",").alias("_parts"))
+    priced = staged.select("*", parse_decimal(F.get("_parts", 1)).alias("_price"))
+    valid = _true((F.size("_parts") >= 2) & F.col("_price").isNotNull() & only_empty_after(F.col("_parts"), 2))
+    flagged = priced.select("*", valid.alias("_ok"))
+    return fence(flagged.select(
+        "seq", *keep,
+        F.when(F.col("_ok"), F.get("_parts", 0)).alias("stock"),
+        F.when(F.col("_ok"), F.col("_price")).alias("price"),
+        F.when(~F.col("_ok"), F.lit(BAD_TICK)).alias("error"),
+    ), ["stock", "price", "error"])
 
 
 # WKT grammar accepted for sector boundaries: POLYGON with one or more rings of numeric
@@ -210,7 +221,7 @@ def load_sectors(catalogue: DataFrame, line_col: str = "line", ord_col: str = "l
         F.when(~ok, F.lit(BAD_SECTOR)).alias("error"),
     )
     pts = F.flatten("rings")
-    return out.select(
+    full = out.select(
         "*",
         geo.ring_edges(F.col("rings")).alias("edges"),
         F.array_min(F.transform(pts, lambda p: p["x"])).alias("min_x"),
@@ -220,6 +231,7 @@ def load_sectors(catalogue: DataFrame, line_col: str = "line", ord_col: str = "l
         F.when(F.col("error").isNull(),
                F.sha2(F.to_json(F.struct("name", "airblock", "rings")), 256)).alias("sector_key"),
     )
+    return fence(full, [c for c in full.columns if c != "sector_ord"])
 
 
 SECTOR_COLUMNS = ["sector_ord", "name", "airblock", "lower_fl", "upper_fl", "boundary", "n_rings", "error"]

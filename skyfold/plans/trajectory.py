@@ -108,14 +108,15 @@ def write_message_table(raw_feed: DataFrame, out: str) -> str:
     ``bad_message``) are the quarantine, holding the original value and the reason.
     One pass over the raw feed serves both.
     """
-    decoded = ingest.decode_envelopes(raw_feed.select("record_id", "value", F.col("value").alias("_raw")))
-    parsed = ingest.parse_adsb(F.col("payload"))
-    ok = F.col("error").isNull() & parsed["created_ts"].isNotNull()
+    decoded = ingest.decode_envelopes(raw_feed.select("record_id", "value", F.col("value").alias("raw")))
+    parsed = ingest.with_adsb_fields(decoded)
+    ok = F.col("error").isNull() & F.col("_created_ts").isNotNull()
     status = F.when(F.col("error").isNotNull(), F.col("error")).when(ok, F.lit(STATUS_OK)) \
         .otherwise(F.lit(ingest.BAD_MESSAGE))
-    typed = decoded.select(
-        "record_id", *[F.when(ok, parsed[c]).alias(c) for c in ingest.MESSAGE_COLUMNS], "streamed_ms",
-        F.when(~ok, F.col("_raw")).alias("value"), status.alias("status"))
+    flagged = parsed.select("*", ok.alias("_ok"), status.alias("status"))
+    typed = flagged.select(
+        "record_id", *[F.when(F.col("_ok"), F.col("_" + c)).alias(c) for c in ingest.MESSAGE_COLUMNS],
+        "streamed_ms", F.when(~F.col("_ok"), F.col("raw")).alias("value"), "status")
     typed.write.mode("overwrite").partitionBy("status").parquet(out)
     return out
 
