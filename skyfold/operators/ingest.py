@@ -196,6 +196,11 @@ def load_sectors(catalogue: DataFrame, line_col: str = "line", ord_col: str = "l
     carry ``rings``, the polygon ``edges``, the bounding box and ``sector_key``, a hash of
     name, air block and parsed rings that identifies equal sectors.
     """
+    if not catalogue.isStreaming:
+        # A catalogue file is small and arrives as one split; spread its lines so the WKT
+        # parsing runs on every core rather than in a single task.
+        parallelism = catalogue.sparkSession.sparkContext.defaultParallelism
+        catalogue = catalogue.repartition(min(max(parallelism, 1), 256), F.col(ord_col))
     clean = F.regexp_replace(F.regexp_replace(F.col(line_col), "\r$", ""), '"', "")
     f = split_keep(clean, ";")
     boundary = F.get(f, 7)

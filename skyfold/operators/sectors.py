@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.geo import covers
+from skyfold.session import checkpoint_root
 from skyfold.operators.segments import (
     DEFAULT_SEGMENT_ROWS,
     SEG,
@@ -60,9 +61,12 @@ def build_cell_index(sectors: DataFrame, cell_size: float | None = None) -> tupl
     """The cell index ``(cx, cy, candidates)`` and its cell size.
 
     ``candidates`` is ordered by ``sector_ord`` (catalogue order is match priority) and
-    holds name, air block, key, bounding box and the edges relevant to the cell.
+    holds name, air block, key, bounding box and the edges relevant to the cell.  The
+    parsed catalogue and the index are each written once to the checkpoint folder, so the
+    catalogue is parsed once however many times the index is probed.
     """
-    geometry = sector_geometry(sectors)
+    checkpoint_root(sectors.sparkSession)
+    geometry = sector_geometry(sectors).checkpoint(eager=True)
     size = cell_size or choose_cell_size(geometry)
     slack = size * _BAND_SLACK
     cells = (geometry
@@ -76,7 +80,8 @@ def build_cell_index(sectors: DataFrame, cell_size: float | None = None) -> tupl
     candidate = F.struct("sector_ord", "name", "airblock", "sector_key",
                          "min_x", "max_x", "min_y", "max_y", band.alias("edges"))
     index = (cells.groupBy("cx", "cy")
-             .agg(F.array_sort(F.collect_list(candidate)).alias("candidates")))
+             .agg(F.array_sort(F.collect_list(candidate)).alias("candidates"))
+             .checkpoint(eager=True))
     return index, size
 
 
@@ -91,9 +96,8 @@ def _index_side(index: DataFrame) -> DataFrame:
 
 
 def persisted_cell_index(sectors: DataFrame, cell_size: float | None = None) -> tuple[DataFrame, float]:
-    """The cell index written to the checkpoint folder, for reuse by every micro-batch."""
-    index, size = build_cell_index(sectors, cell_size)
-    return index.checkpoint(eager=True), size
+    """The cell index (already in the checkpoint folder), for reuse by every micro-batch."""
+    return build_cell_index(sectors, cell_size)
 
 
 def _with_candidates(points: DataFrame, sectors: DataFrame | None, cell_size: float | None,
