@@ -57,7 +57,14 @@ def _static_plan(spark) -> Iterator[None]:
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, order_cols: Sequence[str],
                    segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
-    """Add ``seg`` (bigint, monotone along ``order_col`` within a key) and ``split``.
+    """``split_hot_keys_counted`` without the number of hot keys."""
+    return split_hot_keys_counted(df, keys, order_col, order_cols, segment_rows)[0]
+
+
+def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, order_cols: Sequence[str],
+                           segment_rows: int = DEFAULT_SEGMENT_ROWS) -> tuple[DataFrame, int]:
+    """Add ``seg`` (bigint, monotone along ``order_col`` within a key) and ``split``; also
+    return the number of keys that were split.
 
     ``order_col`` must be numeric and non-decreasing along ``order_cols``, the key's total
     order.  ``split`` is true for keys cut into several segments.  The per-key table of hot
@@ -87,7 +94,7 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, order_col
               .repartition(*keys, SEG)
               .sortWithinPartitions(*keys, SEG, *order_cols))
     with _static_plan(df.sparkSession):
-        return staged.checkpoint(eager=True)
+        return staged.checkpoint(eager=True), n_hot
 
 
 def _segment_window(keys: Sequence[str], order_cols: Sequence[str]):

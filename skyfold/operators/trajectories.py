@@ -19,7 +19,9 @@ from skyfold.operators.segments import (
     lag_columns,
     running_aggregates,
     split_hot_keys,
+    split_hot_keys_counted,
 )
+from skyfold.operators.quantiles import per_key_medians
 
 KEY = ["aircraft_id"]
 ORDER = ["created_ts", "record_id"]
@@ -164,28 +166,36 @@ def trajectory_profile(positions: DataFrame, approximate: bool = False, accuracy
 
     Gaps are creation-time differences in seconds between consecutive positions; the
     first position has none, so a single-position trajectory has null gap statistics.
-    Exact medians (``approximate=False``) hold each aircraft's values in one aggregation
-    buffer; ``approximate=True`` uses mergeable quantile sketches whose rank error is at
-    most ``1 / accuracy`` of the group size, for very long trajectories.
+    Exact medians come from the built-in ``median`` for aircraft up to ``segment_rows``
+    positions and from ``quantiles.per_key_medians`` for longer ones, so no aircraft's
+    values are held by one task.  ``approximate=True`` uses mergeable quantile sketches
+    whose rank error is at most ``1 / accuracy`` of the group size.
     """
-    kin = _add_kinematics(_segmented(positions, segment_rows), ORDER)
+    p = positions.withColumn("_t", F.unix_millis("created_ts"))
+    seg, n_hot = split_hot_keys_counted(p, KEY, "_t", ORDER, segment_rows)
+    kin = _add_kinematics(seg, ORDER)
     gap = F.when(F.col("_p1__t").isNotNull(), (F.col("_t") - F.col("_p1__t")) / 1000.0).alias("gap_s")
-    rows = kin.select(*KEY, "created_ts", "lat", "lon", "speed_kmh", "accel_kmh2", gap)
-
-    def median(c: str) -> Column:
-        return F.percentile_approx(c, 0.5, accuracy) if approximate else F.median(c)
-
-    return rows.groupBy(*KEY).agg(
+    rows = kin.select(*KEY, SPLIT, "created_ts", "lat", "lon", "speed_kmh", "accel_kmh2", gap)
+    medians = {"median_speed": "speed_kmh", "median_accel": "accel_kmh2", "median_gap_s": "gap_s"}
+    others = [
         F.count(F.lit(1)).alias("n_points"),
-        median("speed_kmh").cast("double").alias("median_speed"),
         F.avg("accel_kmh2").alias("mean_accel"),
-        median("accel_kmh2").cast("double").alias("median_accel"),
         F.min("gap_s").alias("min_gap_s"),
         F.max("gap_s").alias("max_gap_s"),
         F.avg("gap_s").alias("mean_gap_s"),
-        median("gap_s").cast("double").alias("median_gap_s"),
         F.min("created_ts").alias("first_ts"),
         F.max("created_ts").alias("last_ts"),
         F.avg("lat").alias("mean_lat"),
         F.avg("lon").alias("mean_lon"),
-    )
+    ]
+    columns = ["n_points", "median_speed", "mean_accel", "median_accel", "min_gap_s", "max_gap_s", "mean_gap_s",
+               "median_gap_s", "first_ts", "last_ts", "mean_lat", "mean_lon"]
+    if approximate or n_hot == 0:
+        def median(c: str) -> Column:
+            return F.percentile_approx(c, 0.5, accuracy) if approximate else F.median(c)
+
+        exact = [median(c).cast("double").alias(name) for name, c in medians.items()]
+        return rows.groupBy(*KEY).agg(*others, *exact).select(*KEY, *columns)
+    rows = rows.checkpoint(eager=True)
+    summary = rows.groupBy(*KEY).agg(*others)
+    return summary.join(per_key_medians(rows, KEY, medians, SPLIT), KEY).select(*KEY, *columns)
