@@ -29,3 +29,21 @@ def previous_price(ticks: DataFrame, segment_rows: int = DEFAULT_SEGMENT_ROWS) -
 def price_changes(previous: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Ticks that moved by strictly more than ``threshold`` from the stock's previous tick."""
     return previous.where(F.abs(F.col("price") - F.col("last_price")) > F.lit(float(threshold)))
+
+
+def stock_price_summary(previous: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per stock: tick count, first and last price in feed order, price range, and jumps.
+
+    ``n_jumps`` counts ticks that moved by strictly more than ``threshold`` from the
+    previous tick and ``max_move`` is the largest absolute move (0 for a single tick).
+    """
+    move = F.abs(F.col("price") - F.col("last_price"))
+    return previous.groupBy("stock").agg(
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.min_by("price", "seq").alias("first_price"),
+        F.max_by("price", "seq").alias("last_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum(F.when(move > F.lit(float(threshold)), 1).otherwise(0)).cast("bigint").alias("n_jumps"),
+        F.max(move).alias("max_move"),
+    )

@@ -249,3 +249,20 @@ def sector_visits(assigned: DataFrame, segment_rows: int = DEFAULT_SEGMENT_ROWS)
     return visits.join(nxt, [*KEY, "visit_no"], "left").select(
         F.col("_first.record_id").alias("entry_record_id"), *KEY, "name", "airblock",
         F.col("_first.created_ts").alias("entered_ts"), "last_ts", "left_ts", "n_positions")
+
+
+def sector_dwell_times(visits: DataFrame) -> DataFrame:
+    """How long aircraft stay in each known sector block.
+
+    A visit's dwell time is ``left_ts - entered_ts`` in seconds: from its entry to the
+    entry of the aircraft's next visit.  An aircraft's last visit has no end and counts
+    in ``n_visits`` only.  All aggregates are mergeable, so a busy sector is summed in
+    parallel.
+    """
+    dwell = ((F.unix_millis("left_ts") - F.unix_millis("entered_ts")) / 1000.0).alias("_dwell")
+    return (visits.where(F.col("name") != F.lit(UNKNOWN_SECTOR))
+            .select("aircraft_id", "name", "airblock", "left_ts", dwell)
+            .groupBy("name", "airblock")
+            .agg(F.count(F.lit(1)).alias("n_visits"), F.countDistinct("aircraft_id").alias("n_aircraft"),
+                 F.count("left_ts").alias("n_closed"), F.sum("_dwell").alias("total_dwell_s"),
+                 F.avg("_dwell").alias("mean_dwell_s"), F.max("_dwell").alias("max_dwell_s")))

@@ -323,6 +323,13 @@ FROM (SELECT aircraft_id, visit_no, arg_min(record_id, rn) AS entry_record_id, m
       GROUP BY aircraft_id, visit_no)
 """
 
+SECTOR_DWELL_TIMES_SQL = f"""
+SELECT name, airblock, count(*) AS n_visits, count(DISTINCT aircraft_id) AS n_aircraft, count(left_ts) AS n_closed,
+       sum(dwell) AS total_dwell_s, avg(dwell) AS mean_dwell_s, max(dwell) AS max_dwell_s
+FROM (SELECT *, (epoch_ms(left_ts) - epoch_ms(entered_ts)) / 1000.0 AS dwell FROM ({SECTOR_VISITS_SQL}))
+WHERE name <> 'UNKNOWN_SECTOR' GROUP BY name, airblock
+"""
+
 # ----------------------------------------------------------------------- streams over positions
 
 # A position is not late when no earlier record (in arrival order) of its aircraft was
@@ -406,6 +413,13 @@ FROM ({TICKS_SQL}) WHERE error IS NULL
 
 PRICE_CHANGES_SQL = f"SELECT * FROM ({PREVIOUS_PRICE_SQL}) WHERE abs(price - last_price) > 2.0"
 
+STOCK_PRICE_SUMMARY_SQL = f"""
+SELECT stock, count(*) AS n_ticks, arg_min(price, seq) AS first_price, arg_max(price, seq) AS last_price,
+       min(price) AS min_price, max(price) AS max_price,
+       count(*) FILTER (WHERE abs(price - last_price) > 2.0) AS n_jumps, max(abs(price - last_price)) AS max_move
+FROM ({PREVIOUS_PRICE_SQL}) GROUP BY stock
+"""
+
 LATEST_PRICES_SQL = f"""
 SELECT stock, max(seq) AS seq, arg_max(price, seq) AS price, count(*) AS n_ticks
 FROM ({TICKS_SQL}) WHERE error IS NULL GROUP BY stock
@@ -477,8 +491,10 @@ ORACLE_SQL: dict[str, str] = {
     "price_change_batch": PRICE_CHANGES_SQL,
     "price_change_stream": PRICE_CHANGES_SQL,
     "latest_prices_upsert": LATEST_PRICES_SQL,
+    "stock_price_summary": STOCK_PRICE_SUMMARY_SQL,
     "sector_hourly_load": SECTOR_HOURLY_LOAD_SQL,
     "sector_visits": SECTOR_VISITS_SQL,
+    "sector_dwell_times": SECTOR_DWELL_TIMES_SQL,
     "points_in_polygons": POINTS_IN_POLYGONS_SQL,
     "assign_sectors": ASSIGN_SECTORS_SQL,
     "previous_sector": PREVIOUS_SECTOR_SQL,

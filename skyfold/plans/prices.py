@@ -29,6 +29,12 @@ def price_changes(spark: SparkSession, tables_dir: str, threshold: float = px.DE
     return px.price_changes(previous_price(spark, tables_dir), threshold)
 
 
+def stock_price_summary(spark: SparkSession, tables_dir: str,
+                        threshold: float = px.DEFAULT_THRESHOLD) -> DataFrame:
+    """Tick count, first and last price, range and jumps of every stock."""
+    return px.stock_price_summary(previous_price(spark, tables_dir), threshold)
+
+
 def run_price_changes(spark: SparkSession, ticks_path: str, output_dir: str,
                       threshold: float = px.DEFAULT_THRESHOLD) -> dict[str, str]:
     """Batch job: raw tick lines in; rejected lines and price jumps above ``threshold`` out."""

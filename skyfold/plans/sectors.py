@@ -75,6 +75,11 @@ def sector_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sec.sector_visits(assigned(spark, tables_dir))
 
 
+def sector_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, closed visits and dwell-time totals per known sector block."""
+    return sec.sector_dwell_times(sector_visits(spark, tables_dir))
+
+
 def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str, output_dir: str) -> dict[str, str]:
     """Batch job: raw feed and sector file in; quarantine, rejected catalogue lines and alerts out.
 

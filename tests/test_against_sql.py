@@ -30,8 +30,10 @@ JOBS = {
     "price_change_batch": prices.price_change_batch,
     "price_change_stream": streams.price_change_stream,
     "latest_prices_upsert": streams.latest_prices_upsert,
+    "stock_price_summary": prices.stock_price_summary,
     "sector_hourly_load": sectors.sector_hourly_load,
     "sector_visits": sectors.sector_visits,
+    "sector_dwell_times": sectors.sector_dwell_times,
     "points_in_polygons": sectors.points_in_polygons,
     "assign_sectors": sectors.assign_sectors,
     "previous_sector": sectors.previous_sector,
