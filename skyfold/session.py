@@ -61,25 +61,43 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` on a local or a Hadoop-compatible file system."""
+    if "://" not in path or path.startswith("file:"):
+        with open(path.replace("file://", "").replace("file:", ""), "wb") as fh:
+            fh.write(data)
+        return
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers that run pandas functions.
 
-    Where the package is installed on every node this is a no-op in effect; otherwise a
-    zip of it is written once per application to the checkpoint folder and added with
-    ``addPyFile``, which distributes it to the executors.
+    A zip of the package is written once per application to the shared checkpoint folder
+    and added with ``addPyFile``, which distributes it to the executors; where the package
+    is installed on every node the installed copy is simply shadowed by the same code.
     """
     sc = spark.sparkContext
     if getattr(sc, "_skyfold_shipped", False):
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(run_dir(spark, "pyfiles").replace("file:", ""), "skyfold.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, names in os.walk(package_dir):
             for name in names:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = run_dir(spark, "pyfiles").rstrip("/") + "/skyfold.zip"
+    _write_bytes(spark, target, buffer.getvalue())
     sc.addPyFile(target)
     sc._skyfold_shipped = True
