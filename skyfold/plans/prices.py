@@ -40,9 +40,9 @@ def run_price_changes(spark: SparkSession, ticks_path: str, output_dir: str,
     """Batch job: raw tick lines in; rejected lines and price jumps above ``threshold`` out."""
     parsed = ingest.ingest_ticks(spark.read.parquet(ticks_path), keep=("value",))
     quarantine = os.path.join(output_dir, "rejected")
-    parsed.where(F.col("error").isNotNull()).select("seq", "value", "error").write.mode("overwrite").parquet(quarantine)
+    parsed.where(F.col("error").isNotNull()).select("seq", "value", "error").write.mode("errorifexists").parquet(quarantine)
     out = os.path.join(output_dir, "changes")
-    px.price_changes(px.previous_price(parsed.drop("value")), threshold).write.mode("overwrite").parquet(out)
+    px.price_changes(px.previous_price(parsed.drop("value")), threshold).write.mode("errorifexists").parquet(out)
     return {"rejected": quarantine, "changes": out}
 
 

@@ -90,16 +90,16 @@ def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str,
     messages = write_message_table(spark.read.parquet(feed_path), os.path.join(output_dir, "messages"))
     loaded = ingest.load_sectors(spark.read.parquet(catalogue_path))
     rejected = os.path.join(output_dir, "rejected_sectors")
-    loaded.where(F.col("error").isNotNull()).select("sector_ord", "error").write.mode("overwrite").parquet(rejected)
+    loaded.where(F.col("error").isNotNull()).select("sector_ord", "error").write.mode("errorifexists").parquet(rejected)
     lookup = os.path.join(output_dir, "sectors")
-    loaded.where(F.col("error").isNull()).write.mode("overwrite").parquet(lookup)
+    loaded.where(F.col("error").isNull()).write.mode("errorifexists").parquet(lookup)
     typed = spark.read.parquet(messages)
     pos = (typed.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES))
            .select("record_id", "aircraft_id", "created_ts", "lat", "lon"))
     changes = sec.transition_alerts(sec.sector_changes(sec.previous_sector(
         sec.assign_sectors(pos, spark.read.parquet(lookup)))))
     out = os.path.join(output_dir, "changes")
-    changes.select(*CHANGE_COLUMNS, "alert").write.mode("overwrite").parquet(out)
+    changes.select(*CHANGE_COLUMNS, "alert").write.mode("errorifexists").parquet(out)
     return {"messages": messages, "rejected_sectors": rejected, "sectors": lookup, "changes": out}
 
 

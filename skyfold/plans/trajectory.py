@@ -117,7 +117,7 @@ def write_message_table(raw_feed: DataFrame, out: str) -> str:
     typed = flagged.select(
         "record_id", *[F.when(F.col("_ok"), F.col("_" + c)).alias(c) for c in ingest.MESSAGE_COLUMNS],
         "streamed_ms", F.when(~F.col("_ok"), F.col("raw")).alias("value"), "status")
-    typed.write.mode("overwrite").partitionBy("status").parquet(out)
+    typed.write.mode("errorifexists").partitionBy("status").parquet(out)
     return out
 
 
@@ -132,7 +132,7 @@ def run_trajectory_statistics(spark: SparkSession, feed_path: str, output_dir: s
     pos = typed.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES)) \
         .drop("status", "value")
     stats_path = os.path.join(output_dir, "statistics")
-    traj.trajectory_statistics(pos).select(*STATISTICS_COLUMNS).write.mode("overwrite").parquet(stats_path)
+    traj.trajectory_statistics(pos).select(*STATISTICS_COLUMNS).write.mode("errorifexists").parquet(stats_path)
     return {"messages": messages, "statistics": stats_path}
 
 
@@ -153,11 +153,11 @@ def run_archive_statistics(spark: SparkSession, archive: DataFrame, output_dir:
                                   payload_col="value")
     quarantine = os.path.join(output_dir, "quarantine")
     msgs.where(F.col("error").isNotNull()).select("line_id", "file_name", "line_no", "value", "error") \
-        .write.mode("overwrite").parquet(quarantine)
+        .write.mode("errorifexists").parquet(quarantine)
     pos = ingest.filter_positions(msgs).drop("value", "line_no").withColumnRenamed("line_id", "record_id")
     stats = traj.trajectory_statistics(pos).withColumnRenamed("record_id", "line_id")
     stats_path = os.path.join(output_dir, "statistics")
-    stats.select(*ARCHIVE_COLUMNS).write.mode("overwrite").parquet(stats_path)
+    stats.select(*ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(stats_path)
     return {"quarantine": quarantine, "statistics": stats_path}
 
 
@@ -178,5 +178,5 @@ def run_publish_archive(spark: SparkSession, archive: DataFrame, out: str, fmt:
 
 def publish_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     stamped = run_publish_archive(spark, read_table(spark, tables_dir, "adsb_archive"),
-                                  run_dir(spark, "published"))
+                                  os.path.join(run_dir(spark, "published"), "lines"))
     return stamped.select("line_id", "payload", "streamed_ms", "value")

@@ -56,7 +56,7 @@ def run_file_word_count(spark: SparkSession, input_path: str, output_dir: str, f
     """
     src = spark.read.text(input_path) if fmt == "text" else spark.read.parquet(input_path)
     tokens = wd.normalize_words(src.select(value_col), value_col, keep=())
-    wd.word_count(tokens).write.mode("overwrite").parquet(output_dir)
+    wd.word_count(tokens).write.mode("errorifexists").parquet(output_dir)
     return output_dir
 
 

@@ -56,4 +56,4 @@ def write_published(stamped: DataFrame, out: str, fmt: str = "text", topic: str
         (ordered.select(F.col("file_name").alias("key"), "value").write.format("kafka")
          .options(**(options or {})).option("topic", topic).save())
     else:
-        ordered.select("value").write.mode("overwrite").text(out)
+        ordered.select("value").write.mode("errorifexists").text(out)
