@@ -128,6 +128,21 @@ def sector_change_stream(feed: DataFrame, catalogue: DataFrame, output_dir: str,
     ]
 
 
+def catalogue_version(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file under ``path``, on any Hadoop file system.
+
+    A catalogue is a handful of files, so listing them on the driver each micro-batch is cheap.
+    """
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(root, True)
+    seen = []
+    while files.hasNext():
+        status = files.next()
+        seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(seen))
+
+
 def sector_refresh_stream(spark: SparkSession, feed: DataFrame, catalogue_path: str, output_dir: str,
                           checkpoint_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Assign sectors with a catalogue that may change while the stream runs, then detect changes.
@@ -139,10 +154,8 @@ def sector_refresh_stream(spark: SparkSession, feed: DataFrame, catalogue_path:
     cache: dict[str, object] = {}
     assigned_dir = os.path.join(output_dir, "assigned")
 
-    def stamp() -> float:
-        local = catalogue_path.replace("file:", "")
-        return max((os.path.getmtime(os.path.join(r, f)) for r, _, fs in os.walk(local) for f in fs),
-                   default=os.path.getmtime(local)) if os.path.isdir(local) else os.path.getmtime(local)
+    def stamp() -> tuple:
+        return catalogue_version(spark, catalogue_path)
 
     def assign(batch: DataFrame, batch_id: int) -> None:
         mark = stamp()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import support
 from skyfold.plans import oracles
+from skyfold.plans import sectors as sector_jobs
 from skyfold.sources.sinks import read_keyed_table
 from skyfold.sources.tables import read_table
 from skyfold.streaming import jobs
@@ -79,3 +80,35 @@ def test_stateful_word_count_restart(spark, scratch):
     ok, msg = support.compare(read_keyed_table(spark, out), support.duck(tables),
                               oracles.ORACLE_SQL["stateful_word_count"])
     assert ok, msg
+
+
+def test_sector_refresh_picks_up_new_catalogue(spark, scratch):
+    tables = support.data_dir("sf0.001")
+    catalogue = read_table(spark, tables, "sector_catalogue")
+    cat_dir = os.path.join(scratch, "catalogue")
+    catalogue.limit(0).write.parquet(cat_dir)  # no sectors at first: every position is unknown
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    glob = os.path.join(src, "part*", "*.parquet")
+
+    def run():
+        feed = jobs.stream_lines(spark, glob, "adsb_feed", max_per_trigger=1)
+        jobs.await_all(*jobs.sector_refresh_stream(spark, feed, cat_dir, out, ckpt))
+
+    _write_parts(spark, tables, "adsb_feed", "record_id", src, range(PARTS // 2))
+    run()
+    first = {r.record_id for r in spark.read.parquet(os.path.join(out, "assigned")).collect()}
+    catalogue.write.mode("append").parquet(cat_dir)
+    _write_parts(spark, tables, "adsb_feed", "record_id", src, range(PARTS // 2, PARTS))
+    run()
+    jobs.await_all(jobs.sector_refresh_changes(spark, out, ckpt))
+
+    assigned = spark.read.parquet(os.path.join(out, "assigned")).toPandas().set_index("record_id")
+    expected = sector_jobs.assign_sectors(spark, tables).toPandas().set_index("record_id")
+    assert set(assigned.index) == set(expected.index)
+    before = assigned.loc[sorted(first)]
+    assert (before["name"] == "UNKNOWN_SECTOR").all()
+    later = sorted(set(assigned.index) - first)
+    assert later and (assigned.loc[later, "name"] == expected.loc[later, "name"]).all()
+    assert (assigned.loc[later, "airblock"] == expected.loc[later, "airblock"]).all()
+    changes = spark.read.parquet(os.path.join(out, "changes"))
+    assert changes.count() > 0
