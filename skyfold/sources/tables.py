@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import glob
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +19,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _stream_glob(path: str) -> str:
+def _stream_glob(spark: SparkSession, path: str) -> str:
     """A file stream source needs a folder or a glob; a single file becomes a one-file glob."""
-    local = path.replace("file:", "")
-    if os.path.isfile(local):
-        head, tail = os.path.split(path)
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if fs.exists(target) and fs.getFileStatus(target).isFile():
+        head, tail = path.rsplit("/", 1)
         return f"{head}/{glob.escape(tail[:-1])}[{tail[-1]}]"
     return path
 
@@ -39,4 +40,4 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     reader = spark.readStream.format(fmt).schema(schemas.BY_NAME[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(_stream_glob(path))
+    return reader.load(_stream_glob(spark, path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skyfold import schemas
@@ -30,7 +30,7 @@ def adsb_line(aircraft: str, when: dt.datetime, lat: float | str = "", lon: floa
     return ",".join(f)
 
 
-def positions(spark: SparkSession, rows: list[tuple]) -> "DataFrame":  # noqa: F821
+def positions(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of (record_id, aircraft_id, created_ts, lat, lon[, altitude])."""
     full = []
     for r in rows:
@@ -40,21 +40,21 @@ def positions(spark: SparkSession, rows: list[tuple]) -> "DataFrame":  # noqa: F
     return spark.createDataFrame(full, POSITION_SCHEMA)
 
 
-def feed(spark: SparkSession, values: list[str], start_id: int = 1) -> "DataFrame":  # noqa: F821
+def feed(spark: SparkSession, values: list[str], start_id: int = 1) -> DataFrame:
     rows = [(start_id + i, i % 4, v, EPOCH + dt.timedelta(seconds=i)) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, schemas.ADSB_FEED)
 
 
-def lines(spark: SparkSession, values: list[str], batch_of=lambda i: 0) -> "DataFrame":  # noqa: F821
+def lines(spark: SparkSession, values: list[str], batch_of=lambda i: 0) -> DataFrame:
     rows = [(i + 1, EPOCH + dt.timedelta(seconds=5 * batch_of(i)), "a" if i % 2 == 0 else "b", v)
             for i, v in enumerate(values)]
     return spark.createDataFrame(rows, schemas.TEXT_LINES)
 
 
-def ticks(spark: SparkSession, values: list[str]) -> "DataFrame":  # noqa: F821
+def ticks(spark: SparkSession, values: list[str]) -> DataFrame:
     rows = [(i + 1, EPOCH + dt.timedelta(seconds=i), v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, schemas.PRICE_TICKS)
 
 
-def catalogue(spark: SparkSession, lines_: list[str]) -> "DataFrame":  # noqa: F821
+def catalogue(spark: SparkSession, lines_: list[str]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(lines_)), schemas.SECTOR_CATALOGUE)

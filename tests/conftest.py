@@ -11,7 +11,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from skyfold.session import build_session  # noqa: E402
+from skyfold.session import build_session
 
 
 @pytest.fixture(scope="session")
