@@ -199,3 +199,31 @@ def trajectory_profile(positions: DataFrame, approximate: bool = False, accuracy
     rows = rows.checkpoint(eager=True)
     summary = rows.groupBy(*KEY).agg(*others)
     return summary.join(per_key_medians(rows, KEY, medians, SPLIT), KEY).select(*KEY, *columns)
+
+
+def hourly_activity(kinematic_rows: DataFrame) -> DataFrame:
+    """Traffic per UTC hour of creation time: positions, distinct aircraft, mean and top speed.
+
+    Aggregates merge map-side and the distinct count is planned as a two-step aggregation,
+    so an hour holding most of the feed is still counted in parallel.
+    """
+    return (kinematic_rows.groupBy(F.date_trunc("hour", "created_ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_positions"), F.countDistinct(*KEY).alias("n_aircraft"),
+                 F.avg("speed_kmh").alias("mean_speed_kmh"), F.max("speed_kmh").alias("max_speed_kmh")))
+
+
+FIX_COLUMNS = ["created_ts", "lat", "lon", "altitude"]
+
+
+def redelivered_positions(positions: DataFrame) -> DataFrame:
+    """Aircraft whose feed repeats a fix: the same creation time, coordinates and altitude.
+
+    ``n_positions`` counts every delivery, ``n_fixes`` the distinct fixes and
+    ``n_redelivered`` the copies beyond the first; only aircraft with copies are reported.
+    Copies are first counted per fix, so a long trajectory is spread over its fixes.
+    """
+    per_fix = positions.groupBy(*KEY, *FIX_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return (per_fix.groupBy(*KEY)
+            .agg(F.sum("_copies").cast("bigint").alias("n_positions"), F.count(F.lit(1)).alias("n_fixes"))
+            .withColumn("n_redelivered", F.col("n_positions") - F.col("n_fixes"))
+            .where(F.col("n_redelivered") > 0))

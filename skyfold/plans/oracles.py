@@ -105,6 +105,18 @@ KINEMATICS_RESULT_SQL = f"""
 SELECT record_id, aircraft_id, created_ts, lat, lon, distance_km, speed_kmh, accel_kmh2 FROM ({KINEMATICS_SQL})
 """
 
+HOURLY_ACTIVITY_SQL = f"""
+SELECT date_trunc('hour', created_ts) AS hour, count(*) AS n_positions, count(DISTINCT aircraft_id) AS n_aircraft,
+       avg(speed_kmh) AS mean_speed_kmh, max(speed_kmh) AS max_speed_kmh
+FROM ({KINEMATICS_SQL}) GROUP BY 1
+"""
+
+REDELIVERED_POSITIONS_SQL = f"""
+SELECT aircraft_id, sum(copies)::BIGINT AS n_positions, count(*) AS n_fixes, sum(copies)::BIGINT - count(*) AS n_redelivered
+FROM (SELECT aircraft_id, created_ts, lat, lon, altitude, count(*) AS copies FROM ({POSITIONS_SQL}) GROUP BY ALL)
+GROUP BY aircraft_id HAVING sum(copies) > count(*)
+"""
+
 STEP_DISTANCE_SQL = f"""
 SELECT record_id, aircraft_id, created_ts,
        CASE WHEN p_lat IS NULL THEN 0.0
@@ -507,6 +519,8 @@ ORACLE_SQL: dict[str, str] = {
     "sector_change_stream": SECTOR_CHANGE_STREAM_SQL,
     "kinematics": KINEMATICS_RESULT_SQL,
     "step_distance_3d": STEP_DISTANCE_SQL,
+    "hourly_activity": HOURLY_ACTIVITY_SQL,
+    "redelivered_positions": REDELIVERED_POSITIONS_SQL,
     "running_statistics": RUNNING_STATISTICS_SQL,
     "assemble_trajectories": ASSEMBLED_SQL,
     "sort_trajectories": SORTED_TRAJECTORIES_SQL,

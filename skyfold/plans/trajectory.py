@@ -58,6 +58,16 @@ def kinematics(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_id", "aircraft_id", "created_ts", "lat", "lon", *traj.KINEMATIC_COLUMNS)
 
 
+def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions, distinct aircraft and speeds per UTC hour of the feed."""
+    return traj.hourly_activity(traj.kinematics(positions(spark, tables_dir)))
+
+
+def redelivered_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft whose positions repeat an earlier fix, with the number of copies."""
+    return traj.redelivered_positions(positions(spark, tables_dir))
+
+
 def step_distance_3d(spark: SparkSession, tables_dir: str, altitude_unit: str = "ft") -> DataFrame:
     return traj.step_distance_3d(positions(spark, tables_dir), altitude_unit).select(
         "record_id", "aircraft_id", "created_ts", "distance_3d_m")

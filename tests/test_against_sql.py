@@ -46,6 +46,8 @@ JOBS = {
     "sector_change_stream": streams.sector_change_stream,
     "kinematics": trajectory.kinematics,
     "step_distance_3d": trajectory.step_distance_3d,
+    "hourly_activity": trajectory.hourly_activity,
+    "redelivered_positions": trajectory.redelivered_positions,
     "running_statistics": trajectory.running_statistics,
     "assemble_trajectories": trajectory.assemble_trajectories,
     "sort_trajectories": trajectory.sort_trajectories,
