@@ -266,3 +266,27 @@ def sector_dwell_times(visits: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_visits"), F.countDistinct("aircraft_id").alias("n_aircraft"),
                  F.count("left_ts").alias("n_closed"), F.sum("_dwell").alias("total_dwell_s"),
                  F.avg("_dwell").alias("mean_dwell_s"), F.max("_dwell").alias("max_dwell_s")))
+
+
+def sector_occupancy_peaks(visits: DataFrame, segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """The greatest number of aircraft inside each known sector block at the same time.
+
+    A visit occupies its sector from ``entered_ts`` up to, not including, ``left_ts``; an
+    aircraft's last visit ends at its last position ``last_ts``.  Each visit becomes an
+    entry (+1) and an exit (-1) event; a running sum over each sector's events in time
+    order, exits before entries at equal times, is the occupancy, and its maximum the
+    peak.  The running sum goes through the segmented scan, so a busy sector is split
+    into time ranges rather than summed in one task.
+    """
+    known = visits.where(F.col("name") != F.lit(UNKNOWN_SECTOR))
+    end = F.coalesce(F.col("left_ts"), F.col("last_ts"))
+    events = (known.select("name", "airblock", "aircraft_id", F.col("entered_ts").alias("_ts"),
+                           F.lit(1).alias("_delta"))
+              .unionByName(known.select("name", "airblock", "aircraft_id", end.alias("_ts"), F.lit(-1).alias("_delta")))
+              .withColumn("_t", F.unix_millis("_ts")))
+    keys, order = ["name", "airblock"], ["_t", "_delta", "aircraft_id"]
+    seg = split_hot_keys(events, keys, "_t", order, segment_rows)
+    occupancy = running_aggregates(seg, keys, order, {"_occ": ("sum", "_delta")})
+    return occupancy.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_delta") > 0, 1).otherwise(0)).cast("bigint").alias("n_visits"),
+        F.max("_occ").cast("bigint").alias("peak_aircraft"))

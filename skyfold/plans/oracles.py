@@ -342,6 +342,18 @@ FROM (SELECT *, (epoch_ms(left_ts) - epoch_ms(entered_ts)) / 1000.0 AS dwell FRO
 WHERE name <> 'UNKNOWN_SECTOR' GROUP BY name, airblock
 """
 
+SECTOR_OCCUPANCY_PEAKS_SQL = f"""
+SELECT name, airblock, count(*) FILTER (WHERE delta > 0) AS n_visits, max(occ)::BIGINT AS peak_aircraft
+FROM (SELECT *, sum(delta) OVER (PARTITION BY name, airblock ORDER BY ts, delta, aircraft_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS occ
+      FROM (SELECT name, airblock, aircraft_id, entered_ts AS ts, 1 AS delta FROM ({SECTOR_VISITS_SQL})
+            UNION ALL
+            SELECT name, airblock, aircraft_id, coalesce(left_ts, last_ts) AS ts, -1 AS delta
+            FROM ({SECTOR_VISITS_SQL}))
+      WHERE name <> 'UNKNOWN_SECTOR')
+GROUP BY name, airblock
+"""
+
 # ----------------------------------------------------------------------- streams over positions
 
 # A position is not late when no earlier record (in arrival order) of its aircraft was
@@ -507,6 +519,7 @@ ORACLE_SQL: dict[str, str] = {
     "sector_hourly_load": SECTOR_HOURLY_LOAD_SQL,
     "sector_visits": SECTOR_VISITS_SQL,
     "sector_dwell_times": SECTOR_DWELL_TIMES_SQL,
+    "sector_occupancy_peaks": SECTOR_OCCUPANCY_PEAKS_SQL,
     "points_in_polygons": POINTS_IN_POLYGONS_SQL,
     "assign_sectors": ASSIGN_SECTORS_SQL,
     "previous_sector": PREVIOUS_SECTOR_SQL,

@@ -80,6 +80,11 @@ def sector_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sec.sector_dwell_times(sector_visits(spark, tables_dir))
 
 
+def sector_occupancy_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and the most aircraft present at once in each known sector block."""
+    return sec.sector_occupancy_peaks(sector_visits(spark, tables_dir))
+
+
 def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str, output_dir: str) -> dict[str, str]:
     """Batch job: raw feed and sector file in; quarantine, rejected catalogue lines and alerts out.
 

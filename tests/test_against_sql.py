@@ -34,6 +34,7 @@ JOBS = {
     "sector_hourly_load": sectors.sector_hourly_load,
     "sector_visits": sectors.sector_visits,
     "sector_dwell_times": sectors.sector_dwell_times,
+    "sector_occupancy_peaks": sectors.sector_occupancy_peaks,
     "points_in_polygons": sectors.points_in_polygons,
     "assign_sectors": sectors.assign_sectors,
     "previous_sector": sectors.previous_sector,

@@ -61,3 +61,9 @@ def test_previous_price(spark, tables):
 def test_running_word_count(spark, tables):
     tokens = word_jobs.normalize_words(spark, tables)
     _same(words.running_word_count(tokens), words.running_word_count(tokens, segment_rows=3), ["line_id", "pos"])
+
+
+def test_sector_occupancy_peaks(spark, tables):
+    visits = sector_jobs.sector_visits(spark, tables)
+    _same(sectors.sector_occupancy_peaks(visits), sectors.sector_occupancy_peaks(visits, segment_rows=2),
+          ["name", "airblock"])
