@@ -88,21 +88,25 @@ def sector_occupancy_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str, output_dir: str) -> dict[str, str]:
     """Batch job: raw feed and sector file in; quarantine, rejected catalogue lines and alerts out.
 
-    The catalogue is parsed once into ``sectors/`` (valid lines, the reusable lookup) and
-    ``rejected_sectors/`` (line number and reason); the cell index built from it is
-    broadcast to every task.
+    The catalogue is parsed once into ``catalogue/``, partitioned by ``status``: ``ok``
+    holds the valid sectors (the reusable lookup), the other partition the rejected lines
+    with their reason.  The cell index built from the lookup is broadcast to every task.
     """
     messages = write_message_table(spark.read.parquet(feed_path), os.path.join(output_dir, "messages"))
     loaded = ingest.load_sectors(spark.read.parquet(catalogue_path))
-    rejected = os.path.join(output_dir, "rejected_sectors")
-    loaded.where(F.col("error").isNotNull()).select("sector_ord", "error").write.mode("errorifexists").parquet(rejected)
-    lookup = os.path.join(output_dir, "sectors")
-    loaded.where(F.col("error").isNull()).write.mode("errorifexists").parquet(lookup)
+    catalogue_dir = os.path.join(output_dir, "catalogue")
+    # One parse of the catalogue serves both outputs: valid sectors and rejected lines.
+    staged = loaded.withColumn("status", F.coalesce(F.col("error"), F.lit(STATUS_OK)))
+    staged.write.mode("errorifexists").partitionBy("status").parquet(catalogue_dir)
+    valid = (spark.read.schema(staged.schema).parquet(catalogue_dir)
+             .where(F.col("status") == STATUS_OK).drop("status"))
+    lookup = os.path.join(catalogue_dir, f"status={STATUS_OK}")
+    rejected = os.path.join(catalogue_dir, f"status={ingest.BAD_SECTOR}")
     typed = spark.read.parquet(messages)
     pos = (typed.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES))
            .select("record_id", "aircraft_id", "created_ts", "lat", "lon"))
     changes = sec.transition_alerts(sec.sector_changes(sec.previous_sector(
-        sec.assign_sectors(pos, spark.read.parquet(lookup)))))
+        sec.assign_sectors(pos, valid))))
     out = os.path.join(output_dir, "changes")
     changes.select(*CHANGE_COLUMNS, "alert").write.mode("errorifexists").parquet(out)
     return {"messages": messages, "rejected_sectors": rejected, "sectors": lookup, "changes": out}
