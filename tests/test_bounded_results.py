@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import support
 from skyfold.operators import ingest, trajectories
-from skyfold.plans import streams, trajectory, words
+from skyfold.plans import oracles, streams, trajectory, words
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -93,6 +93,5 @@ def test_feed_throughput_windows_bounds(spark, tables):
 def test_write_results_equals_decoded_feed(spark, tables):
     ok, msg = support.compare(
         streams.write_results_job(spark, tables).select("record_id", "payload", "streamed_ms", "error"),
-        support.duck(tables), "SELECT record_id, payload, streamed_ms, error FROM (" +
-        __import__("skyfold.plans.oracles", fromlist=["ENVELOPES_SQL"]).ENVELOPES_SQL + ")")
+        support.duck(tables), f"SELECT record_id, payload, streamed_ms, error FROM ({oracles.ENVELOPES_SQL})")
     assert ok, msg
