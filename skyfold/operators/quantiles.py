@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfold.operators.segments import MAX_BROADCAST_HOT_KEYS
+from skyfold.operators.segments import MAX_BROADCAST_HOT_KEYS, bucket_index
 from skyfold.session import checkpoint_root
 
 DEFAULT_BUCKETS = 1024
@@ -36,20 +36,6 @@ def _bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_HOT_KEYS else df
 
 
-def _bucket_of(value: Column, bounds: str, n_bounds: int, df: DataFrame) -> DataFrame:
-    """Add ``_b``: how many of the sorted ``bounds`` are strictly below ``value`` (binary search)."""
-    out = df.withColumn("_b", F.lit(0))
-    step = 1
-    while step * 2 <= n_bounds:
-        step *= 2
-    while step >= 1:
-        probe = F.col("_b") + F.lit(step)
-        below = (probe <= F.size(bounds)) & (F.element_at(bounds, probe.cast("int")) < value)
-        out = out.withColumn("_b", F.when(below, probe).otherwise(F.col("_b")))
-        step //= 2
-    return out
-
-
 def hot_key_median(rows: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS,
                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """``(keys, median)`` of ``value`` for every key of ``rows``, computed without holding a key in one task.
@@ -67,8 +53,8 @@ def hot_key_median(rows: DataFrame, keys: Sequence[str], value: str, buckets: in
     n_keys = sketch.count()
     if n_keys == 0:
         return rows.sparkSession.createDataFrame([], vals.select(*keys, F.col("_v").alias("median")).schema)
-    bucketed = _bucket_of(F.col("_v"), "_bounds", buckets - 1,
-                          vals.join(_bounded_broadcast(sketch.select(*keys, "_bounds"), n_keys), keys)).drop("_bounds")
+    bucketed = bucket_index(vals.join(_bounded_broadcast(sketch.select(*keys, "_bounds"), n_keys), keys),
+                            F.col("_v"), "_bounds", buckets - 1, "_b").drop("_bounds")
 
     k1 = F.floor((F.col("_n") - 1) / 2)
     k2 = F.floor(F.col("_n") / 2)

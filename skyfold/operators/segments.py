@@ -6,8 +6,9 @@ consecutive *segments* of its order, so that a window runs per ``(key, segment)`
 work of a hot key spreads over many tasks:
 
 1. ``split_hot_keys`` counts rows per key (a partial aggregation, cheap under skew), and
-   for keys with more than ``segment_rows`` rows cuts the numeric leading order column into
-   ranges holding about ``segment_rows`` rows each.  Other keys form one segment.
+   for keys with more than ``segment_rows`` rows cuts the numeric leading order column at
+   approximate quantiles into ranges holding about ``segment_rows`` rows each.  Other
+   keys form one segment.
 2. ``lag_columns`` computes lags inside each segment; the first rows of a segment take
    their predecessors from the last rows of the earlier segments, which form a tiny table.
 3. ``running_aggregates`` computes running count, sum, min and max inside each segment and
@@ -30,9 +31,15 @@ from skyfold.session import checkpoint_root
 # Rows per segment of a hot key.  A segment is sorted in one task, so this bounds the
 # memory a single task needs for a window.
 DEFAULT_SEGMENT_ROWS = 2_000_000
-# At most this many hot keys are broadcast; beyond it the segment table is shuffle-joined
-# (adaptive execution then splits the skewed side).  Each entry is a key and two longs.
+# At most this many hot keys are broadcast as a plain key list; beyond it the list is
+# shuffle-joined (adaptive execution then splits the skewed side).
 MAX_BROADCAST_HOT_KEYS = 500_000
+# Segment bounds of all hot keys are broadcast up to this estimated size, else shuffle-joined.
+MAX_BROADCAST_BOUNDS_BYTES = 256 * 1024 * 1024
+# Upper limit of segments per hot key, and the least accuracy of the quantile sketch that
+# places the segment bounds.
+MAX_SEGMENTS_PER_KEY = 16_384
+SEGMENT_SKETCH_ACCURACY = 10_000
 
 SEG = "seg"
 SPLIT = "split"
@@ -61,38 +68,63 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, order_col
     return split_hot_keys_counted(df, keys, order_col, order_cols, segment_rows)[0]
 
 
+def bucket_index(df: DataFrame, value: Column, bounds: str, n_bounds: int, out: str) -> DataFrame:
+    """Add ``out``: how many of the ascending ``bounds`` (an array column) are below ``value``.
+
+    A binary search unrolled into ``log2(n_bounds)`` steps of built-in expressions, so it
+    stays in generated code; null when ``bounds`` is null.
+    """
+    staged = df.withColumn(out, F.lit(0))
+    step = 1
+    while step * 2 <= n_bounds:
+        step *= 2
+    while step >= 1:
+        probe = F.col(out) + F.lit(step)
+        below = (probe <= F.size(bounds)) & (F.element_at(bounds, probe.cast("int")) < value)
+        staged = staged.withColumn(out, F.when(below, probe).otherwise(F.col(out)))
+        step //= 2
+    return staged.withColumn(out, F.when(F.col(bounds).isNotNull(), F.col(out)))
+
+
 def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, order_cols: Sequence[str],
                            segment_rows: int = DEFAULT_SEGMENT_ROWS) -> tuple[DataFrame, int]:
-    """Add ``seg`` (bigint, monotone along ``order_col`` within a key) and ``split``; also
-    return the number of keys that were split.
+    """Add ``seg`` (bigint, non-decreasing along ``order_col`` within a key) and ``split``;
+    also return the number of keys that were split.
 
     ``order_col`` must be numeric and non-decreasing along ``order_cols``, the key's total
-    order.  ``split`` is true for keys cut into several segments.  The per-key table of hot
-    keys is written to the checkpoint folder, so its size is known before it is broadcast.
-    The result is hash-partitioned on ``(keys, seg)``, sorted by ``(keys, seg, order_cols)``
-    within partitions and checkpointed: every later window and join over it reuses this one
+    order.  Keys with more than ``segment_rows`` rows are *hot*: a quantile sketch of their
+    ``order_col`` gives segment bounds, so segments hold about ``segment_rows`` rows each
+    however the rows are spread in time (a burst is cut like a steady stream).  ``split``
+    is true for hot keys.  The hot-key counts and bounds are written to the checkpoint
+    folder, so their size is known before they are broadcast.  The result is
+    hash-partitioned on ``(keys, seg)``, sorted by ``(keys, seg, order_cols)`` within
+    partitions and checkpointed: every later window and join over it reuses this one
     shuffle, and the lineage is cut, so a lost executor re-reads the checkpoint instead of
     re-running the scan.
     """
     checkpoint_root(df.sparkSession)
     keys = list(keys)
-    n, lo, hi = F.count(F.lit(1)), F.min(order_col), F.max(order_col)
-    hot = (df.groupBy(*keys).agg(n.alias("_n"), lo.alias("_lo"), hi.alias("_hi"))
-           .where(F.col("_n") > segment_rows)
-           .select(*keys, "_lo",
-                   F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(segment_rows)
-                                               / F.col("_n"))).cast("bigint").alias("_width"))
-           .checkpoint(eager=True))
-    n_hot = hot.count()
-    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
-    seg = F.when(F.col("_width").isNotNull(),
-                 F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width"))).otherwise(F.lit(0))
-    staged = (df.join(side, keys, "left")
-              .withColumn(SEG, seg.cast("bigint"))
-              .withColumn(SPLIT, F.col("_width").isNotNull())
-              .drop("_lo", "_width")
-              .repartition(*keys, SEG)
-              .sortWithinPartitions(*keys, SEG, *order_cols))
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > segment_rows).checkpoint(eager=True))
+    row = hot.agg(F.count(F.lit(1)).alias("k"), F.max("_n").alias("m")).first()
+    n_hot, max_n = int(row["k"] or 0), int(row["m"] or 0)
+    if n_hot == 0:
+        staged = df.withColumn(SEG, F.lit(0).cast("bigint")).withColumn(SPLIT, F.lit(False))
+    else:
+        pieces = int(min(MAX_SEGMENTS_PER_KEY, max(2, -(-max_n // segment_rows))))
+        fractions = [i / pieces for i in range(1, pieces)]
+        hot_keys = hot.select(*keys)
+        hot_side = F.broadcast(hot_keys) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot_keys
+        bounds = (df.join(hot_side, keys, "left_semi").groupBy(*keys)
+                  .agg(F.percentile_approx(order_col, fractions, max(SEGMENT_SKETCH_ACCURACY, 4 * pieces))
+                       .alias("_bounds"))
+                  .checkpoint(eager=True))
+        side = F.broadcast(bounds) if n_hot * pieces * 8 <= MAX_BROADCAST_BOUNDS_BYTES else bounds
+        placed = bucket_index(df.join(side, keys, "left"), F.col(order_col), "_bounds", pieces - 1, "_b")
+        staged = (placed.withColumn(SEG, F.coalesce(F.col("_b"), F.lit(0)).cast("bigint"))
+                  .withColumn(SPLIT, F.col("_bounds").isNotNull())
+                  .drop("_bounds", "_b"))
+    staged = staged.repartition(*keys, SEG).sortWithinPartitions(*keys, SEG, *order_cols)
     with _static_plan(df.sparkSession):
         return staged.checkpoint(eager=True), n_hot
 

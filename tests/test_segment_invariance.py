@@ -67,3 +67,22 @@ def test_sector_occupancy_peaks(spark, tables):
     visits = sector_jobs.sector_visits(spark, tables)
     _same(sectors.sector_occupancy_peaks(visits), sectors.sector_occupancy_peaks(visits, segment_rows=2),
           ["name", "airblock"])
+
+
+def test_bursty_key_is_cut_evenly(spark):
+    from pyspark.sql import functions as F
+
+    from skyfold.operators.segments import SEG, SPLIT, split_hot_keys_counted
+
+    # Made-up times: 1,900 rows within two seconds and 100 rows spread over a year.
+    burst = [("A", i, 1_000_000 + i) for i in range(1900)]
+    spread = [("A", 1900 + i, i * 315_360_000) for i in range(100)]
+    quiet = [("B", i, i) for i in range(50)]
+    df = spark.createDataFrame(burst + spread + quiet, "k string, id long, t long")
+    seg, n_hot = split_hot_keys_counted(df, ["k"], "t", ["t", "id"], segment_rows=100)
+    assert n_hot == 1
+    sizes = seg.where(F.col("k") == "A").groupBy(SEG).count().collect()
+    assert max(r["count"] for r in sizes) <= 300
+    rows = seg.where(F.col("k") == "A").select("t", "id", SEG).toPandas().sort_values(["t", "id"])
+    assert rows[SEG].is_monotonic_increasing
+    assert not seg.where(F.col("k") == "B").where(F.col(SPLIT)).count()
