@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 from skyfold.operators.segments import MAX_BROADCAST_HOT_KEYS, bucket_index
 from skyfold.session import checkpoint_root
 
-DEFAULT_BUCKETS = 1024
+# Most buckets per key, and the rows a bucket should hold: a key gets
+# ``ceil(rows / MEDIAN_SLICE_ROWS)`` buckets, at least 2 and at most ``MAX_BUCKETS``.
+MAX_BUCKETS = 1024
+MEDIAN_SLICE_ROWS = 1_000_000
 DEFAULT_ACCURACY = 10_000
 
 
@@ -36,16 +39,20 @@ def _bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_HOT_KEYS else df
 
 
-def hot_key_median(rows: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS,
+def hot_key_median(rows: DataFrame, keys: Sequence[str], value: str, buckets: int | None = None,
                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """``(keys, median)`` of ``value`` for every key of ``rows``, computed without holding a key in one task.
 
     Nulls are ignored; a key whose values are all null is absent.  The median of an even
-    count is the mean of the two middle values.
+    count is the mean of the two middle values.  ``buckets`` defaults to one per
+    ``MEDIAN_SLICE_ROWS`` rows of the largest key, between 2 and ``MAX_BUCKETS``.
     """
     keys = list(keys)
     checkpoint_root(rows.sparkSession)
     vals = rows.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if buckets is None:
+        largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+        buckets = int(min(MAX_BUCKETS, max(2, -(-largest // MEDIAN_SLICE_ROWS))))
     fractions = [i / buckets for i in range(1, buckets)]
     sketch = (vals.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", fractions, accuracy).alias("_bounds"))
@@ -80,7 +87,7 @@ def hot_key_median(rows: DataFrame, keys: Sequence[str], value: str, buckets: in
 
 
 def per_key_medians(rows: DataFrame, keys: Sequence[str], columns: dict[str, str], hot: str,
-                    buckets: int = DEFAULT_BUCKETS, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    buckets: int | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact medians per key: ``columns`` maps an output name to the column whose median it holds.
 
     Rows whose boolean column ``hot`` is true belong to keys with too many rows for one
