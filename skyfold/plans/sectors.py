@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,21 +93,29 @@ def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str,
     holds the valid sectors (the reusable lookup), the other partition the rejected lines
     with their reason.  The cell index built from the lookup is broadcast to every task.
     """
-    messages = write_message_table(spark.read.parquet(feed_path), os.path.join(output_dir, "messages"))
-    loaded = ingest.load_sectors(spark.read.parquet(catalogue_path))
     catalogue_dir = os.path.join(output_dir, "catalogue")
-    # One parse of the catalogue serves both outputs: valid sectors and rejected lines.
-    staged = loaded.withColumn("status", F.coalesce(F.col("error"), F.lit(STATUS_OK)))
-    staged.write.mode("errorifexists").partitionBy("status").parquet(catalogue_dir)
-    valid = (spark.read.schema(staged.schema).parquet(catalogue_dir)
-             .where(F.col("status") == STATUS_OK).drop("status"))
+
+    def prepare_catalogue() -> tuple[DataFrame, float]:
+        # One parse of the catalogue serves both outputs: valid sectors and rejected lines.
+        staged = ingest.load_sectors(spark.read.parquet(catalogue_path)).withColumn(
+            "status", F.coalesce(F.col("error"), F.lit(STATUS_OK)))
+        staged.write.mode("errorifexists").partitionBy("status").parquet(catalogue_dir)
+        valid = (spark.read.schema(staged.schema).parquet(catalogue_dir)
+                 .where(F.col("status") == STATUS_OK).drop("status"))
+        return sec.persisted_cell_index(valid)
+
+    # The feed and the catalogue are independent inputs: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending_index = pool.submit(prepare_catalogue)
+        messages = write_message_table(spark.read.parquet(feed_path), os.path.join(output_dir, "messages"))
+        index = pending_index.result()
     lookup = os.path.join(catalogue_dir, f"status={STATUS_OK}")
     rejected = os.path.join(catalogue_dir, f"status={ingest.BAD_SECTOR}")
     typed = spark.read.parquet(messages)
     pos = (typed.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES))
            .select("record_id", "aircraft_id", "created_ts", "lat", "lon"))
     changes = sec.transition_alerts(sec.sector_changes(sec.previous_sector(
-        sec.assign_sectors(pos, valid))))
+        sec.assign_sectors(pos, index=index))))
     out = os.path.join(output_dir, "changes")
     changes.select(*CHANGE_COLUMNS, "alert").write.mode("errorifexists").parquet(out)
     return {"messages": messages, "rejected_sectors": rejected, "sectors": lookup, "changes": out}
