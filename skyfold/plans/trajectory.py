@@ -157,18 +157,26 @@ ARCHIVE_COLUMNS = ["line_id", "file_name", "aircraft_id", "msg_type", "created_t
 
 
 def run_archive_statistics(spark: SparkSession, archive: DataFrame, output_dir: str) -> dict[str, str]:
-    """Batch job: archived log lines in; quarantine (file name, line number, line) and statistics out."""
+    """Batch job: archived log lines in; typed lines with their quarantine, and statistics out.
+
+    The lines are parsed once into ``messages/``, partitioned by ``status``: ``ok`` rows
+    are parsed messages, the other partitions the quarantine (file name, line number,
+    line and reason).  ``statistics/`` holds the position statistics.
+    """
     lines = files.archive_lines(archive) if "line" in archive.columns else archive
     msgs = ingest.ingest_messages(lines, key_cols=("line_id", "file_name", "line_no"), keep_cols=("value",),
                                   payload_col="value")
-    quarantine = os.path.join(output_dir, "quarantine")
-    msgs.where(F.col("error").isNotNull()).select("line_id", "file_name", "line_no", "value", "error") \
-        .write.mode("errorifexists").parquet(quarantine)
-    pos = ingest.filter_positions(msgs).drop("value", "line_no").withColumnRenamed("line_id", "record_id")
+    # The original line is kept only where it could not be parsed.
+    staged = (msgs.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
+              .withColumn("status", F.coalesce(F.col("error"), F.lit(STATUS_OK))))
+    table = os.path.join(output_dir, "messages")
+    staged.write.mode("errorifexists").partitionBy("status").parquet(table)
+    typed = spark.read.schema(staged.schema).parquet(table).where(F.col("status") == STATUS_OK).drop("status")
+    pos = ingest.filter_positions(typed).drop("value", "line_no").withColumnRenamed("line_id", "record_id")
     stats = traj.trajectory_statistics(pos).withColumnRenamed("record_id", "line_id")
     stats_path = os.path.join(output_dir, "statistics")
     stats.select(*ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(stats_path)
-    return {"quarantine": quarantine, "statistics": stats_path}
+    return {"messages": table, "statistics": stats_path}
 
 
 def archive_trajectory_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
