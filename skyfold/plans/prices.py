@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import ingest
 from skyfold.operators import prices as px
+from skyfold.plans.trajectory import STATUS_OK
 from skyfold.session import run_dir
 from skyfold.sources.tables import read_table
 
@@ -37,13 +38,21 @@ def stock_price_summary(spark: SparkSession, tables_dir: str,
 
 def run_price_changes(spark: SparkSession, ticks_path: str, output_dir: str,
                       threshold: float = px.DEFAULT_THRESHOLD) -> dict[str, str]:
-    """Batch job: raw tick lines in; rejected lines and price jumps above ``threshold`` out."""
+    """Batch job: raw tick lines in; typed ticks with their rejects, and price jumps above ``threshold`` out.
+
+    The lines are parsed once into ``ticks/``, partitioned by ``status``: ``ok`` rows are
+    valid ticks, the other partition the rejected lines with their reason.
+    """
     parsed = ingest.ingest_ticks(spark.read.parquet(ticks_path), keep=("value",))
-    quarantine = os.path.join(output_dir, "rejected")
-    parsed.where(F.col("error").isNotNull()).select("seq", "value", "error").write.mode("errorifexists").parquet(quarantine)
+    staged = (parsed.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
+              .withColumn("status", F.coalesce(F.col("error"), F.lit(STATUS_OK))))
+    table = os.path.join(output_dir, "ticks")
+    staged.write.mode("errorifexists").partitionBy("status").parquet(table)
+    valid = spark.read.schema(staged.schema).parquet(table).where(F.col("status") == STATUS_OK)
     out = os.path.join(output_dir, "changes")
-    px.price_changes(px.previous_price(parsed.drop("value")), threshold).write.mode("errorifexists").parquet(out)
-    return {"rejected": quarantine, "changes": out}
+    px.price_changes(px.previous_price(valid.drop("status", "value")), threshold) \
+        .write.mode("errorifexists").parquet(out)
+    return {"ticks": table, "changes": out}
 
 
 def price_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
