@@ -168,3 +168,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, by 3-word shingles and 3 bits."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest ``doc_id``.
+
+    Of rows that repeat this ``doc_id`` one stays.  Rows without ``doc_id`` cannot be told
+    apart and all stay.
+    """
+    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
+    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return (docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .union(docs.where("doc_id is null")).select(*docs.columns))
