@@ -1,4 +1,4 @@
-"""The corpus pipeline: documents in, packed training sequences out.
+"""The corpus pipeline: raw documents in, packed training sequences out.
 
 Each stage takes the session, the documents its predecessor kept and the folder of tables.
 All but the last return the columns of ``documents``.
@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfold.llm import line_frequency
+from skyfold.llm import hilbert_packing, line_crf, line_frequency, personal_data, simhash_pivots
 from skyfold.llm.tables import read_table, stored
+from skyfold.llm.tokens import tokenizer_path
+
+MIN_QUALITY = 0.3
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -17,8 +20,33 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return line_frequency.clean_documents(docs)
 
 
+def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that the line classifier, fitted to the labelled ones, scores as junk."""
+    field = line_crf.fit_line_field(docs, read_table(spark, tables_dir, "labels"))
+    return line_crf.score_documents(docs, field).where(f"quality_score >= {MIN_QUALITY}").select(*docs.columns)
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return simhash_pivots.first_of_groups(docs, shingle_words=3, max_bits=3)
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    return personal_data.mask_personal_data(docs)
+
+
+def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut the documents, ordered by likeness, into sequences of 2,048 token ids."""
+    return hilbert_packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, sequence_tokens=2048)
+
+
 STAGES = [
     ("quality rules", quality_rules),
+    ("quality classifier", quality_classifier),
+    ("near duplicates", near_duplicates),
+    ("personal data", mask_personal_data),
+    ("packing", packing),
 ]
 
 
