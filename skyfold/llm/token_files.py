@@ -3,12 +3,12 @@
 A folder of token files holds
 
 * ``frequencies``: one table of id frequencies, counted over the whole corpus, that all blocks share;
-* ``blocks``: Parquet files in ascending order of ``doc_id``, each row an independent block of
-  whole documents: their ``doc_ids`` and ``lengths`` and the entropy-coded ids (see ``rans``),
-  with checkpoints to start decoding from and checksums.
+* ``blocks``: Parquet files whose rows are independent blocks of whole documents.  ``block``
+  numbers them in ascending order of ``doc_id``; ``doc_ids`` and ``lengths`` list the
+  documents, and ``ids`` holds their entropy-coded ids (see ``rans``), with checkpoints to
+  start decoding from and checksums.
 
-Blocks are written and read in parallel.  The texts are encoded twice, once to count and once
-to write, which costs less than keeping all ids in between.
+Blocks are written and read in parallel.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,24 +28,48 @@ from skyfold.llm.tables import read_table, stored
 from skyfold.llm.tokens import load_tokenizer, tokenizer_path, word_encoder
 from skyfold.session import run_dir, ship_package
 
-BLOCK_IDS = 1 << 21  # a block is closed once it holds as many
+BLOCK_IDS = 1 << 20  # a block is closed once it holds as many
+BLOCK = "doc_ids array<long>, lengths array<long>, ids binary"
 
 
-def id_counts(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``id`` and ``n``, how often each id occurs in all rows."""
+def raw_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Blocks of whole documents in order of ``doc_id``: ``block``, their number, ``doc_ids``,
+    ``lengths`` and ``ids`` (little-endian unsigned 32-bit)."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        number, doc_ids, held, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([doc_ids], pa.list_(pa.int64())),
+                 pa.array([[len(x) // 4 for x in held]], pa.list_(pa.int64())), pa.array([b"".join(held)], pa.binary())],
+                ["block", "doc_ids", "lengths", "ids"])
+
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                doc_ids.append(doc_id)
+                held.append(words.encode(text or "") + end)
+                size += len(held[-1]) // 4
+                if size >= BLOCK_IDS:
+                    yield block()
+                    number, doc_ids, held, size = number + 1, [], [], 0
+        if held:
+            yield block()
+
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return ordered.mapInArrow(encode, f"block long, {BLOCK}")
+
+
+def id_counts(blocks: DataFrame) -> DataFrame:
+    """``id`` and ``n``, how often each id occurs in all blocks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = word_encoder(tokenizer), np.zeros(1, np.int64)
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                more = np.bincount(np.frombuffer(words.encode(text or ""), "<u4"), minlength=end_id + 1)
-                more[end_id] += 1
-                if len(more) > len(counts):
-                    counts = np.concatenate([counts, np.zeros(len(more) - len(counts), np.int64)])
-                counts[:len(more)] += more
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], ["id", "n"])
+            for ids in batch["ids"]:
+                counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                seen = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], ["id", "n"])
 
-    return docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -55,39 +80,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    size = max(load_tokenizer(tokenizer).get_vocab_size(), end_id + 1)
-    counts = np.zeros(size, np.int64)
-    for row in id_counts(docs, tokenizer, end_id).collect():  # at most one row for each id of the vocabulary
+    blocks = stored(raw_blocks(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer, end_id), "raw-blocks", "zstd")
+    counts = np.zeros(max(load_tokenizer(tokenizer).get_vocab_size(), end_id + 1), np.int64)
+    for row in id_counts(blocks).collect():  # at most one row for each id of the vocabulary
         counts[row["id"]] = row["n"]
     table = shared_frequencies(counts)
     spark.createDataFrame([(table.astype("<u4").tobytes(),)], "frequencies binary").write.parquet(f"{path}/frequencies")
     shared = spark.sparkContext.broadcast(table)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, coder = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), Coder(shared.value)
-        doc_ids, held, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            ids = coder.encode(np.frombuffer(b"".join(held), "<u4"))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(x) // 4 for x in held]], pa.list_(pa.int64())),
-                 pa.array([ids], pa.binary())], ["doc_ids", "lengths", "ids"])
-
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(shared.value)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                doc_ids.append(doc_id)
-                held.append(words.encode(text or "") + end)
-                size += len(held[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield block()
-                    doc_ids, held, size = [], [], 0
-        if held:
-            yield block()
+            coded = [coder.encode(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch["ids"]]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(coded, pa.binary()))
 
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (ordered.mapInArrow(encode, "doc_ids array<long>, lengths array<long>, ids binary")
-     .write.option("compression", "none").parquet(f"{path}/blocks"))
+    blocks.mapInArrow(code, blocks.schema).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -112,7 +119,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                     columns["ids"] = pa.array(each, pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
-    blocks = spark.read.schema("doc_ids array<long>, lengths array<long>, ids binary").parquet(f"{path}/blocks")
+    blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
     return blocks.mapInArrow(decode, "doc_id long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids)
 
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
-MAX_WORDS = 500_000  # kept per Python worker
+MAX_WORDS = 400_000  # in each of a worker's two generations of known words
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # A space before a visible character always starts a new piece of byte-level BPE.
 WORD_START = re.compile(r" (?=\S)")
@@ -64,29 +63,37 @@ class WordEncoder(dict):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
         self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def part(self, part: str) -> bytes:
+    def piece(self, piece: str) -> bytes:
         """Ids of text that the split pattern leaves whole."""
+        visible = piece.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(visible)]).tobytes()
+
+    def part(self, part: str) -> bytes:
+        """Ids of a piece inside a word; there are far fewer of these than words."""
         ids = self.parts.get(part)
         if ids is None:
-            if len(self.parts) >= MAX_WORDS:
+            if len(self.parts) >= MAX_WORDS // 4:
                 self.parts.clear()
-            visible = part.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(visible)], "<u4").tobytes()
+            ids = self.parts[part] = self.piece(part)
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise KeyError(word)  # the space before it belongs to a run of white space
-        if PLAIN.fullmatch(word):
-            first, *rest = PARTS.findall(word)
-            ids = b"".join([self.part(" " + first), *map(self.part, rest)])
-        else:
-            ids = self.whole(" " + word)
-        if len(self) >= MAX_WORDS:
+        ids = self.older.get(word)
+        if ids is None:
+            if PLAIN.fullmatch(word):
+                first, *rest = PARTS.findall(word)
+                ids = b"".join([self[first], *map(self.part, rest)]) if rest else self.piece(" " + word)
+            else:
+                ids = self.whole(" " + word)
+        if len(self) >= MAX_WORDS:  # words in use move on to the next generation, the others go
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
