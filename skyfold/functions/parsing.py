@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 # A decimal number as text: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  Casting alone would also accept Java suffixes such as
 # '1.5d', hexadecimal floats and 'Infinity', which are not numbers in these feeds.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A 64-bit integer as text: optional sign, digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Timestamp layout of ADS-B creation and log times.
 ADSB_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss.SSS"

@@ -67,7 +67,7 @@ def with_adsb_fields(df: DataFrame, payload_col: str = "payload", fill: float =
 
     Fields are zero-based after splitting at every comma; missing trailing fields count
     as blank.  ``_created_ts`` is null when fields 6 and 7 do not form a real
-    ``yyyy/MM/dd HH:mm:ss.SSS`` time (read in the session time zone, UTC); numbers
+    ``yyyy/MM/dd HH:mm:ss.SSS`` time (always in UTC); numbers
     default to ``fill``.
     """
     split = df.select("*", split_keep(F.col(payload_col), ",").alias("_f"))
@@ -75,7 +75,8 @@ def with_adsb_fields(df: DataFrame, payload_col: str = "payload", fill: float =
     def field(i: int) -> Column:
         return F.coalesce(F.get("_f", i), F.lit(""))
 
-    created = F.try_to_timestamp(F.concat(F.get("_f", 6), F.lit(" "), F.get("_f", 7)), F.lit(ADSB_TIME_FORMAT))
+    created = F.try_to_timestamp(F.concat(F.get("_f", 6), F.lit(" "), F.get("_f", 7), F.lit(" +00:00")),
+                                 F.lit(f"{ADSB_TIME_FORMAT} xxx"))
     parsed = split.select(
         *df.columns,
         F.concat(field(0), field(1)).alias("_msg_type"),
@@ -167,22 +168,22 @@ def ingest_ticks(ticks: DataFrame, value_col: str = "value", seq_col: str = "tic
 
 
 # WKT grammar accepted for sector boundaries: POLYGON with one or more rings of numeric
-# "lon lat" pairs; keyword case-insensitive, whitespace free around the punctuation.
-_NUM = DECIMAL_PATTERN.strip("^$")
-_PT = rf"{_NUM}\s+{_NUM}"
-_RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
-POLYGON_PATTERN = rf"(?i)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)\s*$"
+# "lon lat" pairs; keyword case-insensitive, whitespace free around the punctuation.  Rings and
+# points are split first and each point is checked by itself: one pattern for a whole ring
+# would need stack space for every vertex.
+POLYGON_PATTERN = r"(?is)^\s*POLYGON\s*\(\s*\((.*)\)\s*\)\s*$"
+_NUMBER = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z").replace("(", "(?:")
+POINT_PATTERN = rf"^\s*({_NUMBER})\s+({_NUMBER})\s*\z"
 
 
 def _parse_rings(boundary: Column) -> Column:
-    body = F.regexp_extract(boundary, r"(?is)^\s*POLYGON\s*\(\s*\((.*)\)\s*\)\s*$", 1)
-    rings = F.split(body, r"\)\s*,\s*\(")
-    return F.transform(rings, lambda r: F.transform(
-        F.split(F.trim(r), r"\s*,\s*"),
-        lambda p: F.struct(
-            F.get(F.split(F.trim(p), r"\s+"), 0).try_cast("double").alias("x"),
-            F.get(F.split(F.trim(p), r"\s+"), 1).try_cast("double").alias("y"),
-        )))
+    """Rings of points; the coordinates of a malformed point are null."""
+    def coordinate(point: Column, i: int) -> Column:
+        return F.regexp_extract(point, POINT_PATTERN, i).try_cast("double")
+
+    rings = F.split(F.regexp_extract(boundary, POLYGON_PATTERN, 1), r"\)\s*,\s*\(", -1)
+    return F.transform(rings, lambda r: F.transform(F.split(r, ",", -1), lambda p: F.struct(
+        coordinate(p, 1).alias("x"), coordinate(p, 2).alias("y"))))
 
 
 def load_sectors(catalogue: DataFrame, line_col: str = "line", ord_col: str = "line_no") -> DataFrame:
@@ -207,6 +208,7 @@ def load_sectors(catalogue: DataFrame, line_col: str = "line", ord_col: str = "l
     wkt_ok = _true((F.size(f) >= 8) & boundary.rlike(POLYGON_PATTERN))
     rings = F.when(wkt_ok, _parse_rings(boundary))
     closed = F.forall(rings, lambda r: (F.size(r) >= 4)
+                      & F.forall(r, lambda p: p["x"].isNotNull() & p["y"].isNotNull())
                       & (r.getItem(0)["x"] == F.element_at(r, -1)["x"])
                       & (r.getItem(0)["y"] == F.element_at(r, -1)["y"]))
     staged = catalogue.select(

@@ -275,16 +275,17 @@ def sector_occupancy_peaks(visits: DataFrame, segment_rows: int = DEFAULT_SEGMEN
     aircraft's last visit ends at its last position ``last_ts``.  Each visit becomes an
     entry (+1) and an exit (-1) event; a running sum over each sector's events in time
     order, exits before entries at equal times, is the occupancy, and its maximum the
-    peak.  The running sum goes through the segmented scan, so a busy sector is split
+    peak.  A visit of a single moment counts at that moment, so its exit comes last.  The running sum goes through the segmented scan, so a busy sector is split
     into time ranges rather than summed in one task.
     """
     known = visits.where(F.col("name") != F.lit(UNKNOWN_SECTOR))
     end = F.coalesce(F.col("left_ts"), F.col("last_ts"))
     events = (known.select("name", "airblock", "aircraft_id", F.col("entered_ts").alias("_ts"),
-                           F.lit(1).alias("_delta"))
-              .unionByName(known.select("name", "airblock", "aircraft_id", end.alias("_ts"), F.lit(-1).alias("_delta")))
+                           F.lit(1).alias("_delta"), F.lit(1).alias("_turn"))
+              .unionByName(known.select("name", "airblock", "aircraft_id", end.alias("_ts"), F.lit(-1).alias("_delta"),
+                                        F.when(end > F.col("entered_ts"), 0).otherwise(2).alias("_turn")))
               .withColumn("_t", F.unix_millis("_ts")))
-    keys, order = ["name", "airblock"], ["_t", "_delta", "aircraft_id"]
+    keys, order = ["name", "airblock"], ["_t", "_turn", "aircraft_id"]
     seg = split_hot_keys(events, keys, "_t", order, segment_rows)
     occupancy = running_aggregates(seg, keys, order, {"_occ": ("sum", "_delta")})
     return occupancy.groupBy(*keys).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,33 +36,19 @@ def batch_word_count(tokens: DataFrame, batch_col: str = "batch_ts") -> DataFram
     return tokens.groupBy(batch_col, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-# Below this estimated vocabulary a batch's distinct count is recomputed exactly: one
-# HyperLogLog collision among a handful of words is a large relative error.
-EXACT_DISTINCT_BELOW = 2000
-# At most this many small batches are broadcast to the exact recount.
-MAX_BROADCAST_BATCHES = 1_000_000
-
-
 def distinct_word_rate(tokens: DataFrame, interval_s: float = 5.0, approximate: bool = False,
                        rsd: float = 0.01, batch_col: str = "batch_ts") -> DataFrame:
     """Distinct words per second of batch interval in each batch with tokens.
 
-    ``approximate=True`` uses HyperLogLog++ sketches (relative standard deviation ``rsd``),
-    which merge map-side and never hold a batch's vocabulary in one place; batches whose
-    estimate is below ``EXACT_DISTINCT_BELOW`` are recounted exactly, since there a single
-    hash collision would already be a large relative error.
+    ``approximate=True`` uses theta sketches, which merge before the shuffle and never hold a
+    batch's vocabulary in one place: exact up to about ``1 / rsd ** 2`` distinct words, and
+    with a relative standard deviation of at most ``rsd`` beyond.
     """
     if not approximate:
-        counts = tokens.groupBy(batch_col).agg(F.countDistinct("word").cast("bigint").alias("n_distinct"))
+        distinct = F.countDistinct("word")
     else:
-        est = tokens.groupBy(batch_col).agg(F.approx_count_distinct("word", rsd).alias("_est"))
-        small = est.where(F.col("_est") < F.lit(EXACT_DISTINCT_BELOW)).select(batch_col)
-        n_small = small.count()
-        side = F.broadcast(small) if n_small <= MAX_BROADCAST_BATCHES else small
-        exact = (tokens.join(side, batch_col, "left_semi").groupBy(batch_col)
-                 .agg(F.countDistinct("word").alias("_exact")))
-        counts = est.join(exact, batch_col, "left").select(
-            batch_col, F.coalesce("_exact", "_est").cast("bigint").alias("n_distinct"))
+        distinct = F.theta_sketch_estimate(F.theta_sketch_agg("word", min(26, max(4, ceil(2 * log2(1 / rsd))))))
+    counts = tokens.groupBy(batch_col).agg(distinct.cast("bigint").alias("n_distinct"))
     return counts.withColumn("per_second", F.col("n_distinct") / F.lit(float(interval_s)))
 
 

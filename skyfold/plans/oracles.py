@@ -344,11 +344,12 @@ WHERE name <> 'UNKNOWN_SECTOR' GROUP BY name, airblock
 
 SECTOR_OCCUPANCY_PEAKS_SQL = f"""
 SELECT name, airblock, count(*) FILTER (WHERE delta > 0) AS n_visits, max(occ)::BIGINT AS peak_aircraft
-FROM (SELECT *, sum(delta) OVER (PARTITION BY name, airblock ORDER BY ts, delta, aircraft_id
+FROM (SELECT *, sum(delta) OVER (PARTITION BY name, airblock ORDER BY ts, turn, aircraft_id
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS occ
-      FROM (SELECT name, airblock, aircraft_id, entered_ts AS ts, 1 AS delta FROM ({SECTOR_VISITS_SQL})
+      FROM (SELECT name, airblock, aircraft_id, entered_ts AS ts, 1 AS delta, 1 AS turn FROM ({SECTOR_VISITS_SQL})
             UNION ALL
-            SELECT name, airblock, aircraft_id, coalesce(left_ts, last_ts) AS ts, -1 AS delta
+            SELECT name, airblock, aircraft_id, coalesce(left_ts, last_ts) AS ts, -1 AS delta,
+                   CASE WHEN coalesce(left_ts, last_ts) > entered_ts THEN 0 ELSE 2 END AS turn
             FROM ({SECTOR_VISITS_SQL}))
       WHERE name <> 'UNKNOWN_SECTOR')
 GROUP BY name, airblock

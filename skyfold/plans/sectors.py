@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import ingest
 from skyfold.operators import sectors as sec
-from skyfold.plans.trajectory import STATUS_OK, positions, write_message_table
+from skyfold.plans.trajectory import MESSAGE_TABLE, STATUS_OK, positions, write_message_table
 from skyfold.session import run_dir
 from skyfold.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str,
         index = pending_index.result()
     lookup = os.path.join(catalogue_dir, f"status={STATUS_OK}")
     rejected = os.path.join(catalogue_dir, f"status={ingest.BAD_SECTOR}")
-    typed = spark.read.parquet(messages)
+    typed = spark.read.schema(MESSAGE_TABLE).parquet(messages)
     pos = (typed.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES))
            .select("record_id", "aircraft_id", "created_ts", "lat", "lon"))
     changes = sec.transition_alerts(sec.sector_changes(sec.previous_sector(

@@ -111,6 +111,10 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
 
 # ---------------------------------------------------------------- complete batch jobs
 
+MESSAGE_TABLE = ("record_id bigint, msg_type string, aircraft_id string, created_ts timestamp, altitude double, "
+                 "lat double, lon double, streamed_ms bigint, value string, status string")
+
+
 def write_message_table(raw_feed: DataFrame, out: str) -> str:
     """Write every feed record once, typed, partitioned by ``status``.
 
@@ -138,7 +142,7 @@ def run_trajectory_statistics(spark: SparkSession, feed_path: str, output_dir: s
     and ``statistics/`` under ``output_dir`` and returns their paths.
     """
     messages = write_message_table(spark.read.parquet(feed_path), os.path.join(output_dir, "messages"))
-    typed = spark.read.parquet(messages)
+    typed = spark.read.schema(MESSAGE_TABLE).parquet(messages)
     pos = typed.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES)) \
         .drop("status", "value")
     stats_path = os.path.join(output_dir, "statistics")

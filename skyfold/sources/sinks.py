@@ -31,41 +31,42 @@ def write_results(df: DataFrame, fmt: str = "parquet", mode: str = "append", che
     return writer.start(path) if path else writer.start()
 
 
+def replace_partitions(rows: DataFrame, column: str, path: str) -> None:
+    """Write ``rows`` partitioned by ``column``, replacing only the partitions they fall into.
+
+    The mode is set on the write itself, so other partitions stay whatever the session's setting.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+
+
 BUCKET = "bucket"
 
 
-def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, keys: list[str],
-                           combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64) -> None:
+def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
+                           combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = 64) -> None:
     """Merge one micro-batch into a keyed Parquet table, replacing only the touched buckets.
 
     The table is partitioned by ``bucket = pmod(hash(keys), buckets)``; the rows of the
     buckets the batch touches are read, combined with the batch by ``combine(old, new)``
-    (which must return one row per key and carry ``merged_batch``), and written back with
-    dynamic partition overwrite.  ``merged_batch`` records the last batch applied to a row,
-    so a replayed batch changes nothing: rows that already include it are left alone.
+    and written back.  ``combine`` returns one row per key and must give the same rows when a
+    batch is merged a second time, as happens after a failure.
     """
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-    new = batch.withColumn(BUCKET, bucket).withColumn("merged_batch", F.lit(int(batch_id)).cast("bigint"))
-    touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+    touched = [r[BUCKET] for r in batch.select(bucket.alias(BUCKET)).distinct().collect()]
     if not touched:
         return
     try:
-        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        applied = old.select(*keys, F.col("merged_batch").alias("_seen"))
-        new = (new.join(applied, keys, "left")
-               .where(F.col("_seen").isNull() | (F.col("_seen") < F.lit(int(batch_id)))).drop("_seen"))
+        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         old = None
-    merged = combine(old.drop(BUCKET) if old is not None else None, new.drop(BUCKET))
     # Materialise the merged buckets before replacing them, so the write never reads the
     # files it is about to overwrite.
-    staged = merged.withColumn(BUCKET, bucket).checkpoint(eager=True)
-    (staged.repartition(BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    staged = combine(old, batch).withColumn(BUCKET, bucket).checkpoint(eager=True)
+    replace_partitions(staged.repartition(BUCKET), BUCKET, path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """Current contents of a keyed table written by ``merge_into_keyed_table``."""
-    return spark.read.parquet(path).drop(BUCKET, "merged_batch")
+    return spark.read.parquet(path).drop(BUCKET)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from skyfold.operators import ingest, sectors, words
 from skyfold.operators.prices import DEFAULT_THRESHOLD
 from skyfold.session import ship_package
-from skyfold.sources.sinks import merge_into_keyed_table, write_results
+from skyfold.sources.sinks import merge_into_keyed_table, replace_partitions, write_results
 from skyfold.sources.tables import stream_table
 from skyfold.streaming import state as st
 
@@ -163,7 +163,7 @@ def sector_refresh_stream(spark: SparkSession, feed: DataFrame, catalogue_path:
             cache["index"] = sectors.persisted_cell_index(ingest.load_sectors(spark.read.parquet(catalogue_path)))
             cache["mark"] = mark
         out = sectors.assign_sectors(batch, index=cache["index"]).withColumn("batch_id", F.lit(batch_id))
-        out.write.mode("overwrite").partitionBy("batch_id").parquet(assigned_dir)
+        replace_partitions(out, "batch_id", assigned_dir)
 
     pos = ingest.feed_positions(feed).select("record_id", "aircraft_id", "created_ts", "lat", "lon")
     first = write_results(pos, checkpoint=os.path.join(checkpoint_dir, "assign"), callback=assign, trigger=trigger)
@@ -230,10 +230,10 @@ def stateful_word_count(spark: SparkSession, lines: DataFrame, table_dir: str, c
 
     def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
         both = new if old is None else old.unionByName(new)
-        return both.groupBy("word").agg(F.max("count").alias("count"), F.max("merged_batch").alias("merged_batch"))
+        return both.groupBy("word").agg(F.max("count").alias("count"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(spark, batch, batch_id, table_dir, ["word"], combine)
+        merge_into_keyed_table(spark, batch, table_dir, ["word"], combine)
 
     return write_results(totals, mode="update", checkpoint=checkpoint_dir, callback=merge, trigger=trigger)
 
@@ -241,7 +241,7 @@ def stateful_word_count(spark: SparkSession, lines: DataFrame, table_dir: str, c
 def _per_batch_counts(tokens: DataFrame, out: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     def save(batch: DataFrame, batch_id: int) -> None:
         counts = words.batch_word_count(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        counts.write.mode("overwrite").partitionBy("batch_id").parquet(out)
+        replace_partitions(counts, "batch_id", out)
 
     return write_results(tokens, checkpoint=checkpoint_dir, callback=save, trigger=trigger)
 
@@ -271,8 +271,7 @@ def archived_word_count(lines: DataFrame, archive_dir: str, checkpoint_dir: str,
         counts = words.word_count(batch)
         if counts.isEmpty():
             return
-        counts.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .partitionBy("batch").parquet(archive_dir)
+        replace_partitions(counts.withColumn("batch", F.lit(batch_id).cast("bigint")), "batch", archive_dir)
 
     return write_results(tokens, checkpoint=checkpoint_dir, callback=save, trigger=trigger)
 
@@ -288,10 +287,10 @@ def _windowed_counts(spark: SparkSession, counts: DataFrame, table_dir: str, che
 
     def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
         both = new if old is None else old.unionByName(new)
-        return both.groupBy("window_start").agg(F.max("n").alias("n"), F.max("merged_batch").alias("merged_batch"))
+        return both.groupBy("window_start").agg(F.max("n").alias("n"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(spark, batch, batch_id, table_dir, ["window_start"], combine)
+        merge_into_keyed_table(spark, batch, table_dir, ["window_start"], combine)
 
     return write_results(rows, mode="update", checkpoint=checkpoint_dir, callback=merge, trigger=trigger)
 
@@ -330,9 +329,8 @@ def current_positions_upsert(spark: SparkSession, feed: DataFrame, table_dir: st
     fields = ["created_ts", "record_id", "lat", "lon", "altitude", "updated_batch_ms"]
 
     def newest(df: DataFrame) -> DataFrame:
-        return df.groupBy("aircraft_id").agg(F.max(F.struct(*fields)).alias("_p"),
-                                            F.max("merged_batch").alias("merged_batch")) \
-            .select("aircraft_id", *[F.col("_p")[c].alias(c) for c in fields], "merged_batch")
+        return df.groupBy("aircraft_id").agg(F.max(F.struct(*fields)).alias("_p")) \
+            .select("aircraft_id", *[F.col("_p")[c].alias(c) for c in fields])
 
     def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
         new = newest(new)
@@ -341,7 +339,7 @@ def current_positions_upsert(spark: SparkSession, feed: DataFrame, table_dir: st
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("aircraft_id", "record_id", "created_ts", "lat", "lon", "altitude",
                             F.col("_recv").alias("updated_batch_ms"))
-        merge_into_keyed_table(spark, rows, batch_id, table_dir, ["aircraft_id"], combine)
+        merge_into_keyed_table(spark, rows, table_dir, ["aircraft_id"], combine)
 
     return write_results(pos.select("aircraft_id", "record_id", "created_ts", "lat", "lon", "altitude", "_recv"),
                          checkpoint=checkpoint_dir, callback=merge, trigger=trigger)
@@ -349,23 +347,24 @@ def current_positions_upsert(spark: SparkSession, feed: DataFrame, table_dir: st
 
 def latest_prices_upsert(spark: SparkSession, ticks: DataFrame, table_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep each stock's last valid tick and its number of valid ticks in a keyed table."""
+    """Keep each stock's last valid tick and its number of valid ticks in a keyed table.
+
+    Ticks arrive in order of ``seq``, so those up to a stock's stored ``seq`` are counted
+    already: a replayed batch, or a run from a new checkpoint, counts none twice.
+    """
     valid = ingest.ingest_ticks(ticks).where(F.col("error").isNull()).select("seq", "stock", "price")
 
     def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        fresh = new.groupBy("stock").agg(F.max(F.struct("seq", "price")).alias("_t"), F.count(F.lit(1)).alias("n_ticks"),
-                                         F.max("merged_batch").alias("merged_batch")) \
-            .select("stock", F.col("_t.seq").alias("seq"), F.col("_t.price").alias("price"), "n_ticks", "merged_batch")
-        if old is None:
-            return fresh
-        both = old.unionByName(fresh)
-        return both.groupBy("stock").agg(F.max(F.struct("seq", "price")).alias("_t"),
-                                         F.sum("n_ticks").alias("n_ticks"), F.max("merged_batch").alias("merged_batch")) \
-            .select("stock", F.col("_t.seq").alias("seq"), F.col("_t.price").alias("price"),
-                    F.col("n_ticks").cast("bigint").alias("n_ticks"), "merged_batch")
+        if old is not None:
+            new = (new.join(old.select("stock", F.col("seq").alias("_counted")), "stock", "left")
+                   .where(F.col("_counted").isNull() | (F.col("seq") > F.col("_counted"))).drop("_counted"))
+        ticks = new.select("stock", "seq", "price", F.lit(1).cast("bigint").alias("n_ticks"))
+        both = ticks if old is None else ticks.unionByName(old)
+        return both.groupBy("stock").agg(F.max(F.struct("seq", "price")).alias("_t"), F.sum("n_ticks").alias("n_ticks")) \
+            .select("stock", F.col("_t.seq").alias("seq"), F.col("_t.price").alias("price"), "n_ticks")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(spark, batch, batch_id, table_dir, ["stock"], combine)
+        merge_into_keyed_table(spark, batch, table_dir, ["stock"], combine)
 
     return write_results(valid, checkpoint=checkpoint_dir, callback=merge, trigger=trigger)
 
