@@ -47,7 +47,8 @@ def distinct_word_rate(tokens: DataFrame, interval_s: float = 5.0, approximate:
     if not approximate:
         distinct = F.countDistinct("word")
     else:
-        distinct = F.theta_sketch_estimate(F.theta_sketch_agg("word", min(26, max(4, ceil(2 * log2(1 / rsd))))))
+        word = F.concat(F.lit("="), "word")  # a sketch ignores empty strings, which are words here
+        distinct = F.theta_sketch_estimate(F.theta_sketch_agg(word, min(26, max(4, ceil(2 * log2(1 / rsd))))))
     counts = tokens.groupBy(batch_col).agg(distinct.cast("bigint").alias("n_distinct"))
     return counts.withColumn("per_second", F.col("n_distinct") / F.lit(float(interval_s)))
 
