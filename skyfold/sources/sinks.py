@@ -31,12 +31,12 @@ def write_results(df: DataFrame, fmt: str = "parquet", mode: str = "append", che
     return writer.start(path) if path else writer.start()
 
 
-def replace_partitions(rows: DataFrame, column: str, path: str) -> None:
-    """Write ``rows`` partitioned by ``column``, replacing only the partitions they fall into.
+def replace_partitions(rows: DataFrame, columns: str | list[str], path: str) -> None:
+    """Write ``rows`` partitioned by ``columns``, replacing only the partitions they fall into.
 
     The mode is set on the write itself, so other partitions stay whatever the session's setting.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(columns).parquet(path))
 
 
 BUCKET = "bucket"

@@ -261,19 +261,17 @@ def merged_receivers_word_count(receiver_a: DataFrame, receiver_b: DataFrame, ou
 
 def archived_word_count(lines: DataFrame, archive_dir: str, checkpoint_dir: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Archive each non-empty micro-batch's raw-word counts in its own ``batch=<id>`` folder.
+    """Archive the raw-word counts of each non-empty batch in its own ``batch=<epoch ms>`` folder.
 
-    Dynamic partition overwrite replaces a replayed batch's folder instead of adding to it.
+    A batch may reach the stream in several micro-batches, each of which writes its own
+    ``part=<id>`` below the folder; a replayed micro-batch replaces its part.
     """
-    tokens = words.split_words(lines, keep=())
-
     def save(batch: DataFrame, batch_id: int) -> None:
-        counts = words.word_count(batch)
-        if counts.isEmpty():
-            return
-        replace_partitions(counts.withColumn("batch", F.lit(batch_id).cast("bigint")), "batch", archive_dir)
+        counts = words.batch_word_count(batch).select(
+            F.unix_millis("batch_ts").alias("batch"), F.lit(batch_id).cast("bigint").alias("part"), "word", "count")
+        replace_partitions(counts.repartition("batch"), ["batch", "part"], archive_dir)
 
-    return write_results(tokens, checkpoint=checkpoint_dir, callback=save, trigger=trigger)
+    return write_results(words.split_words(lines), checkpoint=checkpoint_dir, callback=save, trigger=trigger)
 
 
 def read_count_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

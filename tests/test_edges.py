@@ -94,3 +94,16 @@ def test_a_visit_of_one_moment_counts(spark):
     visits = spark.sql("""select 'a' aircraft_id, 's' name, 'b' airblock, timestamp'2026-03-02 00:00:00' entered_ts,
                           cast(null as timestamp) left_ts, timestamp'2026-03-02 00:00:00' last_ts""")
     assert sectors.sector_occupancy_peaks(visits).first().peak_aircraft == 1
+
+
+def test_one_archive_folder_per_batch(spark, scratch):
+    source, archive = os.path.join(scratch, "lines"), os.path.join(scratch, "archive")
+    schema = "line_id bigint, batch_ts timestamp, channel string, value string"
+    for file in ("(1, timestamp'2026-03-02', 'a', 'x y'), (2, timestamp'2026-03-03', 'a', 'x')", "(3, timestamp'2026-03-03', 'a', 'x')"):
+        spark.sql(f"select * from values {file} as t(line_id, batch_ts, channel, value)").select(
+            F.col("line_id").cast("bigint"), "batch_ts", "channel", "value").coalesce(1).write.mode("append").parquet(source)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    jobs.archived_word_count(lines, archive, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert len([d for d in os.listdir(archive) if d.startswith("batch=")]) == 2
+    totals = jobs.read_count_archive(spark, archive).groupBy("word").agg(F.sum("count").alias("n")).collect()
+    assert {r.word: r.n for r in totals} == {"x": 3, "y": 1}
