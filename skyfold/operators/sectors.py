@@ -235,20 +235,26 @@ def sector_visits(assigned: DataFrame, segment_rows: int = DEFAULT_SEGMENT_ROWS)
     """Maximal runs of consecutive positions of an aircraft in one sector (unknown included).
 
     A run starts at the first position and at every sector change; its number is the
-    running count of starts.  ``left_ts`` is the entry time of the next run.
+    running count of starts.  ``left_ts`` is the entry time of the next run: each start also
+    reports its time to the run before it, so one aggregation gives both ends of a run.
     """
     prev = _with_previous(_segmented(assigned, segment_rows))
-    start = (F.col("prev_name").isNull() | ~F.col("sector_key").eqNullSafe(F.col("prev_sector_key"))).cast("int")
-    numbered = running_aggregates(prev.withColumn("_start", start), KEY, ORDER, {"visit_no": ("sum", "_start")})
-    visits = (numbered.groupBy(*KEY, "visit_no")
-              .agg(F.min(F.struct("created_ts", "record_id")).alias("_first"),
-                   F.max("created_ts").alias("last_ts"),
-                   F.count(F.lit(1)).alias("n_positions"),
-                   F.min("name").alias("name"), F.min("airblock").alias("airblock")))
-    nxt = visits.select(*KEY, (F.col("visit_no") - 1).alias("visit_no"), F.col("_first.created_ts").alias("left_ts"))
-    return visits.join(nxt, [*KEY, "visit_no"], "left").select(
-        F.col("_first.record_id").alias("entry_record_id"), *KEY, "name", "airblock",
-        F.col("_first.created_ts").alias("entered_ts"), "last_ts", "left_ts", "n_positions")
+    start = F.col("prev_name").isNull() | ~F.col("sector_key").eqNullSafe(F.col("prev_sector_key"))
+    numbered = running_aggregates(prev.withColumn("_start", start.cast("int")), KEY, ORDER,
+                                  {"visit_no": ("sum", "_start")})
+    own = F.struct("visit_no", F.struct("created_ts", "record_id").alias("first"), F.col("created_ts").alias("last_ts"),
+                   "name", "airblock", F.lit(None).cast("timestamp").alias("left_ts"))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (
+        ("first", "struct<created_ts:timestamp,record_id:bigint>"), ("last_ts", "timestamp"), ("name", "string"),
+        ("airblock", "string"))]
+    closing = F.struct((F.col("visit_no") - 1).alias("visit_no"), *nothing, F.col("created_ts").alias("left_ts"))
+    ends = F.when((F.col("_start") == 1) & (F.col("visit_no") > 1), F.array(own, closing)).otherwise(F.array(own))
+    return (numbered.select(*KEY, F.inline(ends))
+            .groupBy(*KEY, "visit_no")
+            .agg(F.min("first").alias("first"), F.max("last_ts").alias("last_ts"), F.max("left_ts").alias("left_ts"),
+                 F.count("first").alias("n_positions"), F.min("name").alias("name"), F.min("airblock").alias("airblock"))
+            .select(F.col("first.record_id").alias("entry_record_id"), *KEY, "name", "airblock",
+                    F.col("first.created_ts").alias("entered_ts"), "last_ts", "left_ts", "n_positions"))
 
 
 def sector_dwell_times(visits: DataFrame) -> DataFrame:
@@ -275,8 +281,9 @@ def sector_occupancy_peaks(visits: DataFrame, segment_rows: int = DEFAULT_SEGMEN
     aircraft's last visit ends at its last position ``last_ts``.  Each visit becomes an
     entry (+1) and an exit (-1) event; a running sum over each sector's events in time
     order, exits before entries at equal times, is the occupancy, and its maximum the
-    peak.  A visit of a single moment counts at that moment, so its exit comes last.  The running sum goes through the segmented scan, so a busy sector is split
-    into time ranges rather than summed in one task.
+    peak.  A visit of a single moment counts at that moment, so its exit comes last.  The
+    running sum goes through the segmented scan, so a busy sector is split into time ranges
+    rather than summed in one task.
     """
     known = visits.where(F.col("name") != F.lit(UNKNOWN_SECTOR))
     end = F.coalesce(F.col("left_ts"), F.col("last_ts"))

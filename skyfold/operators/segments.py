@@ -8,18 +8,20 @@ work of a hot key spreads over many tasks:
 1. ``split_hot_keys`` counts rows per key (a partial aggregation, cheap under skew), and
    for keys with more than ``segment_rows`` rows cuts the numeric leading order column at
    approximate quantiles into ranges holding about ``segment_rows`` rows each.  Other
-   keys form one segment.
+   keys form one segment.  Where no key is hot, rows get no segment columns at all and the
+   windows below run per key.
 2. ``lag_columns`` computes lags inside each segment; the first rows of a segment take
    their predecessors from the last rows of the earlier segments, which form a tiny table.
 3. ``running_aggregates`` computes running count, sum, min and max inside each segment and
    adds the totals of all earlier segments of the key, again from a tiny table.
 
-The big rows are shuffled once, on ``(key, seg)``; every later step reuses that
-partitioning, and only per-segment summaries (a few rows per segment) move again.
+The big rows are shuffled once, on ``(key, seg)`` or on the key alone; every later step
+reuses that partitioning, and only per-segment summaries (a few rows per segment) move again.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -45,6 +47,10 @@ SEG = "seg"
 SPLIT = "split"
 
 
+# The setting below belongs to the whole session, so one thread at a time may change it.
+_PLANNING = threading.Lock()
+
+
 @contextmanager
 def _static_plan(spark) -> Iterator[None]:
     """Plan without adaptive execution, so a checkpoint records its hash partitioning.
@@ -54,12 +60,13 @@ def _static_plan(spark) -> Iterator[None]:
     the partitions, so adaptive re-planning has nothing to add to this one shuffle.
     """
     key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    with _PLANNING:
+        before = spark.conf.get(key)
+        spark.conf.set(key, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, order_cols: Sequence[str],
@@ -88,8 +95,8 @@ def bucket_index(df: DataFrame, value: Column, bounds: str, n_bounds: int, out:
 
 def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, order_cols: Sequence[str],
                            segment_rows: int = DEFAULT_SEGMENT_ROWS) -> tuple[DataFrame, int]:
-    """Add ``seg`` (bigint, non-decreasing along ``order_col`` within a key) and ``split``;
-    also return the number of keys that were split.
+    """Add ``seg`` (bigint, non-decreasing along ``order_col`` within a key) and ``split``
+    where a key needs splitting; also return the number of keys that were split.
 
     ``order_col`` must be numeric and non-decreasing along ``order_cols``, the key's total
     order.  Keys with more than ``segment_rows`` rows are *hot*: a quantile sketch of their
@@ -100,7 +107,8 @@ def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, o
     hash-partitioned on ``(keys, seg)``, sorted by ``(keys, seg, order_cols)`` within
     partitions and checkpointed: every later window and join over it reuses this one
     shuffle, and the lineage is cut, so a lost executor re-reads the checkpoint instead of
-    re-running the scan.
+    re-running the scan.  Without hot keys both columns are left out and the rows are
+    partitioned and sorted by the keys alone.
     """
     checkpoint_root(df.sparkSession)
     keys = list(keys)
@@ -108,9 +116,10 @@ def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, o
            .where(F.col("_n") > segment_rows).checkpoint(eager=True))
     row = hot.agg(F.count(F.lit(1)).alias("k"), F.max("_n").alias("m")).first()
     n_hot, max_n = int(row["k"] or 0), int(row["m"] or 0)
-    if n_hot == 0:
-        staged = df.withColumn(SEG, F.lit(0).cast("bigint")).withColumn(SPLIT, F.lit(False))
-    else:
+    group = keys
+    staged = df
+    if n_hot:
+        group = [*keys, SEG]
         pieces = int(min(MAX_SEGMENTS_PER_KEY, max(2, -(-max_n // segment_rows))))
         fractions = [i / pieces for i in range(1, pieces)]
         hot_keys = hot.select(*keys)
@@ -124,88 +133,91 @@ def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, o
         staged = (placed.withColumn(SEG, F.coalesce(F.col("_b"), F.lit(0)).cast("bigint"))
                   .withColumn(SPLIT, F.col("_bounds").isNotNull())
                   .drop("_bounds", "_b"))
-    staged = staged.repartition(*keys, SEG).sortWithinPartitions(*keys, SEG, *order_cols)
+    staged = staged.repartition(*group).sortWithinPartitions(*group, *order_cols)
     with _static_plan(df.sparkSession):
         return staged.checkpoint(eager=True), n_hot
 
 
-def _segment_window(keys: Sequence[str], order_cols: Sequence[str]):
-    return Window.partitionBy(*keys, SEG).orderBy(*order_cols)
+def _numbered(df: DataFrame, group: Sequence[str], order_cols: Sequence[str], *columns: Column) -> DataFrame:
+    """Add each row's number in its segment, the segment's size and the given window columns."""
+    return df.select("*", F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols)).alias("_rn"),
+                     F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_cnt"), *columns)
 
 
 def lag_columns(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                 columns: Sequence[str], depth: int = 1, prefix: str = "prev") -> DataFrame:
     """Add ``{prefix}{j}_{c}``: column ``c`` of the row ``j`` places earlier in the key's order.
 
-    ``df`` must carry ``seg`` and ``split`` from ``split_hot_keys``; ``order_cols`` must be a
-    total order within a key.  Null where the key has fewer than ``j`` earlier rows.
+    ``df`` must come from ``split_hot_keys``; ``order_cols`` must be a total order within a
+    key.  Null where the key has fewer than ``j`` earlier rows.
     """
     keys, order_cols, columns = list(keys), list(order_cols), list(columns)
-    w = _segment_window(keys, order_cols)
-    whole = Window.partitionBy(*keys, SEG)
-    base = df.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(whole).alias("_cnt"),
-        *[F.lag(c, j).over(w).alias(f"_w{j}_{c}") for j in range(1, depth + 1) for c in columns],
-    )
+    steps = range(1, depth + 1)
+    if SPLIT not in df.columns:
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        return df.select("*", *[F.lag(c, j).over(w).alias(f"{prefix}{j}_{c}") for j in steps for c in columns])
+    group = [*keys, SEG]
+    w = Window.partitionBy(*group).orderBy(*order_cols)
+    base = _numbered(df, group, order_cols, *[F.lag(c, j).over(w).alias(f"_w{j}_{c}") for j in steps for c in columns])
     # The last `depth` rows of each segment of a split key; at most depth rows per segment.
-    tails = base.where(F.col(SPLIT) & (F.col("_rn") > F.col("_cnt") - depth))
+    tails = _numbered(df.where(SPLIT), group, order_cols).where(F.col("_rn") > F.col("_cnt") - depth)
     wt = Window.partitionBy(*keys).orderBy(SEG, *order_cols)
-    ctx = (tails.select(*keys, SEG, "_rn", "_cnt",
+    ctx = (tails.select(*group, "_rn", "_cnt",
                         F.collect_list(F.struct(*columns)).over(wt.rowsBetween(-(depth - 1), 0)).alias("_ctx"))
            .where(F.col("_rn") == F.col("_cnt"))
            .select(*keys, F.lead(SEG).over(Window.partitionBy(*keys).orderBy(SEG)).alias(SEG), "_ctx")
            .where(F.col(SEG).isNotNull()))
-    joined = base.join(ctx, [*keys, SEG], "left")
+    joined = base.join(ctx, group, "left")
     out = []
-    for j in range(1, depth + 1):
+    for j in steps:
         idx = F.size("_ctx") - F.lit(j) + F.col("_rn")
         for c in columns:
             from_ctx = F.when(F.col("_ctx").isNotNull() & (idx >= 1), F.element_at("_ctx", idx)[c])
             out.append(F.when(F.col("_rn") > j, F.col(f"_w{j}_{c}")).otherwise(from_ctx).alias(f"{prefix}{j}_{c}"))
-    helper = ["_rn", "_cnt", "_ctx"] + [f"_w{j}_{c}" for j in range(1, depth + 1) for c in columns]
-    return joined.select(*[c for c in joined.columns if c not in helper], *out)
+    return joined.select(*df.columns, *out)
+
+
+def _last(c: Column | str) -> Column:
+    return F.last(c, ignorenulls=True)
 
 
-_WITHIN = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
-_ACROSS = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+_WITHIN = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "last": _last}
+_ACROSS = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max, "last": _last}
 
 
 def _combine(kind: str, within: Column, before: Column) -> Column:
     if kind in ("count", "sum"):
         return within + F.coalesce(before, F.lit(0))
-    if kind == "min":
-        return F.least(within, before)
-    return F.greatest(within, before)
+    if kind == "last":
+        return F.coalesce(within, before)
+    return F.least(within, before) if kind == "min" else F.greatest(within, before)
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                        aggs: dict[str, tuple[str, Column | str]]) -> DataFrame:
     """Add running aggregates over each key's rows up to and including the current one.
 
-    ``aggs`` maps an output name to ``(kind, column)`` with kind ``count``, ``sum``, ``min``
-    or ``max``.  ``df`` must carry ``seg`` and ``split`` from ``split_hot_keys``.
+    ``aggs`` maps an output name to ``(kind, column)`` with kind ``count``, ``sum``, ``min``,
+    ``max`` or ``last`` (the latest value that is not null).  ``df`` must come from
+    ``split_hot_keys``.
     """
     keys, order_cols = list(keys), list(order_cols)
-    w = _segment_window(keys, order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys, SEG)
-    base = df.select(
-        "*",
-        *[_WITHIN[kind](F.col(c) if isinstance(c, str) else c).over(w).alias(f"_in_{name}")
-          for name, (kind, c) in aggs.items()],
-        F.row_number().over(_segment_window(keys, order_cols)).alias("_rn"),
-        F.count(F.lit(1)).over(whole).alias("_cnt"),
-    )
-    # Totals of each segment of a split key sit on its last row; add up the earlier ones.
+    group = [*keys, SEG] if SPLIT in df.columns else keys
+    w = Window.partitionBy(*group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if SPLIT not in df.columns:
+        return df.select("*", *[_WITHIN[kind](c).over(w).alias(name) for name, (kind, c) in aggs.items()])
+    base = df.select("*", *[_WITHIN[kind](c).over(w).alias(f"_in_{name}") for name, (kind, c) in aggs.items()])
+    # Totals of each segment of a split key, added up over its earlier segments.
     before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = (base.where(F.col(SPLIT) & (F.col("_rn") == F.col("_cnt")))
-              .select(*keys, SEG, *[_ACROSS[kind](f"_in_{name}").over(before).alias(f"_pre_{name}")
-                                    for name, (kind, _) in aggs.items()]))
-    joined = base.join(prefix, [*keys, SEG], "left")
-    helper = {"_rn", "_cnt"} | {f"_in_{n}" for n in aggs} | {f"_pre_{n}" for n in aggs}
-    return joined.select(
-        *[c for c in joined.columns if c not in helper],
-        *[_combine(kind, F.col(f"_in_{name}"), F.col(f"_pre_{name}")).alias(name)
-          for name, (kind, _) in aggs.items()],
-    )
+    totals = (df.where(SPLIT).groupBy(*group)
+              .agg(*[(F.max_by(c, F.when(_value(c).isNotNull(), F.struct(*order_cols))) if kind == "last"
+                      else _WITHIN[kind](c)).alias(f"_all_{name}") for name, (kind, c) in aggs.items()]))
+    prefix = totals.select(*group, *[_ACROSS[kind](f"_all_{name}").over(before).alias(f"_pre_{name}")
+                                     for name, (kind, _) in aggs.items()])
+    return base.join(prefix, group, "left").select(
+        *df.columns, *[_combine(kind, F.col(f"_in_{name}"), F.col(f"_pre_{name}")).alias(name)
+                       for name, (kind, _) in aggs.items()])
+
+
+def _value(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c

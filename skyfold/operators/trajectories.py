@@ -175,7 +175,7 @@ def trajectory_profile(positions: DataFrame, approximate: bool = False, accuracy
     seg, n_hot = split_hot_keys_counted(p, KEY, "_t", ORDER, segment_rows)
     kin = _add_kinematics(seg, ORDER)
     gap = F.when(F.col("_p1__t").isNotNull(), (F.col("_t") - F.col("_p1__t")) / 1000.0).alias("gap_s")
-    rows = kin.select(*KEY, SPLIT, "created_ts", "lat", "lon", "speed_kmh", "accel_kmh2", gap)
+    rows = kin.select(*KEY, *[SPLIT] * bool(n_hot), "created_ts", "lat", "lon", "speed_kmh", "accel_kmh2", gap)
     medians = {"median_speed": "speed_kmh", "median_accel": "accel_kmh2", "median_gap_s": "gap_s"}
     others = [
         F.count(F.lit(1)).alias("n_points"),

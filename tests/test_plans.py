@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from skyfold.operators import trajectories
 from skyfold.operators import words as wd
-from skyfold.plans import sectors, trajectory, words
+from skyfold.plans import prices, sectors, trajectory, words
 
 
 def _plan(df) -> str:
@@ -33,3 +34,12 @@ def test_word_count_combines_before_the_shuffle(spark, small_tables):
     plan = _plan(wd.word_count(words.normalize_words(spark, small_tables)))
     assert "partial_count" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_ordered_scans_shuffle_their_rows_once(spark, small_tables):
+    """The stored rows keep their partitioning, so no window shuffles or sorts them again."""
+    positions = trajectory.positions(spark, small_tables)
+    for ordered in (trajectories.trajectory_statistics(positions),
+                    prices.previous_price(spark, small_tables),
+                    sectors.sector_visits(spark, small_tables)):
+        assert "Exchange" not in _plan(ordered)
