@@ -53,3 +53,22 @@ def feed_latency_summary(latencies: DataFrame, interval_ms: float = DEFAULT_INTE
     )
     span = F.col("last_batch_ms") - F.col("first_batch_ms") + F.lit(float(interval_ms))
     return out.withColumn("per_second", F.col("n_records") * F.lit(1000.0) / span)
+
+
+def delivered_batches(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Feed records with the first and last batch that processed them; null for lost records.
+
+    Two equal batches mean a single one, however often its delivery row is repeated, so
+    deliveries shrink to one row per record before the join.
+    """
+    batches = deliveries.groupBy("record_id").agg(F.min("batch_ms").alias("first_batch"),
+                                                  F.max("batch_ms").alias("last_batch"))
+    return feed.join(batches, "record_id", "left")
+
+
+def delivery_audit(delivered: DataFrame) -> DataFrame:
+    """Records lost, processed once and processed repeatedly per UTC hour and feed partition."""
+    first, last = F.col("first_batch"), F.col("last_batch")
+    return (delivered.groupBy(F.date_trunc("hour", "received_ts").alias("hour"), "feed_partition")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.count_if(first.isNull()).alias("n_lost"),
+                 F.count_if(first == last).alias("n_once"), F.count_if(first < last).alias("n_repeated")))

@@ -298,3 +298,45 @@ def sector_occupancy_peaks(visits: DataFrame, segment_rows: int = DEFAULT_SEGMEN
     return occupancy.groupBy(*keys).agg(
         F.sum(F.when(F.col("_delta") > 0, 1).otherwise(0)).cast("bigint").alias("n_visits"),
         F.max("_occ").cast("bigint").alias("peak_aircraft"))
+
+
+HOUR_MS = 3_600_000
+
+
+def sector_capacity_alerts(visits: DataFrame, capacities: DataFrame,
+                           segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """Hours in which more aircraft were in a sector block at once than its capacity allows.
+
+    ``capacities`` holds ``(capacity_id, name, airblock, capacity)``; the entry with the
+    greatest id holds, and a block without one, or with a null capacity, has no limit.  An
+    aircraft is present from ``entered_ts`` until ``left_ts``, that moment excluded, through
+    ``last_ts`` on its last visit, and always at ``entered_ts``.
+
+    Times are whole milliseconds, so each stay is a range of them.  Ranges are cut at the
+    hours, and a running sum of arrivals and departures, departures first, gives the peak of
+    each hour; blocks without a limit are left out before that.
+    """
+    limits = (capacities.groupBy("name", "airblock").agg(F.max_by("capacity", "capacity_id").alias("capacity"))
+              .where(F.col("capacity").isNotNull()))
+    entered = F.unix_millis("entered_ts")
+    until = F.when(F.col("left_ts").isNull(), F.unix_millis("last_ts") + 1).otherwise(
+        F.greatest(F.unix_millis("left_ts"), entered + 1))
+    # Of one aircraft's visits only those that begin in the same millisecond can overlap.
+    stays = (visits.where(F.col("name") != F.lit(UNKNOWN_SECTOR))
+             .select("name", "airblock", "aircraft_id", entered.alias("_from"), until.alias("_until"))
+             .join(limits, ["name", "airblock"])
+             .groupBy("name", "airblock", "capacity", "aircraft_id", "_from").agg(F.max("_until").alias("_until")))
+    hours = F.sequence(F.floor(F.col("_from") / HOUR_MS), F.floor((F.col("_until") - 1) / HOUR_MS))
+    hourly = stays.withColumn("_hour", F.explode(hours)).select(
+        "_hour", "name", "airblock", "capacity", "aircraft_id",
+        F.greatest("_from", F.col("_hour") * HOUR_MS).alias("_from"),
+        F.least("_until", (F.col("_hour") + 1) * HOUR_MS).alias("_until"))
+    events = hourly.select("_hour", "name", "airblock", "capacity", "aircraft_id", F.inline(F.array(
+        F.struct(F.col("_from").alias("_t"), F.lit(1).alias("_delta")),
+        F.struct(F.col("_until").alias("_t"), F.lit(-1).alias("_delta")))))
+    keys, order = ["_hour", "name", "airblock"], ["_t", "_delta", "aircraft_id"]
+    present = running_aggregates(split_hot_keys(events, keys, "_t", order, segment_rows), keys, order,
+                                 {"_present": ("sum", "_delta")})
+    return (present.groupBy(*keys, "capacity").agg(F.max("_present").cast("bigint").alias("peak"))
+            .where(F.col("peak") > F.col("capacity"))
+            .select(F.timestamp_millis(F.col("_hour") * HOUR_MS).alias("hour"), "name", "airblock", "peak", "capacity"))

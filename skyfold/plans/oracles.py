@@ -493,7 +493,81 @@ WHERE NOT regexp_matches(file_name, '(^|/)[._]')
 
 ARCHIVE_TOTALS_SQL = f"SELECT word, sum(count) AS count FROM ({COMMITTED_ARCHIVE_SQL}) GROUP BY word"
 
+SECTOR_CAPACITY_ALERTS_SQL = f"""
+WITH stays AS (
+    SELECT name, airblock, aircraft_id, epoch_ms(entered_ts) AS s,
+           CASE WHEN left_ts IS NULL THEN epoch_ms(last_ts) + 1
+                ELSE greatest(epoch_ms(left_ts), epoch_ms(entered_ts) + 1) END AS e
+    FROM ({SECTOR_VISITS_SQL}) WHERE name <> 'UNKNOWN_SECTOR'),
+moments AS (
+    SELECT DISTINCT name, airblock, s AS ms FROM stays
+    UNION SELECT name, airblock, unnest(range((s // 3600000 + 1) * 3600000, e, 3600000)) FROM stays),
+peaks AS (
+    SELECT ms // 3600000 AS h, name, airblock, max(n) AS peak
+    FROM (SELECT m.ms, m.name, m.airblock, count(DISTINCT v.aircraft_id) AS n
+          FROM moments m JOIN stays v ON v.name = m.name AND v.airblock = m.airblock AND v.s <= m.ms AND m.ms < v.e
+          GROUP BY ALL)
+    GROUP BY ALL),
+limits AS (
+    SELECT name, airblock, capacity
+    FROM sector_capacity QUALIFY row_number() OVER (PARTITION BY name, airblock ORDER BY capacity_id DESC) = 1)
+SELECT make_timestamp(h * 3600000000) AS hour, name, airblock, peak, capacity
+FROM peaks JOIN limits USING (name, airblock) WHERE peak > capacity
+"""
+
+REPORTS = {"callsign": "nullif(trim(f[11]), '')", "ground_speed_kt": _num("f[13]", "NULL"),
+           "track_deg": _num("f[14]", "NULL"), "vertical_rate_fpm": _num("f[17]", "NULL"),
+           "squawk": "nullif(trim(f[18]), '')"}
+AIRCRAFT_STATE_VECTORS_SQL = f"""
+SELECT record_id, aircraft_id, created_ts, lat, lon, altitude, {', '.join(REPORTS)}
+FROM (SELECT m.*, {', '.join(
+    f"last_value(CASE WHEN f[1] = 'MSG' THEN {x} END IGNORE NULLS) OVER w AS {c}" for c, x in REPORTS.items())}
+      FROM ({MESSAGES_SQL}) m
+      JOIN (SELECT record_id, string_split(payload, ',') AS f FROM ({ENVELOPES_SQL})) USING (record_id)
+      WHERE error IS NULL WINDOW w AS (PARTITION BY aircraft_id ORDER BY created_ts, record_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE msg_type IN ('MSG2', 'MSG3')
+"""
+
+_LOCATED_SQL = f"SELECT * FROM ({POSITIONS_SQL}) WHERE lat <> 0 OR lon <> 0"
+AIRCRAFT_FLIGHTS_SQL = f"""
+SELECT aircraft_id, flight_no, min(created_ts) AS started_ts, max(created_ts) AS ended_ts, count(*) AS n_positions,
+       sum(CASE WHEN begins THEN 0.0 ELSE distance_km END) AS distance_km,
+       arg_min(lat, rn) AS start_lat, arg_min(lon, rn) AS start_lon, arg_max(lat, rn) AS end_lat,
+       arg_max(lon, rn) AS end_lon, max(altitude) AS max_altitude
+FROM (SELECT *, sum(begins::INT) OVER w AS flight_no, row_number() OVER w AS rn
+      FROM (SELECT *, coalesce(epoch_ms(created_ts) - epoch_ms(p_ts) > 1800000, true) AS begins
+            FROM ({_kinematics(_LOCATED_SQL)}))
+      WINDOW w AS (PARTITION BY aircraft_id ORDER BY created_ts, record_id))
+GROUP BY aircraft_id, flight_no
+"""
+
+AIRCRAFT_ENCOUNTERS_SQL = f"""
+WITH airborne AS (SELECT *, epoch_ms(created_ts) AS t FROM ({_LOCATED_SQL}) WHERE msg_type = 'MSG3')
+SELECT aircraft_a, aircraft_b, count(*) AS n_contacts, min(least(ts_a, ts_b)) AS first_ts,
+       max(greatest(ts_a, ts_b)) AS last_ts, min(km) AS closest_km
+FROM (SELECT a.aircraft_id AS aircraft_a, b.aircraft_id AS aircraft_b, a.created_ts AS ts_a, b.created_ts AS ts_b,
+             6372.795 * 2 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+                 + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS km
+      FROM airborne a JOIN airborne b ON b.t BETWEEN a.t - 10000 AND a.t + 10000
+      WHERE a.aircraft_id < b.aircraft_id AND abs(a.altitude - b.altitude) < 1000)
+WHERE km < 9.26 GROUP BY aircraft_a, aircraft_b
+"""
+
+DELIVERY_AUDIT_SQL = """
+SELECT date_trunc('hour', received_ts) AS hour, feed_partition, count(*) AS n_records,
+       count(*) FILTER (n IS NULL) AS n_lost, count(*) FILTER (n = 1) AS n_once, count(*) FILTER (n > 1) AS n_repeated
+FROM adsb_feed LEFT JOIN (SELECT record_id, count(DISTINCT batch_ms) AS n FROM delivery_log GROUP BY record_id)
+     USING (record_id)
+GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "sector_capacity_alerts": SECTOR_CAPACITY_ALERTS_SQL,
+    "aircraft_state_vectors": AIRCRAFT_STATE_VECTORS_SQL,
+    "aircraft_flights": AIRCRAFT_FLIGHTS_SQL,
+    "aircraft_encounters": AIRCRAFT_ENCOUNTERS_SQL,
+    "delivery_audit": DELIVERY_AUDIT_SQL,
     "scan_lines": ARCHIVE_LINES_SQL,
     "stream_lines": "SELECT record_id, feed_partition, value, received_ts FROM adsb_feed",
     "decode_envelopes": f"SELECT record_id, payload, streamed_ms, error FROM ({ENVELOPES_SQL})",

@@ -86,6 +86,11 @@ def sector_occupancy_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sec.sector_occupancy_peaks(sector_visits(spark, tables_dir))
 
 
+def sector_capacity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a sector block held more aircraft at once than its declared capacity."""
+    return sec.sector_capacity_alerts(sector_visits(spark, tables_dir), read_table(spark, tables_dir, "sector_capacity"))
+
+
 def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str, output_dir: str) -> dict[str, str]:
     """Batch job: raw feed and sector file in; quarantine, rejected catalogue lines and alerts out.
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import feeds, ingest
+from skyfold.operators import feeds, ingest, traffic
 from skyfold.operators import trajectories as traj
 from skyfold.sources import files
 from skyfold.sources.tables import read_table
@@ -68,6 +68,21 @@ def redelivered_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traj.redelivered_positions(positions(spark, tables_dir))
 
 
+def aircraft_state_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every position with the call sign, speed, track, climb rate and squawk last reported."""
+    return traffic.aircraft_state_vectors(feed(spark, tables_dir))
+
+
+def aircraft_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every aircraft's flights: positions between silences of more than half an hour."""
+    return traffic.aircraft_flights(positions(spark, tables_dir))
+
+
+def aircraft_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of aircraft that came closer to each other than the separation minima."""
+    return traffic.aircraft_encounters(positions(spark, tables_dir))
+
+
 def step_distance_3d(spark: SparkSession, tables_dir: str, altitude_unit: str = "ft") -> DataFrame:
     return traj.step_distance_3d(positions(spark, tables_dir), altitude_unit).select(
         "record_id", "aircraft_id", "created_ts", "distance_3d_m")

@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PROJECT_TABLES = ["adsb_feed", "delivery_log", "adsb_archive", "sector_catalogue", "price_ticks", "text_lines",
+PROJECT_TABLES = ["adsb_feed", "delivery_log", "adsb_archive", "sector_catalogue", "sector_capacity", "price_ticks", "text_lines",
                   "count_archive"]
 
 

@@ -8,6 +8,11 @@ import support
 from skyfold.plans import metrics, oracles, prices, sectors, streams, trajectory, words
 
 JOBS = {
+    "sector_capacity_alerts": sectors.sector_capacity_alerts,
+    "aircraft_state_vectors": trajectory.aircraft_state_vectors,
+    "aircraft_flights": trajectory.aircraft_flights,
+    "aircraft_encounters": trajectory.aircraft_encounters,
+    "delivery_audit": metrics.delivery_audit,
     "scan_lines": trajectory.scan_lines,
     "stream_lines": streams.stream_lines,
     "decode_envelopes": trajectory.decode_envelopes,
