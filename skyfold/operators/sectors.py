@@ -1,9 +1,9 @@
 """Airspace sectors: spatial matching of positions, sector changes, alerts and visits.
 
-Matching uses a uniform grid over lon/lat.  The catalogue is turned into a *cell index*:
-one row per grid cell holding the ordered list of sectors whose bounding box meets the
-cell, each with only the polygon edges that can matter for points in that cell (edges
-overlapping the cell's latitude band and reaching its left side).  Positions join the
+Matching uses uniform grids over lon/lat, one for each magnitude of sector sizes.  The
+catalogue is turned into a *cell index*: one row per grid cell holding the ordered list of
+sectors whose bounding box meets the cell, each with only the polygon edges that can matter
+for points in that cell (edges overlapping the cell's latitude band and reaching its left side).  Positions join the
 index on their cell with a broadcast hash join, then test the few candidates exactly.
 The index is built once from the catalogue and shared by all tasks; it never grows with
 the number of positions.  Above ``MAX_INDEX_BYTES`` the join falls back to a shuffle
@@ -30,8 +30,11 @@ UNKNOWN_SECTOR = "UNKNOWN_SECTOR"
 UNKNOWN_BLOCK = "UNKNOWN_BLOCK"
 KEY = ["aircraft_id"]
 ORDER = ["created_ts", "record_id"]
+SECTOR_FIELDS = ["sector_ord", "name", "airblock", "sector_key"]
 # Estimated size above which the cell index is not broadcast.
 MAX_INDEX_BYTES = 512 * 1024 * 1024
+# How much wider the cells of each grid are than those of the next finer one.
+GRID_STEP = 8
 # Band widening, as a fraction of the cell size, that absorbs rounding in floor(x / cell).
 _BAND_SLACK = 1e-6
 
@@ -57,17 +60,34 @@ def _cell(x: Column, size: float) -> Column:
     return F.floor(x / F.lit(size)).cast("bigint")
 
 
-def build_cell_index(sectors: DataFrame, cell_size: float | None = None) -> tuple[DataFrame, float]:
-    """The cell index ``(cx, cy, candidates)`` and its cell size.
+# One grid of the index: its cells with their candidate sectors, and its cell size.
+Grid = tuple[DataFrame, float]
+
+
+def build_cell_index(sectors: DataFrame, cell_size: float | None = None) -> list[Grid]:
+    """The cell index: one or more grids of cells ``(cx, cy, candidates)``, each with its cell size.
 
-    ``candidates`` is ordered by ``sector_ord`` (catalogue order is match priority) and
-    holds name, air block, key, bounding box and the edges relevant to the cell.  The
-    parsed catalogue and the index are each written once to the checkpoint folder, so the
-    catalogue is parsed once however many times the index is probed.
+    Cells of each grid are ``GRID_STEP`` times as wide as those of the one before.  A sector
+    lies in the finest grid in which it is at most ``GRID_STEP`` cells wide, so it fills a
+    bounded number of cells however large it is, and few candidates share a cell.  Only grids
+    that hold sectors are built: a single one for a catalogue of similar sectors.
+
+    ``candidates`` holds name, air block, key, bounding box and the edges relevant to the
+    cell, in order of ``sector_ord`` (catalogue order is match priority).  The parsed
+    catalogue and the index are each written once to the checkpoint folder, so the catalogue
+    is parsed once however many times the index is probed.
     """
     checkpoint_root(sectors.sparkSession)
     geometry = sector_geometry(sectors).checkpoint(eager=True)
-    size = cell_size or choose_cell_size(geometry)
+    finest = cell_size or choose_cell_size(geometry)
+    width = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"), F.lit(finest))
+    level = F.greatest(F.ceil(F.log(width / finest) / F.log(F.lit(float(GRID_STEP)))) - 1, F.lit(0)).cast("int")
+    levelled = geometry.withColumn("level", level)
+    levels = [r["level"] for r in levelled.select("level").distinct().collect()]  # grows with the log of the widest
+    return [_grid(levelled.where(F.col("level") == n), finest * GRID_STEP ** n) for n in sorted(levels) or [0]]
+
+
+def _grid(geometry: DataFrame, size: float) -> Grid:
     slack = size * _BAND_SLACK
     cells = (geometry
              .withColumn("cx", F.explode(F.sequence(_cell(F.col("min_x"), size), _cell(F.col("max_x"), size))))
@@ -79,37 +99,44 @@ def build_cell_index(sectors: DataFrame, cell_size: float | None = None) -> tupl
                     & (F.least(e["y1"], e["y2"]) <= y_hi) & (F.greatest(e["x1"], e["x2"]) >= x_lo))
     candidate = F.struct("sector_ord", "name", "airblock", "sector_key",
                          "min_x", "max_x", "min_y", "max_y", band.alias("edges"))
-    index = (cells.groupBy("cx", "cy")
-             .agg(F.array_sort(F.collect_list(candidate)).alias("candidates"))
-             .checkpoint(eager=True))
-    return index, size
+    return (cells.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(candidate)).alias("candidates"))
+            .checkpoint(eager=True)), size
 
 
-def _index_side(index: DataFrame) -> DataFrame:
-    """Broadcast the index when its estimated size is below ``MAX_INDEX_BYTES``."""
-    est = index.agg(F.count(F.lit(1)).alias("cells"),
-                    F.sum(F.size("candidates")).alias("cands"),
-                    F.sum(F.aggregate("candidates", F.lit(0), lambda acc, c: acc + F.size(c["edges"])))
-                    .alias("edges")).first()
-    size = 32 * (est["cells"] or 0) + 96 * (est["cands"] or 0) + 40 * (est["edges"] or 0)
-    return F.broadcast(index) if size <= MAX_INDEX_BYTES else index
+def _index_sides(index: list[Grid]) -> list[Grid]:
+    """The grids, marked for broadcast where all of them together stay below ``MAX_INDEX_BYTES``."""
+    total = 0
+    for cells, _ in index:
+        each = F.aggregate("candidates", F.lit(0).cast("bigint"), lambda size, c: size + F.lit(120)
+                           + F.length(c["name"]) + F.length(c["airblock"]) + F.length(c["sector_key"])
+                           + F.size(c["edges"]) * F.lit(40))
+        total += cells.agg(F.coalesce(F.sum(each + 48), F.lit(0))).first()[0]
+    return [(F.broadcast(cells), size) for cells, size in index] if total <= MAX_INDEX_BYTES else index
 
 
-def persisted_cell_index(sectors: DataFrame, cell_size: float | None = None) -> tuple[DataFrame, float]:
+def persisted_cell_index(sectors: DataFrame, cell_size: float | None = None) -> list[Grid]:
     """The cell index (already in the checkpoint folder), for reuse by every micro-batch."""
     return build_cell_index(sectors, cell_size)
 
 
-def _with_candidates(points: DataFrame, sectors: DataFrame | None, cell_size: float | None,
-                     index: tuple[DataFrame, float] | None = None) -> DataFrame:
-    cells, size = index if index is not None else build_cell_index(sectors, cell_size)
-    keyed = points.withColumn("cx", _cell(F.col("lon"), size)).withColumn("cy", _cell(F.col("lat"), size))
-    return keyed.join(_index_side(cells), ["cx", "cy"], "left").drop("cx", "cy")
+def _with_covering(points: DataFrame, sectors: DataFrame | None, cell_size: float | None,
+                   index: list[Grid] | None = None) -> DataFrame:
+    """Add ``covering``: the sectors that cover each point, the first in catalogue order in front."""
+    grids = _index_sides(index if index is not None else build_cell_index(sectors, cell_size))
+    lon, lat, found = F.col("lon"), F.col("lat"), points
+    for n, (cells, size) in enumerate(grids):
+        found = (found.withColumn("cx", _cell(lon, size)).withColumn("cy", _cell(lat, size))
+                 .join(cells.withColumnRenamed("candidates", f"_grid{n}"), ["cx", "cy"], "left").drop("cx", "cy"))
+    covering = [_covering(f"_grid{n}", lon, lat) for n in range(len(grids))]
+    merged = covering[0] if len(grids) == 1 else F.array_sort(F.flatten(F.array_compact(F.array(*covering))))
+    return found.select(*points.columns, merged.alias("covering"))
 
 
-def _covering(lon: Column, lat: Column) -> Column:
-    return F.filter("candidates", lambda c: (lon >= c["min_x"]) & (lon <= c["max_x"])
-                    & (lat >= c["min_y"]) & (lat <= c["max_y"]) & covers(c["edges"], lon, lat))
+def _covering(candidates: str, lon: Column, lat: Column) -> Column:
+    return F.transform(
+        F.filter(candidates, lambda c: (lon >= c["min_x"]) & (lon <= c["max_x"])
+                 & (lat >= c["min_y"]) & (lat <= c["max_y"]) & covers(c["edges"], lon, lat)),
+        lambda c: F.struct(*[c[f].alias(f) for f in SECTOR_FIELDS]))
 
 
 def points_in_polygons(positions: DataFrame, sectors: DataFrame, cell_size: float | None = None) -> DataFrame:
@@ -119,13 +146,12 @@ def points_in_polygons(positions: DataFrame, sectors: DataFrame, cell_size: floa
     of a hole does not.  Repeated catalogue lines give separate pairs.
     """
     pts = positions.select("record_id", "lon", "lat")
-    matched = _with_candidates(pts, sectors, cell_size)
-    return matched.select("record_id", F.explode(_covering(F.col("lon"), F.col("lat"))).alias("c")) \
-        .select("record_id", F.col("c")["sector_ord"].alias("sector_ord"))
+    matched = _with_covering(pts, sectors, cell_size)
+    return matched.select("record_id", F.explode("covering.sector_ord").alias("sector_ord"))
 
 
 def assign_sectors(positions: DataFrame, sectors: DataFrame | None = None, cell_size: float | None = None,
-                   index: tuple[DataFrame, float] | None = None) -> DataFrame:
+                   index: list[Grid] | None = None) -> DataFrame:
     """Give each position the first covering sector in catalogue order, or the unknown sector.
 
     Adds ``sector_ord`` (null when unknown), ``name``, ``airblock`` and ``sector_key``
@@ -133,8 +159,8 @@ def assign_sectors(positions: DataFrame, sectors: DataFrame | None = None, cell_
     Stateless and shuffle-free, so it works on streams as a stream-static join; pass a
     prebuilt ``index`` (from ``persisted_cell_index``) to avoid rebuilding it.
     """
-    matched = _with_candidates(positions, sectors, cell_size, index)
-    first = F.get(_covering(F.col("lon"), F.col("lat")), 0)
+    matched = _with_covering(positions, sectors, cell_size, index)
+    first = F.get("covering", 0)
     return matched.select(
         *[c for c in positions.columns],
         first["sector_ord"].alias("sector_ord"),
@@ -144,9 +170,6 @@ def assign_sectors(positions: DataFrame, sectors: DataFrame | None = None, cell_
     )
 
 
-SECTOR_FIELDS = ["sector_ord", "name", "airblock", "sector_key"]
-
-
 def _segmented(assigned: DataFrame, segment_rows: int) -> DataFrame:
     p = assigned.withColumn("_t", F.unix_millis("created_ts"))
     return split_hot_keys(p, KEY, "_t", ORDER, segment_rows)

@@ -100,7 +100,7 @@ def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str,
     """
     catalogue_dir = os.path.join(output_dir, "catalogue")
 
-    def prepare_catalogue() -> tuple[DataFrame, float]:
+    def prepare_catalogue() -> list[sec.Grid]:
         # One parse of the catalogue serves both outputs: valid sectors and rejected lines.
         staged = ingest.load_sectors(spark.read.parquet(catalogue_path)).withColumn(
             "status", F.coalesce(F.col("error"), F.lit(STATUS_OK)))

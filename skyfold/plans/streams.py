@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import ingest, words
 from skyfold.session import run_dir
-from skyfold.sources.sinks import read_keyed_table, write_results
+from skyfold.sources.sinks import read_keyed_table, read_written, write_results
 from skyfold.sources.tables import read_table, table_path
 from skyfold.streaming import jobs
 
@@ -86,6 +86,7 @@ def current_positions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_throughput_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "feed-windows")
     jobs.await_all(jobs.feed_throughput_windows(spark, _source(spark, tables_dir, "adsb_feed"), out, ckpt))
+    jobs.publish_open_windows(spark, out, ckpt)
     return read_keyed_table(spark, out)
 
 
@@ -98,7 +99,7 @@ def token_throughput_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "running-words")
     jobs.await_all(jobs.running_word_count_stream(_source(spark, tables_dir, "text_lines"), out, ckpt))
-    return spark.read.parquet(out)
+    return read_written(spark, os.path.join(out, "counts"), jobs.RUNNING_OUTPUT)
 
 
 def stateful_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +109,8 @@ def stateful_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch_counts(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(out).groupBy("batch_ts", "word")
+    counts = read_written(spark, out, "batch_ts timestamp, word string, count bigint")
+    return (counts.groupBy("batch_ts", "word")
             .agg(F.sum("count").cast("bigint").alias("count")))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,6 +40,17 @@ def replace_partitions(rows: DataFrame, columns: str | list[str], path: str) ->
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(columns).parquet(path))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` written to ``path``; no rows where a job had nothing to write."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+
+
 BUCKET = "bucket"
 
 

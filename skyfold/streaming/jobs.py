@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from skyfold.operators import ingest, sectors, words
 from skyfold.operators.prices import DEFAULT_THRESHOLD
 from skyfold.session import ship_package
-from skyfold.sources.sinks import merge_into_keyed_table, replace_partitions, write_results
+from skyfold.sources.sinks import merge_into_keyed_table, read_keyed_table, replace_partitions, write_results
 from skyfold.sources.tables import stream_table
 from skyfold.streaming import state as st
 
@@ -32,21 +32,28 @@ def stream_lines(spark: SparkSession, source: str, name: str = "adsb_feed", fmt:
                  options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to a feed: a Kafka topic (``fmt='kafka'``) or a folder of table files.
 
-    Kafka records map to ``record_id = offset``, ``feed_partition = partition``,
-    ``value`` as a string and ``received_ts = timestamp``; ``starting`` is passed as
+    Kafka records map to ``feed_partition = partition``, ``value`` as a string and
+    ``received_ts = timestamp``.  Offsets repeat in every partition, so ``record_id`` is the
+    offset followed by 16 bits for the partition.  ``starting`` is passed as
     ``startingOffsets``.  File sources always start from the earliest file.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").options(**(options or {})).option("startingOffsets", starting)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
-        return reader.load().select(F.col("offset").alias("record_id"), F.col("partition").alias("feed_partition"),
-                                    F.col("value").cast("string").alias("value"), F.col("timestamp").alias("received_ts"))
+        return kafka_records(reader.load())
     if starting != "earliest":
         raise ValueError("file sources start from the earliest file; use a Kafka source for 'latest'")
     return stream_table(spark, source, name, max_per_trigger, fmt)
 
 
+def kafka_records(records: DataFrame) -> DataFrame:
+    """Feed records from the columns of a Kafka source."""
+    return records.select(F.shiftleft("offset", 16).bitwiseOR(F.col("partition").cast("bigint")).alias("record_id"),
+                          F.col("partition").alias("feed_partition"), F.col("value").cast("string").alias("value"),
+                          F.col("timestamp").alias("received_ts"))
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for queries started with an ``availableNow`` trigger and surface their errors."""
     for q in queries:
@@ -205,18 +212,47 @@ def price_change_stream(ticks: DataFrame, output_dir: str, checkpoint_dir: str,
     ]
 
 
-RUNNING_OUTPUT = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-                               T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+RUNNING_OUTPUT = "line_id bigint, pos int, word string, count bigint"
 
 
 def running_word_count_stream(lines: DataFrame, output_dir: str, checkpoint_dir: str,
                               trigger: dict | None = None) -> StreamingQuery:
-    """The running count of each normalised word at every occurrence, with the count per word in state."""
-    ship_package(lines.sparkSession)
+    """The running count of each normalised word at every occurrence.
+
+    Each micro-batch is counted by the segmented scan, so a frequent word is spread over many
+    tasks, and shifted by the totals of the batches before it.  ``counts/`` holds the
+    occurrences by batch id.  ``totals/`` is a keyed table with each word's total after and
+    before the last batch that held it: a batch repeated after a failure starts from the
+    latter and gives the same counts.
+    """
+    spark = lines.sparkSession
+    counts_dir, totals_dir = os.path.join(output_dir, "counts"), os.path.join(output_dir, "totals")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            if old is None:
+                return new.select("word", F.lit(0).cast("bigint").alias("before"), F.col("n").alias("after"),
+                                  F.lit(batch_id).cast("bigint").alias("last_batch"))
+            before = F.when(F.col("n").isNull() | (F.col("last_batch") == batch_id), F.col("before")).otherwise(F.col("after"))
+            return old.join(new, "word", "full").select(
+                "word", F.coalesce(before, F.lit(0)).alias("before"),
+                F.when(F.col("n").isNull(), F.col("after")).otherwise(F.coalesce(before, F.lit(0)) + F.col("n")).alias("after"),
+                F.when(F.col("n").isNull(), F.col("last_batch")).otherwise(F.lit(batch_id)).cast("bigint").alias("last_batch"))
+
+        batch.persist()
+        counted = words.running_word_count(batch)
+        batch_totals = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        merge_into_keyed_table(spark, batch_totals, totals_dir, ["word"], combine)
+        if not batch.isEmpty():
+            before = read_keyed_table(spark, totals_dir).where(F.col("last_batch") == batch_id).select("word", "before")
+            shifted = counted.join(before, "word").select(
+                "line_id", "pos", "word", (F.col("count") + F.col("before")).alias("count"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"))
+            replace_partitions(shifted, "batch_id", counts_dir)
+        batch.unpersist()
+
     tokens = words.normalize_words(lines, keep=("line_id",))
-    counted = tokens.groupBy("word").applyInPandasWithState(
-        st.running_count_state, RUNNING_OUTPUT, st.COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return write_results(counted, "parquet", "append", checkpoint_dir, path=output_dir, trigger=trigger)
+    return write_results(tokens, checkpoint=checkpoint_dir, callback=count, trigger=trigger)
 
 
 def stateful_word_count(spark: SparkSession, lines: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -279,18 +315,19 @@ def read_count_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     return spark.read.parquet(archive_dir).select("batch", "word", F.col("count").cast("bigint").alias("count"))
 
 
-def _windowed_counts(spark: SparkSession, counts: DataFrame, table_dir: str, checkpoint_dir: str,
-                     trigger: dict | None) -> StreamingQuery:
-    rows = counts.select(F.col("window.start").alias("window_start"), F.col("count").alias("n"))
-
+def _merge_windows(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
     def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
         both = new if old is None else old.unionByName(new)
         return both.groupBy("window_start").agg(F.max("n").alias("n"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(spark, batch, table_dir, ["window_start"], combine)
+    merge_into_keyed_table(spark, rows, table_dir, ["window_start"], combine)
+
 
-    return write_results(rows, mode="update", checkpoint=checkpoint_dir, callback=merge, trigger=trigger)
+def _windowed_counts(spark: SparkSession, counts: DataFrame, mode: str, table_dir: str, checkpoint_dir: str,
+                     trigger: dict | None) -> StreamingQuery:
+    rows = counts.select(F.col("window.start").alias("window_start"), F.col("count").alias("n"))
+    return write_results(rows, mode=mode, checkpoint=checkpoint_dir, trigger=trigger,
+                         callback=lambda batch, batch_id: _merge_windows(spark, batch, table_dir))
 
 
 def feed_throughput_windows(spark: SparkSession, feed: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -298,13 +335,24 @@ def feed_throughput_windows(spark: SparkSession, feed: DataFrame, table_dir: str
                             trigger: dict | None = None) -> StreamingQuery:
     """Valid records per tumbling window of publish time, with a watermark of ``delay``.
 
-    Rows arriving after the watermark passed their window are dropped and the window's
-    state is released; the keyed table holds each window's latest count.
+    A window is published once, when the watermark has passed it; its state is then released
+    and rows that arrive later are dropped.  ``publish_open_windows`` adds the last windows
+    when a feed has ended.
     """
     decoded = ingest.decode_envelopes(feed.select("record_id", "value")).where(F.col("error").isNull())
     counts = (decoded.select(F.timestamp_millis("streamed_ms").alias("streamed_ts"))
               .withWatermark("streamed_ts", delay).groupBy(F.window("streamed_ts", size)).count())
-    return _windowed_counts(spark, counts, table_dir, checkpoint_dir, trigger)
+    return _windowed_counts(spark, counts, "append", table_dir, checkpoint_dir, trigger)
+
+
+def publish_open_windows(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> None:
+    """Publish the windows that a stopped ``feed_throughput_windows`` query still holds in its state.
+
+    For a feed that has ended: no later row will move the watermark past them.
+    """
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    _merge_windows(spark, state.select(F.col("key.window.start").alias("window_start"), F.col("value.count").alias("n")),
+                   table_dir)
 
 
 def token_throughput_windows(spark: SparkSession, lines: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -312,7 +360,7 @@ def token_throughput_windows(spark: SparkSession, lines: DataFrame, table_dir: s
     """Normalised tokens per tumbling window of arrival time (``batch_ts``)."""
     tokens = words.normalize_words(lines, keep=("batch_ts",))
     counts = tokens.groupBy(F.window("batch_ts", size)).count()
-    return _windowed_counts(spark, counts, table_dir, checkpoint_dir, trigger)
+    return _windowed_counts(spark, counts, "update", table_dir, checkpoint_dir, trigger)
 
 
 def current_positions_upsert(spark: SparkSession, feed: DataFrame, table_dir: str, checkpoint_dir: str,

@@ -198,20 +198,3 @@ def price_change_state(threshold: float):
             yield out[["seq", "stock", "price", "last_price"]]
 
     return fold
-
-
-# ------------------------------------------------------------------ running word count
-
-COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
-
-
-def running_count_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running occurrence count of one word, in (line_id, pos) order, across micro-batches."""
-    pdf = _concat(chunks)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["line_id", "pos"], kind="stable").reset_index(drop=True)
-    base = state.get[0] if state.exists else 0
-    pdf["count"] = base + np.arange(1, len(pdf) + 1, dtype=np.int64)
-    state.update((int(pdf["count"].iloc[-1]),))
-    yield pdf[["line_id", "pos", "word", "count"]]

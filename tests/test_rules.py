@@ -93,6 +93,16 @@ def test_sector_assignment_and_changes(spark, cell_size):
     assert not any(rid == 4 for rid, _ in pairs)
 
 
+def test_wide_sector_fills_few_cells(spark):
+    small = [f'"S";"_";"1";"ES";"S{i}";"0";"999";"POLYGON (({i} 0, {i}.1 0, {i}.1 0.1, {i} 0.1, {i} 0))"' for i in range(9)]
+    world = '"W";"_";"1";"ES";"W";"0";"999";"POLYGON ((-180 -90, 180 -90, 180 90, -180 90, -180 -90))"'
+    sec = ingest.load_sectors(builders.catalogue(spark, [*small[:5], world, *small[5:]]))
+    index = sectors.build_cell_index(sec)
+    assert len(index) == 2 and index[1][0].count() < 2 * (sectors.GRID_STEP + 1) ** 2
+    pos = builders.positions(spark, [(1, "A", hours(0), 0.05, 3.05), (2, "A", hours(1), 0.05, 7.05), (3, "A", hours(2), 50.0, 7.0)])
+    assert {r.record_id: r.airblock for r in sectors.assign_sectors(pos, index=index).collect()} == {1: "S3", 2: "W", 3: "W"}
+
+
 def test_sector_alert_format(spark):
     sec = ingest.load_sectors(builders.catalogue(spark, CATALOGUE))
     pos = builders.positions(spark, [(1, "AB12", hours(0), 2.0, 6.0), (2, "AB12", hours(1), 20.0, 20.0)])

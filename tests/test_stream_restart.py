@@ -82,6 +82,23 @@ def test_stateful_word_count_restart(spark, scratch):
     assert ok, msg
 
 
+def test_running_word_count_restart(spark, scratch):
+    tables = support.data_dir("sf0.001")
+    out = _run_twice(spark, tables, "text_lines", "line_id", scratch,
+                     lambda lines, o, c: [jobs.running_word_count_stream(lines, o, c)])
+    counts = spark.read.parquet(os.path.join(out, "counts"))
+    assert counts.select("batch_id").distinct().count() == PARTS
+    ok, msg = support.compare(counts.drop("batch_id"), support.duck(tables), oracles.ORACLE_SQL["running_word_count_stream"])
+    assert ok, msg
+
+
+def test_kafka_records_of_different_partitions_have_different_ids(spark):
+    records = spark.createDataFrame([(5, p, bytearray(b"x"), None) for p in (0, 3)] + [(6, 0, None, None)],
+                                    "offset bigint, partition int, value binary, timestamp timestamp")
+    ids = [r.record_id for r in jobs.kafka_records(records).collect()]
+    assert ids == sorted(set(ids))
+
+
 def test_sector_refresh_picks_up_new_catalogue(spark, scratch):
     tables = support.data_dir("sf0.001")
     catalogue = read_table(spark, tables, "sector_catalogue")
