@@ -147,7 +147,9 @@ def points_in_polygons(positions: DataFrame, sectors: DataFrame, cell_size: floa
     """
     pts = positions.select("record_id", "lon", "lat")
     matched = _with_covering(pts, sectors, cell_size)
-    return matched.select("record_id", F.explode("covering.sector_ord").alias("sector_ord"))
+    # Unlike explode, explode_outer lets no filter run the geometry test a second time.
+    return (matched.select("record_id", F.explode_outer("covering.sector_ord").alias("sector_ord"))
+            .where(F.col("sector_ord").isNotNull()))
 
 
 def assign_sectors(positions: DataFrame, sectors: DataFrame | None = None, cell_size: float | None = None,
