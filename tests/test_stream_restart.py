@@ -18,6 +18,7 @@ from skyfold.plans import sectors as sector_jobs
 from skyfold.sources.sinks import read_keyed_table
 from skyfold.sources.tables import read_table
 from skyfold.streaming import jobs
+from skyfold.streaming.live_catalogue import live_sector_changes
 
 PARTS = 4
 
@@ -64,6 +65,25 @@ def test_sector_change_restart(spark, scratch, scale):
     assert ok, msg
 
 
+def test_live_catalogue_restart_with_an_edition_added_between(spark, scratch):
+    tables, editions = support.data_dir("sf0.001"), os.path.join(scratch, "editions")
+    lines = read_table(spark, tables, "sector_catalogue")
+
+    def publish(edition, valid_from):
+        (lines.withColumn("edition", F.lit(edition)).withColumn("valid_from", F.to_timestamp(F.lit(valid_from)))
+         .write.mode("append").parquet(editions))
+
+    def start(feed, out, checkpoint):
+        publish(*(2, "2026-03-05 00:00:00") if os.path.exists(editions) else (1, "2026-01-01 00:00:00"))
+        return [live_sector_changes(spark, feed, editions, out, checkpoint)]
+
+    changes = spark.read.parquet(_run_twice(spark, tables, "adsb_feed", "record_id", scratch, start))
+    assert {r.edition for r in changes.select("edition").distinct().collect()} == {1, 2}
+    # Both editions hold the same sectors, so taking up the second one changes no result.
+    ok, msg = support.compare(changes.drop("batch_id", "edition"), support.duck(tables), oracles.ORACLE_SQL["sector_change_stream"])
+    assert ok, msg
+
+
 def test_price_change_restart(spark, scratch):
     tables = support.data_dir("odd")
     out = _run_twice(spark, tables, "price_ticks", "tick_id", scratch,
