@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyfold.operators import ingest, sectors
 from skyfold.plans.trajectory import run_trajectory_statistics
+from skyfold.sources import sinks
 from skyfold.sources.sinks import read_keyed_table, replace_partitions
 from skyfold.streaming import jobs
 
@@ -90,6 +92,30 @@ def test_latest_prices_after_a_new_checkpoint(spark, scratch):
     assert rows == {"A": (4, 3.0, 3), "B": (2, 5.0, 1)}
 
 
+def test_a_merge_cut_short_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    table, write = os.path.join(scratch, "table"), sinks.replace_partitions
+
+    def merge(first, last):
+        sinks.merge_into_keyed_table(spark, spark.range(first, last).withColumn("n", F.lit(last)), table, ["id"], lambda old, new: (
+            new if old is None else old.union(new)).groupBy("id").agg(F.max("n").alias("n")))
+
+    def stop_before_publishing(rows, columns, path):
+        if path.endswith("merges"):
+            raise OSError("stopped")
+        write(rows, columns, path)
+
+    contents = lambda: {r.id: r.n for r in read_keyed_table(spark, table).collect()}
+    merge(0, 50)
+    monkeypatch.setattr(sinks, "replace_partitions", stop_before_publishing)
+    with pytest.raises(OSError):
+        merge(40, 60)
+    assert contents() == {i: 50 for i in range(50)}
+    monkeypatch.undo()
+    merge(40, 60)
+    merge(40, 60)
+    assert contents() == {i: 50 if i < 40 else 60 for i in range(60)}
+
+
 def test_a_visit_of_one_moment_counts(spark):
     visits = spark.sql("""select 'a' aircraft_id, 's' name, 'b' airblock, timestamp'2026-03-02 00:00:00' entered_ts,
                           cast(null as timestamp) left_ts, timestamp'2026-03-02 00:00:00' last_ts""")
