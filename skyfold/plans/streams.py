@@ -17,6 +17,7 @@ from skyfold.session import run_dir
 from skyfold.sources.sinks import read_keyed_table, read_written, write_results
 from skyfold.sources.tables import read_table, table_path
 from skyfold.streaming import jobs
+from skyfold.streaming.sector_tracks import CHANGES
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,7 +53,7 @@ def sector_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "sector-stream")
     catalogue = read_table(spark, tables_dir, "sector_catalogue")
     jobs.await_all(*jobs.sector_change_stream(_source(spark, tables_dir, "adsb_feed"), catalogue, out, ckpt))
-    return spark.read.parquet(os.path.join(out, "changes"))
+    return read_written(spark, os.path.join(out, "changes"), CHANGES)
 
 
 def stream_sector_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,8 +61,7 @@ def stream_sector_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "sector-refresh")
     jobs.await_all(*jobs.sector_refresh_stream(spark, _source(spark, tables_dir, "adsb_feed"),
                                                table_path(tables_dir, "sector_catalogue"), out, ckpt))
-    jobs.await_all(jobs.sector_refresh_changes(spark, out, ckpt))
-    return spark.read.parquet(os.path.join(out, "changes"))
+    return read_written(spark, os.path.join(out, "changes"), CHANGES)
 
 
 def price_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from skyfold.session import ship_package
 from skyfold.sources.sinks import merge_into_keyed_table, read_keyed_table, replace_partitions, write_results
 from skyfold.sources.tables import stream_table
 from skyfold.streaming import state as st
+from skyfold.streaming.sector_tracks import write_sector_changes
 
 FEED_COLUMNS = ["record_id", "feed_partition", "value", "received_ts"]
 
@@ -103,34 +104,21 @@ def trajectory_statistics_stream(feed: DataFrame, output_dir: str, checkpoint_di
     ]
 
 
-CHANGE_OUTPUT = T.StructType([
-    T.StructField("record_id", T.LongType()), T.StructField("aircraft_id", T.StringType()),
-    T.StructField("created_ts", T.TimestampType()),
-    *[T.StructField(c, T.StringType()) for c in ("from_name", "from_airblock", "to_name", "to_airblock")],
-])
-
-
-def _sector_changes(assigned: DataFrame) -> DataFrame:
-    ship_package(assigned.sparkSession)
-    rows = assigned.select("record_id", "aircraft_id", "created_ts", F.unix_millis("created_ts").alias("created_ms"),
-                           "sector_key", "name", "airblock")
-    changes = rows.groupBy("aircraft_id").applyInPandasWithState(
-        st.sector_change_state, CHANGE_OUTPUT, st.SECTOR_STATE, "append", GroupStateTimeout.NoTimeout)
-    return sectors.transition_alerts(changes)
-
-
 def sector_change_stream(feed: DataFrame, catalogue: DataFrame, output_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None) -> list[StreamingQuery]:
-    """Sector changes with per-aircraft state; the catalogue is a static, broadcast cell index.
+    """Sector changes of every aircraft; the catalogue is a static cell index.
 
     Writes ``changes/`` (one alert row per change of non-late positions) and ``quarantine/``.
     """
     index = sectors.persisted_cell_index(ingest.load_sectors(catalogue))
     pos = ingest.feed_positions(feed).select("record_id", "aircraft_id", "created_ts", "lat", "lon")
-    alerts = _sector_changes(sectors.assign_sectors(pos, index=index))
+
+    def change(batch: DataFrame, batch_id: int) -> None:
+        write_sector_changes(sectors.assign_sectors(batch, index=index), batch_id, os.path.join(output_dir, "changes"),
+                             os.path.join(checkpoint_dir, "latest-positions"))
+
     return [
-        write_results(alerts, "parquet", "append", os.path.join(checkpoint_dir, "changes"),
-                      path=os.path.join(output_dir, "changes"), trigger=trigger),
+        write_results(pos, checkpoint=os.path.join(checkpoint_dir, "changes"), callback=change, trigger=trigger),
         _quarantine(feed, os.path.join(output_dir, "quarantine"), os.path.join(checkpoint_dir, "quarantine"), trigger),
     ]
 
@@ -155,8 +143,8 @@ def sector_refresh_stream(spark: SparkSession, feed: DataFrame, catalogue_path:
     """Assign sectors with a catalogue that may change while the stream runs, then detect changes.
 
     Each micro-batch checks the catalogue's modification time and rebuilds the cell index
-    when it changed; assigned positions are appended to ``assigned/``, which a second,
-    stateful query reads as a stream to report changes into ``changes/``.
+    when it changed; it writes its positions with their sectors to ``assigned/`` and the
+    changes among them to ``changes/``.
     """
     cache: dict[str, object] = {}
     assigned_dir = os.path.join(output_dir, "assigned")
@@ -171,26 +159,15 @@ def sector_refresh_stream(spark: SparkSession, feed: DataFrame, catalogue_path:
             cache["mark"] = mark
         out = sectors.assign_sectors(batch, index=cache["index"]).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(out, "batch_id", assigned_dir)
+        written = spark.read.schema(out.schema).parquet(assigned_dir).where(F.col("batch_id") == batch_id)
+        write_sector_changes(written, batch_id, os.path.join(output_dir, "changes"),
+                             os.path.join(checkpoint_dir, "latest-positions"))
 
     pos = ingest.feed_positions(feed).select("record_id", "aircraft_id", "created_ts", "lat", "lon")
     first = write_results(pos, checkpoint=os.path.join(checkpoint_dir, "assign"), callback=assign, trigger=trigger)
     return [first]
 
 
-def sector_refresh_changes(spark: SparkSession, output_dir: str, checkpoint_dir: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Second stage of ``sector_refresh_stream``: stateful change detection over ``assigned/``."""
-    schema = T.StructType([
-        T.StructField("record_id", T.LongType()), T.StructField("aircraft_id", T.StringType()),
-        T.StructField("created_ts", T.TimestampType()), T.StructField("lat", T.DoubleType()),
-        T.StructField("lon", T.DoubleType()), T.StructField("sector_ord", T.LongType()),
-        T.StructField("name", T.StringType()), T.StructField("airblock", T.StringType()),
-        T.StructField("sector_key", T.StringType()), T.StructField("batch_id", T.LongType())])
-    assigned = spark.readStream.schema(schema).parquet(os.path.join(output_dir, "assigned"))
-    return write_results(_sector_changes(assigned), "parquet", "append", os.path.join(checkpoint_dir, "changes"),
-                         path=os.path.join(output_dir, "changes"), trigger=trigger)
-
-
 PRICE_OUTPUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("stock", T.StringType()),
                              T.StructField("price", T.DoubleType()), T.StructField("last_price", T.DoubleType())])
 

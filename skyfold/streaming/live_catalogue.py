@@ -16,18 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyfold.operators import ingest, sectors
-from skyfold.operators.segments import lag_columns, running_aggregates, split_hot_keys
-from skyfold.session import checkpoint_root
-from skyfold.sources.sinks import read_written, replace_partitions, write_results
+from skyfold.sources.sinks import write_results
 from skyfold.streaming.jobs import catalogue_version
-
-CHANGES = ("record_id bigint, aircraft_id string, created_ts timestamp, from_name string, from_airblock string, "
-           "to_name string, to_airblock string, alert string, edition int")
-LATEST = ["created_ts", "record_id", "name", "airblock", "sector_key"]
-STATE = ("aircraft_id string, latest struct<created_ts:timestamp,record_id:bigint,name:string,airblock:string,"
-         "sector_key:string>, slot int")
-KEY = ["aircraft_id"]
-
+from skyfold.streaming.sector_tracks import write_sector_changes
 
 class Editions:
     """The editions of a catalogue folder, listed again whenever its files change."""
@@ -68,12 +59,8 @@ def live_sector_changes(spark: SparkSession, feed: DataFrame, catalogue_path: st
     """Write a row to ``output_dir`` for each position in another sector than the aircraft's one before.
 
     ``feed`` streams raw records in order of ``record_id``; ``catalogue_path`` holds at least one
-    edition from the start.  A position created before one that the aircraft sent earlier is late
-    and left out.  Each micro-batch starts from the aircraft's latest positions, one row each,
-    which the one before left in ``checkpoint_dir``, and replaces only its own results, so
-    repeating it after a failure changes nothing.  Long tracks are cut into segments.
+    edition from the start.  ``edition`` tells which one gave a position its sector.
     """
-    checkpoint_root(spark)
     editions, state_dir = Editions(spark, catalogue_path), os.path.join(checkpoint_dir, "latest-positions")
 
     def change(batch: DataFrame, batch_id: int) -> None:
@@ -83,26 +70,7 @@ def live_sector_changes(spark: SparkSession, feed: DataFrame, catalogue_path: st
         messages = ingest.ingest_messages(ingest.decode_envelopes(batch), keep_cols=("received_ts",))
         positions = ingest.filter_positions(messages).select(
             "record_id", "aircraft_id", "created_ts", "lat", "lon", F.unix_micros("received_ts").alias("received_us"))
-        assigned = editions.assign(positions, *arrived).select(
-            *KEY, "record_id", F.struct(*LATEST).alias("latest"), "edition").checkpoint(eager=True)
-        # Two slots take turns: the one this batch reads stays whole until the next batch is done.
-        carried = read_written(spark, state_dir, STATE).where((F.col("slot") == (batch_id + 1) % 2) & F.lit(batch_id > 0))
-        rows = assigned.union(carried.select(*KEY, "latest.record_id", "latest", F.lit(None).cast("int")))
-
-        tracks = split_hot_keys(rows, KEY, "record_id", ["record_id"])
-        reached = running_aggregates(tracks, KEY, ["record_id"], {"reached": ("max", "latest")})
-        last, here = F.col("last1_reached"), F.col("latest")
-        when = lambda position: F.struct(position["created_ts"], position["record_id"])
-        changed = lag_columns(reached, KEY, ["record_id"], ["reached"], prefix="last").where(
-            F.col("edition").isNotNull() & last["record_id"].isNotNull() & (when(here) > when(last))
-            & ~here["sector_key"].eqNullSafe(last["sector_key"]))
-        changes = sectors.transition_alerts(changed.select(
-            "record_id", *KEY, here["created_ts"].alias("created_ts"), last["name"].alias("from_name"),
-            last["airblock"].alias("from_airblock"), here["name"].alias("to_name"), here["airblock"].alias("to_airblock"),
-            "edition"))
-        replace_partitions(changes.withColumn("batch_id", F.lit(batch_id)), "batch_id", output_dir)
-        latest = tracks.groupBy(*KEY).agg(F.max("latest").alias("latest")).withColumn("slot", F.lit(batch_id % 2))
-        replace_partitions(latest, "slot", state_dir)
+        write_sector_changes(editions.assign(positions, *arrived), batch_id, output_dir, state_dir, keep=("edition",))
 
     return write_results(feed.select("record_id", "received_ts", "value"), callback=change, trigger=trigger,
                          checkpoint=os.path.join(checkpoint_dir, "progress"))

@@ -1,0 +1,49 @@
+"""Sector changes of one micro-batch, carried on from the aircraft's latest positions before it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyfold.operators import sectors
+from skyfold.operators.segments import lag_columns, running_aggregates, split_hot_keys
+from skyfold.session import checkpoint_root
+from skyfold.sources.sinks import read_written, replace_partitions
+
+CHANGES = ("record_id bigint, aircraft_id string, created_ts timestamp, from_name string, from_airblock string, "
+           "to_name string, to_airblock string, alert string")
+LATEST = ["created_ts", "record_id", "name", "airblock", "sector_key"]
+STATE = ("aircraft_id string, latest struct<created_ts:timestamp,record_id:bigint,name:string,airblock:string,"
+         "sector_key:string>, slot int")
+KEY = ["aircraft_id"]
+
+
+def write_sector_changes(assigned: DataFrame, batch_id: int, output_dir: str, state_dir: str, keep: tuple[str, ...] = ()) -> None:
+    """Write the positions of a micro-batch that lie in another sector than the aircraft's one before.
+
+    ``assigned`` holds positions with their sector, as ``assign_sectors`` gives them; batches come
+    in order of ``record_id``.  A position created before one that the aircraft sent earlier is
+    late and left out.  ``state_dir`` belongs to the stream's checkpoint and has a row for each
+    aircraft.  A batch replaces only its own results, so repeating it after a failure changes
+    nothing.  Long tracks are cut into segments.
+    """
+    spark = assigned.sparkSession
+    checkpoint_root(spark)
+    new = assigned.select(*KEY, "record_id", F.struct(*LATEST).alias("latest"), F.lit(True).alias("new"), *keep).checkpoint(eager=True)
+    # Two slots take turns: the one this batch reads stays whole until the next batch is done.
+    carried = read_written(spark, state_dir, STATE).where((F.col("slot") == (batch_id + 1) % 2) & F.lit(batch_id > 0))
+    rows = new.unionByName(carried.select(*KEY, "latest.record_id", "latest", F.lit(False).alias("new")), allowMissingColumns=True)
+
+    tracks = split_hot_keys(rows, KEY, "record_id", ["record_id"])
+    reached = running_aggregates(tracks, KEY, ["record_id"], {"reached": ("max", "latest")})
+    last, here = F.col("last1_reached"), F.col("latest")
+    when = lambda position: F.struct(position["created_ts"], position["record_id"])
+    changed = lag_columns(reached, KEY, ["record_id"], ["reached"], prefix="last").where(
+        F.col("new") & last["record_id"].isNotNull() & (when(here) > when(last))
+        & ~here["sector_key"].eqNullSafe(last["sector_key"]))
+    changes = sectors.transition_alerts(changed.select(
+        "record_id", *KEY, here["created_ts"].alias("created_ts"), last["name"].alias("from_name"),
+        last["airblock"].alias("from_airblock"), here["name"].alias("to_name"), here["airblock"].alias("to_airblock"), *keep))
+    replace_partitions(changes.withColumn("batch_id", F.lit(batch_id)), "batch_id", output_dir)
+    latest = tracks.groupBy(*KEY).agg(F.max("latest").alias("latest")).withColumn("slot", F.lit(batch_id % 2))
+    replace_partitions(latest, "slot", state_dir)

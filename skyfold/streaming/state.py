@@ -133,49 +133,6 @@ def trajectory_statistics_state(key: tuple, chunks: Iterator[pd.DataFrame], stat
     yield out
 
 
-# ------------------------------------------------------------------ sector changes
-
-SECTOR_STATE = T.StructType([
-    T.StructField("last_t", T.LongType()), T.StructField("last_id", T.LongType()),
-    T.StructField("sector_key", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("airblock", T.StringType()),
-])
-
-
-def sector_change_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Sector changes of one aircraft carried across micro-batches; late positions are skipped.
-
-    Input: record_id, aircraft_id, created_ts, created_ms, sector_key, name, airblock.
-    Output: one row per change with from_/to_ names and air blocks.
-    """
-    pdf = _concat(chunks)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values("record_id", kind="stable").reset_index(drop=True)
-    s = state.get if state.exists else None
-    ok = not_late(pdf["created_ms"].to_numpy(np.int64), pdf["record_id"].to_numpy(np.int64),
-                  s[0] if s else None, s[1] if s else None)
-    good = pdf[ok].reset_index(drop=True)
-    if good.empty:
-        return
-    keys = good["sector_key"].where(good["sector_key"].notna(), None).tolist()
-    prev_key = ([s[2]] if s else [None]) + keys[:-1]
-    prev_name = ([s[3]] if s else [None]) + good["name"].tolist()[:-1]
-    prev_block = ([s[4]] if s else [None]) + good["airblock"].tolist()[:-1]
-    has_prev = np.ones(len(good), dtype=bool)
-    has_prev[0] = s is not None
-    changed = [hp and (k != pk) for hp, k, pk in zip(has_prev, keys, prev_key)]
-    last = good.iloc[-1]
-    state.update((int(last["created_ms"]), int(last["record_id"]),
-                  None if pd.isna(last["sector_key"]) else last["sector_key"], last["name"], last["airblock"]))
-    out = pd.DataFrame({
-        "record_id": good["record_id"], "aircraft_id": good["aircraft_id"], "created_ts": good["created_ts"],
-        "from_name": prev_name, "from_airblock": prev_block, "to_name": good["name"], "to_airblock": good["airblock"],
-    })[changed]
-    if len(out):
-        yield out
-
-
 # ------------------------------------------------------------------ price changes
 
 PRICE_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("price", T.DoubleType())])

@@ -60,7 +60,7 @@ def test_sector_change_restart(spark, scratch, scale):
     catalogue = read_table(spark, tables, "sector_catalogue")
     out = _run_twice(spark, tables, "adsb_feed", "record_id", scratch,
                      lambda feed, o, c: jobs.sector_change_stream(feed, catalogue, o, c))
-    ok, msg = support.compare(spark.read.parquet(os.path.join(out, "changes")), support.duck(tables),
+    ok, msg = support.compare(spark.read.parquet(os.path.join(out, "changes")).drop("batch_id"), support.duck(tables),
                               oracles.ORACLE_SQL["sector_change_stream"])
     assert ok, msg
 
@@ -137,7 +137,6 @@ def test_sector_refresh_picks_up_new_catalogue(spark, scratch):
     catalogue.write.mode("append").parquet(cat_dir)
     _write_parts(spark, tables, "adsb_feed", "record_id", src, range(PARTS // 2, PARTS))
     run()
-    jobs.await_all(jobs.sector_refresh_changes(spark, out, ckpt))
 
     assigned = spark.read.parquet(os.path.join(out, "assigned")).toPandas().set_index("record_id")
     expected = sector_jobs.assign_sectors(spark, tables).toPandas().set_index("record_id")
