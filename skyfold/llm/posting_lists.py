@@ -10,6 +10,7 @@ Equal vectors are stored once, so large groups of copies cost no more than one v
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +34,8 @@ class ListSettings:
     links: int = 16  # of each centroid in the graph
     copies: int = 4  # lists that a vector near boundaries joins at most
     copy_ratio: float = 1.1  # how much farther than the nearest their centroids may be
-    probes: int = 48  # lists that a query reads at most
+    probes: int = 48  # lists that a query reads at most, or probe_share of all lists if that is more
+    probe_share: float = 0.2
     probe_ratio: float = 1.6
     part_rows: int = 8192
 
@@ -150,10 +152,12 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int, settings:
     sample = np.array([r[0] for r in base.orderBy(F.xxhash64("first"), "first").limit(settings.sample_rows).select("vector").collect()])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     lists = min(settings.max_lists, max(1, sizes["count"] // settings.list_rows))
-    graph = spark.sparkContext.broadcast(CentroidGraph(split_evenly(sample, lists), settings.links))
+    centroids = split_evenly(sample, lists)
+    graph = spark.sparkContext.broadcast(CentroidGraph(centroids, settings.links))
+    most = max(settings.probes, math.ceil(settings.probe_share * len(centroids)))
 
     posted = stored(assign_lists(base, graph, settings.copies, settings.copy_ratio), "posting-lists")
-    probes = stored(assign_lists(asked.select("vector").distinct(), graph, settings.probes, settings.probe_ratio), "probes")
+    probes = stored(assign_lists(asked.select("vector").distinct(), graph, most, settings.probe_ratio), "probes")
     in_parts = F.ceil(F.count("*") / settings.part_rows).cast("int")
     shape = F.broadcast(posted.groupBy("list").agg(in_parts.alias("parts")).join(  # a row for each list: at most max_lists
         probes.groupBy("list").agg(in_parts.alias("query_parts")), "list"))

@@ -231,3 +231,15 @@ def test_nearest_vectors(spark):
     assert set(got) == set(range(0, 1500, 50)) and hits >= 0.9 * 150
     assert [r.id for r in got[100]] == [101, 102, 103, 104, 105]
     assert posting_lists.nearest_vectors(table.limit(0), table, 5).count() == 0
+
+
+def test_probed_lists_grow_with_the_lists(spark):
+    vectors = np.random.default_rng(8).standard_normal((2048, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    settings = posting_lists.ListSettings(list_rows=4, copies=1, probes=8)  # 512 lists
+    found = posting_lists.nearest_vectors(table, table.where("id % 32 = 0"), 5, settings).collect()
+    score = vectors[::32] @ vectors.T
+    score[np.arange(64), np.arange(0, 2048, 32)] = -2
+    nearest = {(32 * q, int(i)) for q, row in enumerate(score) for i in np.argsort(-row)[:5]}
+    assert len(nearest & {(r.query_id, r.id) for r in found}) >= 0.7 * len(nearest)
