@@ -1,9 +1,10 @@
 """URL filters: rules for hosts and paths, and trust propagated along links for the rest.
 
 Where no rule speaks, the company a host keeps does.  Trust spreads from hosts whose pages
-the rules allow along links, as personalised PageRank; distrust spreads from hosts whose pages
-the rules block against the direction of links, since linking to a bad host is a bad sign.
-A host whose distrust exceeds its trust by a threshold is blocked.
+the rules allow along links, as personalised PageRank.  Linking to bad hosts is a bad sign, so
+distrust is the share of a host's links that lead to pages the rules block, directly or over
+other hosts; it does not matter how many others link there too.  A host whose distrust exceeds
+its trust by a threshold is blocked.  Links within a host say nothing about its company.
 
 Everything here is built from DataFrame functions.
 """
@@ -57,15 +58,15 @@ def matched_rule(host: Column, path: Column, rules: tuple[Rule, ...], attribute:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``from_host``, ``to_host`` and ``n``, the links between hosts in all pages (``host``, ``html``).
+    """``from_host``, ``to_host`` and ``n``, the links between different hosts in all pages (``host``, ``html``).
 
-    A link without a host of its own stays on the page's host.
+    A link without a host of its own stays on the page's host and does not count.
     """
     targets = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""), F.lit(1))
     per_page = pages.select(F.col("host").alias("from_host"), F.explode(targets).alias("target"))
     absolute = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).otherwise(F.col("target"))
-    to_host = F.when(absolute.contains("://"), url_host(absolute)).otherwise(F.col("from_host"))
-    return (per_page.select("from_host", to_host.alias("to_host")).where("from_host != '' and to_host != ''")
+    return (per_page.select("from_host", url_host(absolute).alias("to_host"))
+            .where("from_host != '' and to_host != '' and from_host != to_host")
             .groupBy("from_host", "to_host").agg(F.count("*").alias("n")))
 
 
@@ -73,33 +74,31 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -
     """``host``, ``trust`` and ``distrust`` of every host in ``links`` or ``seeds``.
 
     ``seeds`` gives a host's own ``trust`` and ``distrust``.  In each round a host passes its
-    trust on to the hosts it links to and its distrust back to those that link to it, in
-    proportion to the number of links.  A host without such links keeps what it has.
+    trust on to the hosts it links to, in proportion to the number of links; one without links
+    keeps what it has.  Its distrust is its own, and for the rest the mean over its links.
     """
     hosts = (links.select(F.col("from_host").alias("host")).union(links.select("to_host"))
              .union(seeds.select("host")).distinct())
     seeds = stored(hosts.join(seeds, "host", "left").select(
         "host", F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust")), "seeds")
     out = links.groupBy("from_host").agg(F.sum("n").alias("out"))
-    back = links.groupBy("to_host").agg(F.sum("n").alias("back"))
     no_out = hosts.join(out, F.col("host") == F.col("from_host"), "left_anti")
-    no_back = hosts.join(back, F.col("host") == F.col("to_host"), "left_anti")
     # One row for each way that a score can take: trust forwards, distrust backwards.
+    shares = links.join(out, "from_host").withColumn("share", F.col("n") / F.col("out"))
     ways = stored(
-        links.join(out, "from_host").select(F.col("from_host").alias("source"), F.col("to_host").alias("host"),
-                                            (F.col("n") / F.col("out")).alias("t"), F.lit(0.0).alias("d"))
-        .union(links.join(back, "to_host").select("to_host", "from_host", F.lit(0.0), F.col("n") / F.col("back")))
+        shares.select(F.col("from_host").alias("source"), F.col("to_host").alias("host"), F.col("share").alias("t"), F.lit(0.0).alias("d"))
+        .union(shares.select("to_host", "from_host", F.lit(0.0), "share"))
         .union(no_out.select("host", "host", F.lit(1.0), F.lit(0.0)))
-        .union(no_back.select("host", "host", F.lit(0.0), F.lit(1.0)))
         .groupBy("source", "host").agg(F.sum("t").alias("t"), F.sum("d").alias("d")), "link-shares")
     scores = seeds
     for _ in range(rounds):
         received = (ways.join(scores.select(F.col("host").alias("source"), "trust", "distrust"), "source")
                     .groupBy("host").agg(F.sum(F.col("t") * F.col("trust")).alias("t"),
                                          F.sum(F.col("d") * F.col("distrust")).alias("d")))
+        t, d = (damping * F.coalesce(name, F.lit(0.0)) for name in ("t", "d"))
         scores = stored(seeds.join(received, "host", "left").select(
-            "host", *(((1 - damping) * F.col(name) + damping * F.coalesce(short, F.lit(0.0))).alias(name)
-                      for name, short in (("trust", "t"), ("distrust", "d")))), "host-scores")
+            "host", ((1 - damping) * F.col("trust") + t).alias("trust"),
+            (F.col("distrust") + (1 - F.col("distrust")) * d).alias("distrust")), "host-scores")
     return scores
 
 

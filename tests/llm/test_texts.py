@@ -210,6 +210,16 @@ def test_trust_spreads_along_links(spark):
     assert next(r for r in rows if r.page_id == 2).trust > 0.5
 
 
+def test_distrust_reaches_every_host_that_links_to_blocked_ones(spark):
+    links = lambda *hosts: "".join(f'<a href="http://{h}/p">' for h in hosts) + '<a href="/own">' * 5
+    bad = [f"bad{i}.net" for i in range(5)]
+    pages = [(h, links(h, "plain.com")) for h in bad] + [(f"fan{i}.com", links(f"fan{i}.com", *bad)) for i in range(10)]
+    pages += [("news.com", links("bad0.net", *(f"site{i}.com" for i in range(20)))), ("plain.com", links("plain.com"))]
+    table = spark.createDataFrame([(i, f"http://{h}/", html) for i, (h, html) in enumerate(pages)], "page_id long, url string, html string")
+    verdicts = {r.host: r.verdict for r in link_trust.judge_pages(table).collect()}
+    assert {h for h, v in verdicts.items() if v == "allow"} == {"news.com", "plain.com"}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((1500, 8))
