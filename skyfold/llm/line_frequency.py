@@ -25,11 +25,10 @@ SYMBOLS = r"[#*$%&|<>]"
 @dataclass(frozen=True)
 class LineLimits:
     """A line is boilerplate when more than ``min_documents`` distinct documents of its host
-    hold it, and more than ``max_share`` of the host's documents.  A document is rejected when
-    less than ``min_left`` of its characters are left."""
+    hold it, however many documents the host has.  A document is rejected when less than
+    ``min_left`` of its characters are left."""
 
     min_documents: int = 20
-    max_share: float = 0.02
     min_left: float = 0.3
 
 
@@ -90,15 +89,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
-def frequent_lines(lines: DataFrame, per_host: DataFrame, limits: LineLimits) -> DataFrame:
+def frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """The boilerplate lines of each host: ``host``, ``line``, ``n_documents`` and ``first_doc``,
     the document that keeps the line.  Exact copies of a text count as one document."""
-    counts = (lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("doc_id"))
-              .groupBy("host", "line").agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc"))
-              .where(F.col("n_documents") > limits.min_documents))
-    return (counts.join(per_host, "host")
-            .where(F.col("n_documents") > limits.max_share * F.col("host_documents"))
-            .select("host", "line", "first_doc", "n_documents"))
+    return (lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("doc_id"))
+            .groupBy("host", "line").agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc"))
+            .where(F.col("n_documents") > limits.min_documents))
 
 
 def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
@@ -110,8 +106,7 @@ def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataF
     """
     stats = stored(text_statistics(docs), "text-statistics")
     lines = stats.select("host", "doc_id", "text_key", F.inline("lines"))
-    per_host = stats.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
-    removed = (lines.join(frequent_lines(lines, per_host, limits), ["host", "line"])
+    removed = (lines.join(frequent_lines(lines, limits), ["host", "line"])
                .where(F.col("doc_id") != F.col("first_doc")).distinct()
                .groupBy("doc_id", "text_key")
                .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines")))

@@ -160,13 +160,20 @@ def test_frequent_lines_are_removed_but_once(spark):
     own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
     rows = [(i, f"Accept all cookies\n{own(i)}", "en", "a", 1) for i in range(40)]
     rows.append((99, f"{own(99)[:400]}\n" + "accept  all COOKIES\n", "en", "b", 1))
-    limits = line_frequency.LineLimits(min_documents=20, max_share=0.1)
+    limits = line_frequency.LineLimits(min_documents=20)
     kept = {r.doc_id: r for r in line_frequency.clean_documents(spark.createDataFrame(rows, DOCS), limits).collect()}
     assert len(kept) == 41
     assert "cookies" in kept[0].text and "COOKIES" in kept[99].text
     assert all(kept[i].text == own(i) and kept[i].n_chars == len(own(i)) for i in range(1, 40))
 
 
+def test_frequent_lines_are_removed_from_large_hosts_too(spark):
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    rows = [(i, ("Accept all cookies\n" if i < 30 else "") + own(i), "en", "a", 1) for i in range(2000)]
+    kept = line_frequency.clean_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(kept) == 2000 and [r.doc_id for r in kept if "cookies" in r.text] == [0]
+
+
 def test_line_field_learns_junk(spark, empty):
     draw = random.Random(4)
     words = lambda sign: " ".join(draw.choice("lorem ipsum dolor sit amet elit".split()) + str(draw.randint(0, 999)) + sign
