@@ -3,7 +3,7 @@
 Boilerplate (navigation, licence lines, cookie notices) repeats across the documents of a
 host.  Every line is normalised and hashed, the distinct documents that hold it are counted
 per host, and lines above the limit are removed everywhere but in the first document that
-has them.  A document that loses most of its characters this way carries little of its own
+has them, one without id coming last.  A document that loses most of its characters this way carries little of its own
 and is rejected, as are documents that fail the basic statistics.
 
 Everything here is built from DataFrame functions.
@@ -90,13 +90,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
-    """The boilerplate lines of each host: ``host``, ``line``, ``n_documents`` and ``first_doc``,
+    """The boilerplate lines of each host: ``host``, ``line``, ``n_documents`` and ``first``,
     the document that keeps the line.  Exact copies of a text count as one document."""
     return (lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("doc_id"))
-            .groupBy("host", "line").agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc"))
+            .groupBy("host", "line").agg(F.count("*").alias("n_documents"),
+                F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first"))
             .where(F.col("n_documents") > limits.min_documents))
 
 
+def same_document(text_key: Column) -> Column:
+    """Whether a row is the document ``_id``, ``_key``; rows without ``doc_id`` are told apart by their text."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == text_key)
+
+
 def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     """Statistics and verdict of every row of ``docs`` (``doc_id``, ``text``, ``source``; others ignored).
 
@@ -107,11 +113,11 @@ def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataF
     stats = stored(text_statistics(docs), "text-statistics")
     lines = stats.select("host", "doc_id", "text_key", F.inline("lines"))
     removed = (lines.join(frequent_lines(lines, limits), ["host", "line"])
-               .where(F.col("doc_id") != F.col("first_doc")).distinct()
-               .groupBy("doc_id", "text_key")
+               .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))))
+               .distinct().groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
                .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines")))
     left = F.col("word_chars") - F.coalesce("removed_chars", F.lit(0))
-    return stats.drop("lines").join(removed, ["doc_id", "text_key"], "left").select(
+    return stats.drop("lines").join(removed, same_document(F.col("text_key")), "left").select(
         "doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"), "removed_lines",
         (~F.col("base_failed") & (left >= limits.min_left * F.col("word_chars"))).alias("kept"))
@@ -131,8 +137,7 @@ def clean_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataF
     left = F.array_join(F.filter(F.split("text", "\n", -1),
                                  lambda x: ~F.array_contains("_removed", line_key(x))), "\n")
     cleaned = {"text": F.when(F.size("_removed") > 0, left).otherwise(F.col("text"))}
-    kept = docs.join(verdicts, (F.col("doc_id") == F.col("_id"))
-                     & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_key")))
+    kept = docs.join(verdicts, same_document(F.xxhash64(F.coalesce("text", F.lit("")))))
     if "n_chars" in docs.columns:
         cleaned["n_chars"] = F.when(F.size("_removed") > 0, F.char_length(left).cast(docs.schema["n_chars"].dataType)
                                     ).otherwise(F.col("n_chars"))

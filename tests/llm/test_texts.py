@@ -174,6 +174,15 @@ def test_frequent_lines_are_removed_from_large_hosts_too(spark):
     assert len(kept) == 2000 and [r.doc_id for r in kept if "cookies" in r.text] == [0]
 
 
+def test_rows_without_id_are_cleaned_and_kept(spark):
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    rows = [(None if i % 2 else i, f"Accept all cookies\n{own(i)}", "en", "a", 1) for i in range(40)]
+    rows += [(None, f"Share this page\n{own(i)}", "en", "b", 1) for i in range(40)]
+    kept = line_frequency.clean_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(kept) == 80 and [r.doc_id for r in kept if "cookies" in r.text] == [0]
+    assert sum("Share" in r.text for r in kept) == 1
+
+
 def test_line_field_learns_junk(spark, empty):
     draw = random.Random(4)
     words = lambda sign: " ".join(draw.choice("lorem ipsum dolor sit amet elit".split()) + str(draw.randint(0, 999)) + sign
