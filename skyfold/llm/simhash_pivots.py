@@ -51,14 +51,17 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``print``, the fingerprint as a signed long, of every row."""
+    """``print``, the fingerprint of ``text`` as a signed long, of every row, after the other columns."""
+    names = [c for c in docs.columns if c != "text"]
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((text_fingerprint(t, shingle_words) for t in batch["text"].to_pylist()),
                                  np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(prints.view(np.int64))], [*names, "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, print long")
+    schema = ", ".join(f"{c} {t}" for c, t in docs.select(names).dtypes)
+    return docs.mapInArrow(compute, f"{schema}, print long")
 
 
 def pivot_distances(fingerprint: Column) -> list[Column]:
@@ -142,6 +145,14 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     return cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(links, "a long, b long")
 
 
+def grouped_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``print``, ``first_doc`` (its smallest ``doc_id``) and ``root``, which names its group, of all distinct fingerprints."""
+    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
+    roots = component_roots(linked_fingerprints(distinct, max_bits))
+    return (distinct.join(roots, distinct["print"] == roots["node"], "left")
+            .select("print", "first_doc", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``doc_id``, ``print`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -153,11 +164,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     but never name a group; a group of only such rows has a null ``component_id``.
     """
     ship_package(docs.sparkSession)
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    roots = component_roots(linked_fingerprints(distinct, max_bits))
-    grouped = (distinct.join(roots, distinct["print"] == roots["node"], "left")
-               .select("print", "first_doc", F.coalesce("root", "print").alias("root")))
+    prints = stored(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words), "fingerprints")
+    grouped = grouped_fingerprints(prints, max_bits)
     # Most fingerprints stand alone, so only the linked ones need the minimum of their group.
     firsts = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     return prints.join(grouped.join(firsts, "root").select("print", "component_id"), "print").select(
@@ -173,10 +181,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_of_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates: that with the smallest ``doc_id``.
 
-    Of rows that repeat this ``doc_id`` one stays.  Rows without ``doc_id`` cannot be told
-    apart and all stay.
+    Where different texts share a ``doc_id``, each still stands for its own group.  Rows
+    without ``doc_id`` all stay.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.where("doc_id is null")).select(*docs.columns))
+    ship_package(docs.sparkSession)
+    keyed = docs.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    prints = stored(fingerprints(keyed.select("doc_id", "_key", "text"), shingle_words), "fingerprints")
+    firsts = (prints.where("doc_id is not null").groupBy("print").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+              .join(grouped_fingerprints(prints, max_bits), "print")
+              .groupBy("root").agg(F.min("first").alias("first")).select("first.*"))
+    return (keyed.join(firsts, ["doc_id", "_key"], "left_semi").dropDuplicates(["doc_id", "_key"])
+            .select(*docs.columns).union(docs.where("doc_id is null")))

@@ -133,6 +133,13 @@ def test_simhash_groups(spark, docs, empty):
     assert simhash_pivots.near_duplicates(empty, 3, 3).count() == 0
 
 
+def test_texts_that_share_an_id_stand_for_their_own_groups(spark):
+    text = lambda name: " ".join(f"{name}{j}" for j in range(60))
+    rows = [(1, text("a")), (1, text("b")), (2, text("b")), (3, text("a")), (1, text("a")), (None, text("c"))]
+    kept = simhash_pivots.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 3).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, text("a")), (1, text("b")), (None, text("c"))])
+
+
 def test_large_groups_are_cut_into_cells(spark, monkeypatch):
     monkeypatch.setattr(simhash_pivots, "CELL_ROWS", 4)
     chain = [(1 << i) - 1 for i in range(0, 60, 3)]  # each within 3 bits of the next only
