@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from skyfold.llm.tables import read_table
+from skyfold.llm.tables import read_table, set_aside
 from skyfold.session import ship_package
 
 SYMBOLS = "#*$%&<>=~^"
@@ -184,6 +184,12 @@ def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("quality_score", DoubleType())]))
 
 
+def drop_junk(docs: DataFrame, field: LineField, least: float) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, with their own columns only."""
+    own, restored = set_aside(docs, "text")
+    return score_documents(own, field).where(F.col("quality_score") >= least).select(*restored)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labels."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm.tables import read_table, stored
+from skyfold.llm.tables import read_table, set_aside, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -26,7 +27,7 @@ SYMBOLS = r"[#*$%&|<>]"
 class LineLimits:
     """A line is boilerplate when more than ``min_documents`` distinct documents of its host
     hold it, however many documents the host has.  A document is rejected when less than
-    ``min_left`` of its characters are left."""
+    ``min_left`` of the characters in its words are left."""
 
     min_documents: int = 20
     min_left: float = 0.3
@@ -49,7 +50,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     * ``n_dup_lines``: lines with a word that equal an earlier line
     * ``n_repeat_words``: words inside three-word windows that occur at least twice
     * ``base_failed``: fewer than 50 words, or over half of them in repeated windows
-    * ``lines``: ``line`` (hash) and ``chars`` of every line with a word
+    * ``lines``: ``line`` (hash) and ``chars``, the code points in words, of every line with a word
 
     ``text_key`` tells apart rows that share a ``doc_id``; ``host`` is the ``source``, a null
     one being a host of its own.
@@ -69,7 +70,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         """))
     equal_next = packed.withColumn("equal_next", F.expr("""
         filter(sequence(0, size(windows) - 1), i ->
-            shiftrightunsigned(get(windows, i) ^ get(windows, i + 1), bits) = 0)"""))
+            shiftrightunsigned(get(windows, i) ^ get(windows, i + 1), bits) = 0
+            and forall(array(0, 1, 2), k -> get(words, cast(get(windows, i) & (shiftleft(1L, bits) - 1) as int) + k)
+                                          = get(words, cast(get(windows, i + 1) & (shiftleft(1L, bits) - 1) as int) + k)))"""))
     positions = equal_next.withColumn("repeated", F.expr("""
         array_sort(array_distinct(flatten(transform(equal_next, i -> array(
             cast(get(windows, i) & (shiftleft(1L, bits) - 1) as int),
@@ -85,7 +88,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (F.size("text_lines") - F.size(F.array_distinct("text_lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
         F.transform("text_lines", lambda x: F.struct(
-            line_key(x).alias("line"), F.char_length(x).alias("chars"))).alias("lines"),
+            line_key(x).alias("line"), F.char_length(F.regexp_replace(x, SPACE, "")).alias("chars"))).alias("lines"),
     ).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
@@ -98,26 +101,20 @@ def frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
             .where(F.col("n_documents") > limits.min_documents))
 
 
-def same_document(text_key: Column) -> Column:
-    """Whether a row is the document ``_id``, ``_key``; rows without ``doc_id`` are told apart by their text."""
-    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == text_key)
-
-
 def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     """Statistics and verdict of every row of ``docs`` (``doc_id``, ``text``, ``source``; others ignored).
 
-    Adds to the statistics: ``removed_chars`` (characters in removed lines), ``removed_lines``
+    Adds to the statistics: ``removed_chars`` (characters of words in removed lines), ``removed_lines``
     (their hashes) and ``kept``.  Rows with equal ``doc_id`` and text get equal verdicts, each
     its own row.  An empty text fails the basic statistics; an empty table gives an empty result.
     """
-    stats = stored(text_statistics(docs), "text-statistics")
-    lines = stats.select("host", "doc_id", "text_key", F.inline("lines"))
+    stats = stored(text_statistics(docs).withColumn("row", F.monotonically_increasing_id()), "text-statistics")
+    lines = stats.select("row", "host", "doc_id", "text_key", F.inline("lines"))
     removed = (lines.join(frequent_lines(lines, limits), ["host", "line"])
                .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))))
-               .distinct().groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-               .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines")))
+               .groupBy("row").agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines")))
     left = F.col("word_chars") - F.coalesce("removed_chars", F.lit(0))
-    return stats.drop("lines").join(removed, same_document(F.col("text_key")), "left").select(
+    return stats.drop("lines").join(removed, "row", "left").select(
         "doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"), "removed_lines",
         (~F.col("base_failed") & (left >= limits.min_left * F.col("word_chars"))).alias("kept"))
@@ -131,14 +128,15 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, with all their columns, without
     their removed lines.  ``n_chars``, where present, follows the shortened text."""
+    own, restored = set_aside(docs, "doc_id", "text", "source", "n_chars")
     verdicts = judge_documents(docs, limits).where("kept").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("removed_lines").alias("_removed")
     ).dropDuplicates(["_id", "_key"])
     left = F.array_join(F.filter(F.split("text", "\n", -1),
                                  lambda x: ~F.array_contains("_removed", line_key(x))), "\n")
     cleaned = {"text": F.when(F.size("_removed") > 0, left).otherwise(F.col("text"))}
-    kept = docs.join(verdicts, same_document(F.xxhash64(F.coalesce("text", F.lit("")))))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.xxhash64(F.coalesce("text", F.lit(""))))
     if "n_chars" in docs.columns:
         cleaned["n_chars"] = F.when(F.size("_removed") > 0, F.char_length(left).cast(docs.schema["n_chars"].dataType)
                                     ).otherwise(F.col("n_chars"))
-    return kept.withColumns(cleaned).select(*docs.columns)
+    return own.join(verdicts, same).withColumns(cleaned).select(*restored)

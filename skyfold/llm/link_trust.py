@@ -1,7 +1,8 @@
 """URL filters: rules for hosts and paths, and trust propagated along links for the rest.
 
 Where no rule speaks, the company a host keeps does.  Trust spreads from hosts whose pages
-the rules allow along links, as personalised PageRank.  Linking to bad hosts is a bad sign, so
+the rules allow along links, as personalised PageRank, and counts as a share of what spreads
+from all hosts: having many links makes no host better.  Linking to bad hosts is a bad sign, so
 distrust is the share of a host's links that lead to pages the rules block, directly or over
 other hosts; it does not matter how many others link there too.  A host whose distrust exceeds
 its trust by a threshold is blocked.  Links within a host say nothing about its company.
@@ -70,39 +71,48 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("from_host", "to_host").agg(F.count("*").alias("n")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` of every host in ``links`` or ``seeds``.
+def propagate(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """``host``, ``trust`` and ``distrust``, from 0 to 1, of every host in ``links`` or ``seeds``.
 
     ``seeds`` gives a host's own ``trust`` and ``distrust``.  In each round a host passes its
-    trust on to the hosts it links to, in proportion to the number of links; one without links
-    keeps what it has.  Its distrust is its own, and for the rest the mean over its links.
+    trust on to the hosts it links to, in proportion to the number of links; ``rank`` spreads
+    alike, but from every host.  A host's trust is its own, and for the rest the share of trust
+    in the rank it received.  Its distrust is its own, and for the rest the mean over its links.
+    Rounds end when no score changes by more than ``tolerance``, trust being measured against rank.
     """
     hosts = (links.select(F.col("from_host").alias("host")).union(links.select("to_host"))
              .union(seeds.select("host")).distinct())
-    seeds = stored(hosts.join(seeds, "host", "left").select(
+    own = stored(hosts.join(seeds, "host", "left").select(
         "host", F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust")), "seeds")
     out = links.groupBy("from_host").agg(F.sum("n").alias("out"))
-    no_out = hosts.join(out, F.col("host") == F.col("from_host"), "left_anti")
     # One row for each way that a score can take: trust forwards, distrust backwards.
     shares = links.join(out, "from_host").withColumn("share", F.col("n") / F.col("out"))
     ways = stored(
         shares.select(F.col("from_host").alias("source"), F.col("to_host").alias("host"), F.col("share").alias("t"), F.lit(0.0).alias("d"))
         .union(shares.select("to_host", "from_host", F.lit(0.0), "share"))
-        .union(no_out.select("host", "host", F.lit(1.0), F.lit(0.0)))
         .groupBy("source", "host").agg(F.sum("t").alias("t"), F.sum("d").alias("d")), "link-shares")
-    scores = seeds
-    for _ in range(rounds):
-        received = (ways.join(scores.select(F.col("host").alias("source"), "trust", "distrust"), "source")
-                    .groupBy("host").agg(F.sum(F.col("t") * F.col("trust")).alias("t"),
-                                         F.sum(F.col("d") * F.col("distrust")).alias("d")))
-        t, d = (damping * F.coalesce(name, F.lit(0.0)) for name in ("t", "d"))
-        scores = stored(seeds.join(received, "host", "left").select(
-            "host", ((1 - damping) * F.col("trust") + t).alias("trust"),
-            (F.col("distrust") + (1 - F.col("distrust")) * d).alias("distrust")), "host-scores")
-    return scores
-
-
-def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, damping: float = 0.85, rounds: int = 8,
+    scores = own.select("host", F.lit(0.0).alias("trust"), F.lit(0.0).alias("rank"), F.lit(0.0).alias("distrust"))
+    changed = lambda name: F.abs(F.col(name) - F.coalesce(f"last_{name}", F.lit(0.0)))
+    while True:
+        last = scores.select("host", *(F.col(c).alias(f"last_{c}") for c in ("trust", "rank", "distrust")))
+        weigh = lambda way, score: F.sum(F.col(way) * F.col(f"last_{score}"))
+        received = (ways.join(last.withColumnRenamed("host", "source"), "source").groupBy("host").agg(
+            weigh("t", "trust").alias("to_trust"), weigh("t", "rank").alias("to_rank"), weigh("d", "distrust").alias("to_distrust")))
+        got = lambda name: damping * F.coalesce(f"to_{name}", F.lit(0.0))
+        scores = stored(own.withColumnRenamed("trust", "own_trust").withColumnRenamed("distrust", "own_distrust")
+                        .join(received, "host", "left").join(last, "host").select(
+            "host", "own_trust", ((1 - damping) * F.col("own_trust") + got("trust")).alias("trust"), (1 - damping + got("rank")).alias("rank"),
+            (F.col("own_distrust") + (1 - F.col("own_distrust")) * got("distrust")).alias("distrust"),
+            "last_trust", "last_rank", "last_distrust"), "host-scores")
+        change = scores.agg(F.max(F.greatest(changed("trust") / F.col("rank"), changed("rank") / F.col("rank"), changed("distrust")))).first()[0]
+        if (change or 0) <= tolerance:
+            break
+    from_others = (F.col("trust") - (1 - damping) * F.col("own_trust")) / (F.col("rank") - (1 - damping))
+    share = F.when(F.col("rank") > 1 - damping + 1e-9, from_others).otherwise(0.0)
+    return scores.select("host", (F.col("own_trust") + (1 - F.col("own_trust")) * share).alias("trust"), "distrust")
+
+
+def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, damping: float = 0.85, tolerance: float = 1e-3,
                 threshold: float = 0.5) -> DataFrame:
     """Verdict on every row of ``pages`` (``page_id``, ``url``, ``html``; others ignored).
 
@@ -119,7 +129,7 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, damping: floa
     seeds = judged.where("host != ''").groupBy("host").agg(
         F.avg((F.coalesce("ruled", F.lit("")) == "allow").cast("double")).alias("trust"),
         F.avg((F.coalesce("ruled", F.lit("")) == "block").cast("double")).alias("distrust"))
-    scores = propagate(stored(host_links(split), "host-links"), seeds, damping, rounds)
+    scores = propagate(stored(host_links(split), "host-links"), seeds, damping, tolerance)
     blocked = F.coalesce(F.col("distrust") - F.col("trust") > threshold, F.lit(False))
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule",

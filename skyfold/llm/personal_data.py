@@ -39,21 +39,34 @@ PATTERNS = {
 PERSONAL_CUES = "account|konto|cuenta|compte|card|carte|karte|tarjeta|phone|tel|call|mail|contact|address|password|token|key|secret"
 OTHER_CUES = "version|page|isbn|order|figure|licen[cs]e|chapter|total|serial"
 LABELERS = ("format", "words_before", "surroundings", "characters")
+# Arrays are built in blocks of so many elements: each step copies the array, which must stay short.
+BLOCK = 256
 SPAN = "struct<start:int,rank:int,end:int,found:string,before:string,after:string>"
 
 
+def running_sum(values: str, places: str) -> str:
+    """The sum of the first ``places`` elements of an array."""
+    return f"aggregate(slice({values}, 1, {places}), 0, (sum, x) -> sum + x)"
+
+
 def pattern_spans(kind: str) -> Column:
     """Spans of all matches of a pattern, from the matches ``<kind>_found`` and the texts between
     them, ``<kind>_gaps``: positions in code points, and what stands before and after."""
-    gap = f"get({kind}_gaps, size(a.spans))"
+    found, gaps, gap = f"{kind}_found", f"{kind}_gaps", f"get({kind}_gaps, a.place)"
+    blocks = f"sequence(0, (size({found}) - 1) div {BLOCK})"
+    lengths = f"""transform({blocks}, b -> char_length(array_join(slice({found}, cast(b * {BLOCK} + 1 as int), {BLOCK}), ''))
+                                           + char_length(array_join(slice({gaps}, cast(b * {BLOCK} + 1 as int), {BLOCK}), '')))"""
+    starts = f"transform(array({lengths}), sizes -> transform({blocks}, b -> {running_sum('sizes', 'cast(b as int)')}))[0]"
     return F.expr(f"""
-        aggregate({kind}_found, named_struct('upto', 0, 'spans', cast(array() as array<{SPAN}>)),
-            (a, x) -> named_struct('upto', a.upto + char_length({gap}) + char_length(x),
+        if(size({found}) = 0, cast(array() as array<{SPAN}>), flatten(transform({starts}, (start, b) -> aggregate(
+            slice({found}, b * {BLOCK} + 1, {BLOCK}),
+            named_struct('place', b * {BLOCK}, 'upto', start, 'spans', cast(array() as array<{SPAN}>)),
+            (a, x) -> named_struct('place', a.place + 1, 'upto', a.upto + char_length({gap}) + char_length(x),
                 'spans', array_append(a.spans, named_struct(
                     'start', a.upto + char_length({gap}), 'rank', {KINDS.index(kind)},
                     'end', a.upto + char_length({gap}) + char_length(x), 'found', x,
-                    'before', right({gap}, 24), 'after', left(get({kind}_gaps, size(a.spans) + 1), 1)))),
-            a -> a.spans)""")
+                    'before', right({gap}, 24), 'after', left(get({kind}_gaps, a.place + 1), 1)))),
+            a -> a.spans))))""")
 
 
 def digits(span: Column) -> Column:
@@ -77,7 +90,7 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     long_numbers = F.filter("card_spans", lambda s: F.char_length(digits(s)).between(12, 19))
     base = F.concat(
         "email_spans",
-        F.filter("ip_spans", lambda s: F.forall(F.split(s["found"], r"\."), lambda p: p.cast("decimal(38,0)") <= 255)),
+        F.filter("ip_spans", lambda s: F.forall(F.split(s["found"], r"\."), lambda p: p.rlike("^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))),
         F.filter(long_numbers, lambda s: passes_luhn(digits(s))),
         F.filter("phone_spans", lambda s: F.char_length(digits(s)).between(9, 15)))
     accounts = F.transform(F.filter(long_numbers, lambda s: ~passes_luhn(digits(s))),
@@ -203,14 +216,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     names = [f"_{c}" for c in range(len(docs.columns))]
     own = docs.select(*(F.col(f"`{c}`").alias(n if c != "text" else "text") for c, n in zip(docs.columns, names)))
     marked = candidate_spans(own).withColumn("spans", accepted_spans(model))
-    pieces = F.expr("""
-        aggregate(spans, named_struct('upto', 0, 'parts', cast(array() as array<string>)),
-            (a, s) -> if(s.start >= a.upto,
-                named_struct('upto', s.end, 'parts', concat(a.parts, array(
-                    substring(text, a.upto + 1, s.start - a.upto), concat('<', get(kinds, s.rank), '>')))),
-                named_struct('upto', greatest(a.upto, s.end), 'parts', a.parts)),
-            a -> concat(array_join(a.parts, ''), substring(text, a.upto + 1)))""")
-    masked = marked.withColumn("kinds", kinds).withColumn("text", F.when(F.size("spans") > 0, pieces).otherwise(F.col("text")))
+    # Each block of spans takes the text from the furthest end before it to that of its own spans.
+    ends = F.expr(f"""transform(sequence(0, (size(spans) - 1) div {BLOCK}), b -> array_max(transform(
+        slice(spans, cast(b * {BLOCK} + 1 as int), {BLOCK}), s -> s.end)))""")
+    furthest = F.expr("transform(ends, (x, b) -> array_max(slice(ends, 1, b + 1)))")
+    pieces = F.expr(f"""
+        concat(array_join(transform(furthest, (end, b) -> aggregate(
+            slice(spans, b * {BLOCK} + 1, {BLOCK}),
+            named_struct('start', coalesce(get(furthest, b - 1), 0), 'upto', coalesce(get(furthest, b - 1), 0),
+                'own', substring(text, coalesce(get(furthest, b - 1), 0) + 1, end - coalesce(get(furthest, b - 1), 0)), 'parts', ''),
+            (a, s) -> named_struct('start', a.start, 'upto', greatest(a.upto, s.end), 'own', a.own, 'parts', if(s.start >= a.upto,
+                concat(a.parts, substring(a.own, a.upto - a.start + 1, s.start - a.upto), '<', get(kinds, s.rank), '>'), a.parts)),
+            a -> a.parts)), ''), substring(text, array_max(ends) + 1))""")
+    placed = marked.withColumn("kinds", kinds).withColumn("ends", F.when(F.size("spans") > 0, ends)).withColumn("furthest", furthest)
+    masked = placed.withColumn("text", F.when(F.size("spans") > 0, pieces).otherwise(F.col("text")))
     columns = [F.col("text") if c == "text" else
                F.when(F.size("spans") > 0, F.char_length("text").cast(docs.schema[c].dataType)).otherwise(F.col(n)).alias(c)
                if c == "n_chars" else F.col(n).alias(c) for c, n in zip(docs.columns, names)]

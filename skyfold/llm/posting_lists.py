@@ -16,12 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.tables import read_table, stored
 from skyfold.session import ship_package
 
+SAME_SCORE = 1e-12  # scores that differ by less are equal: rounding alone moves them so far
+
 
 @dataclass(frozen=True)
 class ListSettings:
@@ -157,45 +160,50 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int, settings:
     most = max(settings.probes, math.ceil(settings.probe_share * len(centroids)))
 
     posted = stored(assign_lists(base, graph, settings.copies, settings.copy_ratio), "posting-lists")
-    probes = stored(assign_lists(asked.select("vector").distinct(), graph, most, settings.probe_ratio), "probes")
+    # Queries with equal vectors ask once, under the smallest id among them.
+    askers = stored(asked.groupBy("vector").agg(F.min("id").alias("asker")), "askers")
+    probes = stored(assign_lists(askers, graph, most, settings.probe_ratio), "probes")
     in_parts = F.ceil(F.count("*") / settings.part_rows).cast("int")
     shape = F.broadcast(posted.groupBy("list").agg(in_parts.alias("parts")).join(  # a row for each list: at most max_lists
         probes.groupBy("list").agg(in_parts.alias("query_parts")), "list"))
     cell = ["list", "part", "query_part"]
     dealt = (posted.join(shape, "list").withColumn("part", F.pmod(F.xxhash64("first"), F.col("parts")).cast("int"))
              .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1))))
-    asking = (probes.join(shape, "list").withColumn("query_part", F.pmod(F.xxhash64("vector"), F.col("query_parts")).cast("int"))
+    asking = (probes.join(shape, "list").withColumn("query_part", F.pmod(F.xxhash64("asker"), F.col("query_parts")).cast("int"))
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
 
     def compare(theirs: pa.Table, ours: pa.Table) -> pa.Table:
-        out = {"vector": [], "ids": [], "first": [], "score": []}
+        askers, rows, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
         if theirs.num_rows and ours.num_rows:
-            held, wanted = (np.array(t["vector"].to_pylist()) for t in (theirs, ours))
+            theirs = theirs.sort_by("first")
+            held, wanted = (pc.list_flatten(t["vector"]).to_numpy().reshape(t.num_rows, -1) for t in (theirs, ours))
             held_norm, wanted_norm = np.linalg.norm(held, axis=1), np.linalg.norm(wanted, axis=1)
             n = min(k + 1, len(held))
-            for i in range(len(wanted)):
-                rough = held @ wanted[i] / held_norm
-                best = np.argpartition(-rough, n - 1)[:n]
+            for asker, vector, norm in zip(ours["asker"].to_pylist(), wanted, wanted_norm):
+                rough = held @ vector / (held_norm * norm)
+                near = np.flatnonzero(rough >= np.partition(rough, len(rough) - n)[-n] - 2 * SAME_SCORE)
                 # Summed pair by pair, a score does not depend on what else is in the list.
-                out["score"] += ((held[best] * wanted[i]).sum(1) / (held_norm[best] * wanted_norm[i])).tolist()
-                out["vector"] += [wanted[i].tolist()] * n
-                picked = theirs.take(pa.array(best))
-                out["ids"] += picked["ids"].to_pylist()
-                out["first"] += picked["first"].to_pylist()
-        return pa.table({"vector": pa.array(out["vector"], pa.list_(pa.float64())), "ids": pa.array(out["ids"], pa.list_(pa.int64())),
-                         "first": pa.array(out["first"], pa.int64()), "score": pa.array(out["score"], pa.float64())})
+                score = (held[near] * vector).sum(1) / (held_norm[near] * norm)
+                best = np.argsort(-np.round(score / SAME_SCORE), kind="stable")[:n]  # of equal scores the smaller ids
+                askers.append(np.full(n, asker))
+                rows.append(near[best])
+                scores.append(score[best])
+        picked = theirs.select(["ids", "first"]).take(pa.array(np.concatenate(rows)))
+        return pa.table({"asker": pa.array(np.concatenate(askers), pa.int64()), "ids": picked["ids"], "first": picked["first"],
+                         "score": pa.array(np.concatenate(scores))})
 
     near = (dealt.select(*cell, "vector", "ids", "first").groupBy(*cell)
-            .cogroup(asking.select(*cell, "vector").groupBy(*cell))
-            .applyInArrow(compare, "vector array<double>, ids array<long>, first long, score double"))
-    best = Window.partitionBy("vector").orderBy(F.desc("score"), "first")
-    near = (near.dropDuplicates(["vector", "first"]).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-            .groupBy("vector").agg(F.collect_list(F.struct("score", "ids")).alias("near")))
-    each = F.flatten(F.transform("near", lambda v: F.transform(v["ids"], lambda i: F.struct((-v["score"]).alias("far"), i.alias("id")))))
+            .cogroup(asking.select(*cell, "asker", "vector").groupBy(*cell))
+            .applyInArrow(compare, "asker long, ids array<long>, first long, score double"))
+    far = F.round(-F.col("score") / SAME_SCORE)
+    best = Window.partitionBy("asker").orderBy("far", "first")
+    near = (near.dropDuplicates(["asker", "first"]).withColumn("far", far).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+            .groupBy("asker").agg(F.collect_list(F.struct("far", "score", "ids")).alias("near")))
+    each = F.flatten(F.transform("near", lambda v: F.transform(v["ids"], lambda i: F.struct(v["far"].alias("far"), i.alias("id"), v["score"].alias("score")))))
     others = F.slice(F.array_sort(F.filter(each, lambda c: c["id"] != F.col("query_id"))), 1, k)
-    return (asked.withColumnRenamed("id", "query_id").join(near, "vector")
+    return (asked.withColumnRenamed("id", "query_id").join(askers.join(near, "asker"), "vector")
             .select("query_id", F.posexplode(others).alias("place", "one"))
-            .select("query_id", (F.col("place") + 1).alias("rank"), F.col("one.id").alias("id"), (-F.col("one.far")).alias("score")))
+            .select("query_id", (F.col("place") + 1).alias("rank"), F.col("one.id").alias("id"), F.col("one.score").alias("score")))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm.components import component_roots
-from skyfold.llm.tables import read_table, stored
+from skyfold.llm.tables import read_table, set_aside, stored
 from skyfold.session import ship_package
 
 HASH_SEED = 42
@@ -185,10 +185,11 @@ def first_of_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     without ``doc_id`` all stay.
     """
     ship_package(docs.sparkSession)
-    keyed = docs.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    own, restored = set_aside(docs, "doc_id", "text")
+    keyed = own.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
     prints = stored(fingerprints(keyed.select("doc_id", "_key", "text"), shingle_words), "fingerprints")
     firsts = (prints.where("doc_id is not null").groupBy("print").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
               .join(grouped_fingerprints(prints, max_bits), "print")
               .groupBy("root").agg(F.min("first").alias("first")).select("first.*"))
     return (keyed.join(firsts, ["doc_id", "_key"], "left_semi").dropDuplicates(["doc_id", "_key"])
-            .select(*docs.columns).union(docs.where("doc_id is null")))
+            .select(*restored).union(docs.where("doc_id is null")))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfold.session import run_dir
 
@@ -22,3 +23,12 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     path = run_dir(spark, name).rstrip("/") + "/rows"
     df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but the ``used`` ones under numbered names, and a selection that undoes it.
+
+    Operators that return all columns of their input can then add their own without a clash.
+    """
+    names = [c if c in used else f"_own{i}" for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(n).alias(c) for n, c in zip(names, docs.columns)]

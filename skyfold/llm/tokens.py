@@ -10,7 +10,9 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from operator import attrgetter
 
+TOKEN_ID = attrgetter("id")
 MAX_WORDS = 400_000  # in each of a worker's two generations of known words
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # A space before a visible character always starts a new piece of byte-level BPE.
@@ -61,14 +63,18 @@ class WordEncoder(dict):
         before = config["pre_tokenizer"] or {}
         if config["normalizer"] or before.get("type") != "ByteLevel" or before["add_prefix_space"] or not before["use_regex"]:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        self.model = self.tokenizer.model  # each access to the attribute makes a new object
         self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
+        self.space = " ".translate(self.letters)
         self.parts: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def piece(self, piece: str) -> bytes:
         """Ids of text that the split pattern leaves whole."""
-        visible = piece.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(visible)]).tobytes()
+        return self.visible_piece(piece.encode().decode("latin-1").translate(self.letters))
+
+    def visible_piece(self, visible: str) -> bytes:
+        return array("I", map(TOKEN_ID, self.model.tokenize(visible))).tobytes()
 
     def part(self, part: str) -> bytes:
         """Ids of a piece inside a word; there are far fewer of these than words."""
@@ -87,7 +93,9 @@ class WordEncoder(dict):
             raise KeyError(word)  # the space before it belongs to a run of white space
         ids = self.older.get(word)
         if ids is None:
-            if PLAIN.fullmatch(word):
+            if word.isascii() and word.isalpha():  # the most common case; these letters stand for themselves
+                ids = self.visible_piece(self.space + word)
+            elif PLAIN.fullmatch(word):
                 first, *rest = PARTS.findall(word)
                 ids = b"".join([self[first], *map(self.part, rest)]) if rest else self.piece(" " + word)
             else:

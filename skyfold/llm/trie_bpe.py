@@ -25,6 +25,7 @@ from skyfold.session import ship_package
 
 MAX_WORDS = 600_000  # encodings kept per Python worker
 MAX_PAIRS = 2_000_000
+TEXTS_AT_ONCE = 1000  # whose new words share a trie
 # What Python's split() takes for white space, but Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = regex.compile(r"\p{White_Space}+")
@@ -42,13 +43,20 @@ class TrieEncoder:
             raise ValueError(f"{path} is not a word-based BPE tokenizer")
         self.suffix = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
+        self.decimal = {token: str(i) for token, i in self.ids.items()}
         self.merges = {(a, b): rank for rank, (a, b) in enumerate(map(tuple, model["merges"]))}
         self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
         self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        # Tokens that BPE builds from their own letters; only these can appear.  By length, longest first.
-        self.tokens = {t for t in self.ids if self.merged(self.symbols(t)) == [t]}
+        # Tokens that BPE builds from their own letters; only these can appear.  Each has the rank of
+        # its last merge and the two parts that it joins; single letters have the rank -1.
+        self.tokens: dict[str, tuple[int, str, str]] = {}
+        for token in self.ids:
+            if len(self.symbols(token)) == 1:
+                self.tokens[token] = (-1, token, token)
+            elif pair := self.last_merge(token):
+                self.tokens[token] = (self.merges[pair], *pair)
         self.longest = max(map(len, self.tokens))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.id_text: dict[str, str] = {}
@@ -61,32 +69,49 @@ class TrieEncoder:
             return [*inner[:-1], inner[-1] + self.suffix]
         return list(token)
 
-    def merged(self, symbols: list[str]) -> list[str]:
-        """BPE by its definition: apply the merge of lowest rank, leftmost first, until none is left."""
-        symbols = symbols[:]
+    def last_merge(self, token: str) -> tuple[str, str] | None:
+        """The two parts that BPE joins last to build a token of several letters; none where it ends with more tokens.
+
+        BPE by its definition: apply the merge of lowest rank, leftmost first, until none is left."""
+        symbols, pair = self.symbols(token), None
         while len(symbols) > 1:
             rank, i = min((self.merges.get(p, len(self.merges)), i) for i, p in enumerate(zip(symbols, symbols[1:])))
             if rank == len(self.merges):
-                break
-            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
-        return symbols
+                return None
+            pair = (symbols[i], symbols[i + 1])
+            symbols[i:i + 2] = ["".join(pair)]
+        return pair
 
     def stays(self, left: str, right: str) -> bool:
-        """Whether BPE leaves two neighbouring tokens as they are."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= MAX_PAIRS:
-                self.pairs.clear()
-            known = self.merged(self.symbols(left) + self.symbols(right)) == [left, right]
-            self.pairs[left, right] = known
-        return known
+        """Whether BPE leaves two neighbouring tokens as they are.
+
+        Goes back in time: the later of the two tokens' last merges is undone, until only letters
+        are left.  At each step, the parts that then touch must not have had an earlier merge."""
+        if len(self.pairs) >= MAX_PAIRS:
+            self.pairs.clear()
+        x, y, before = left, right, len(self.merges)
+        while self.merges.get((x, y), len(self.merges)) >= before:
+            (rank_x, _, x_end), (rank_y, y_start, _) = self.tokens[x], self.tokens[y]
+            if rank_x == rank_y == -1:
+                self.pairs[left, right] = True
+                return True
+            if rank_x > rank_y:
+                x, before = x_end, rank_x
+            else:  # of equal merges the one further left comes first
+                y, before = y_start, rank_y + 1
+        self.pairs[left, right] = False
+        return False
 
     def last_token(self, prefix: str, last: list[str], end: str = "") -> str:
         """The last token of ``prefix``, given those of its shorter prefixes; ``end`` is the suffix of a whole word."""
         for start in range(max(0, len(prefix) - self.longest), len(prefix)):
             token = prefix[start:] + end
-            if token in self.tokens and (not start or self.stays(last[start], token)):
-                return token
+            if token in self.tokens:
+                if not start:
+                    return token
+                stays = self.pairs.get((last[start], token))
+                if stays or stays is None and self.stays(last[start], token):
+                    return token
         raise ValueError(f"no encoding for {prefix!r}")
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
@@ -118,12 +143,14 @@ class TrieEncoder:
         if len(self.id_text) + len(chunks) > MAX_WORDS:
             self.id_text.clear()
             self.token_text.clear()
-        new = [c for c in chunks if c not in self.id_text]
-        pieces = [[p.encode().decode("latin-1").translate(self.letters) for p in self.pattern.findall(c)] for c in new]
-        encoded = dict(self.encode_words({p for parts in pieces for p in parts}))
-        for chunk, parts in zip(new, pieces):
-            tokens = [t for p in parts for t in encoded[p]]
-            self.id_text[chunk] = " ".join(str(self.ids[t]) for t in tokens)
+        # Runs of ASCII letters are one piece each and stand for themselves.
+        pieces = {c: (c,) if c.isascii() and c.isalpha() else
+                  tuple(p.encode().decode("latin-1").translate(self.letters) for p in self.pattern.findall(c))
+                  for c in chunks if c not in self.id_text}
+        encoded = dict(self.encode_words({p for parts in pieces.values() for p in parts}))
+        for chunk, parts in pieces.items():
+            tokens = encoded[parts[0]] if len(parts) == 1 else [t for p in parts for t in encoded[p]]
+            self.id_text[chunk] = " ".join([self.decimal[t] for t in tokens])
             self.token_text[chunk] = " ".join(tokens)
 
     def chunks(self, text: str) -> list[str]:
@@ -164,8 +191,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_encoder(tokenizer)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
                 ids, decoded = zip(*encoder.encode([t or "" for t in part["text"].to_pylist()]))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids), pa.array(decoded)], ["doc_id", "ids", "decoded"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -181,6 +182,28 @@ def test_frequent_lines_are_removed_from_large_hosts_too(spark):
     assert len(kept) == 2000 and [r.doc_id for r in kept if "cookies" in r.text] == [0]
 
 
+def test_documents_are_judged_by_the_characters_of_words(spark):
+    notice = "a b c d e f g h i j k l m n o p q r s t u v w x y z"  # half of it is spaces
+    own = lambda i: " ".join(f"{i}x{j}" for j in range(26))[:110].ljust(110, "z")
+    rows = [(i, f"{notice}\n{notice}\n{notice} {own(i)}\n{notice}", "en", "a", 1) for i in range(40)]
+    for r in line_frequency.judge_documents(spark.createDataFrame([*rows, rows[5]], DOCS)).collect():
+        words = sum(map(len, WORD.findall(rows[r.doc_id][1])))
+        removed = 0 if r.doc_id == 0 else 3 * 26
+        assert r.removed_chars == removed and r.kept == (not r.base_failed and words - removed >= 0.3 * words)
+
+
+def test_own_columns_survive_the_stages_of_a_pipeline(spark):
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    extra = {c: F.lit("own") for c in ("_id", "_key", "_removed", "quality_score", "print", "root", "first", "host", "spans", "kinds")}
+    table = spark.createDataFrame([(i, f"Share this page\n{own(i)}", "en", "a", 1) for i in range(30)], DOCS).withColumns(extra)
+    field = line_crf.fit_line_field(table, spark.createDataFrame([], "doc_id long, quality int"))
+    for kept in (line_frequency.clean_documents(table), simhash_pivots.first_of_groups(table, 3, 3),
+                 line_crf.drop_junk(table, field, 0.3), personal_data.mask_personal_data(table)):
+        assert kept.columns == table.columns
+        rows = kept.collect()
+        assert len(rows) == 30 and all(r[c] == "own" for r in rows for c in extra)
+
+
 def test_rows_without_id_are_cleaned_and_kept(spark):
     own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
     rows = [(None if i % 2 else i, f"Accept all cookies\n{own(i)}", "en", "a", 1) for i in range(40)]
@@ -219,6 +242,47 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def plain_spans(text: str) -> list[tuple[int, int, str]]:
+    """Confirmed personal data by its definition."""
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    count = lambda s: sum(c.isdigit() for c in s)
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= count(s) <= 19 and luhn(re.sub("[^0-9]", "", s))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= count(s) <= 15)}
+    return sorted((m.start(), rank, m.end()) for rank, (pattern, fits) in enumerate(kinds.values())
+                  for m in re.finditer(pattern, text) if fits(m[0]))
+
+
+def test_personal_data_equals_its_definition(spark):
+    # Addresses and numbers are made up.
+    draw = random.Random(5)
+    parts = ["4111 1111 1111 1111", "4111111111111112", "10.0.0.1", "300.1.1.1", "a@b.example", "é字", "+1 (017) 555-7713", "12", "7 ", "-", ". ", "word", "@", "\n"]
+    texts = ["".join(draw.choices(parts, k=draw.choice([3, 40, 900]))) for _ in range(40)]
+    table = spark.createDataFrame([(i, t, None, None, len(t)) for i, t in enumerate(texts)], DOCS)
+    for r in personal_data.find_personal_data(table).collect():
+        assert [(s.start, s.rank, s.end) for s in r.base] == plain_spans(texts[r.doc_id])
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(table).collect()}
+    for r in personal_data.mask_personal_data(table).collect():
+        text, upto, out = texts[r.doc_id], 0, ""
+        for s in found[r.doc_id]:
+            if s.start >= upto:
+                out += text[upto:s.start] + f"<{personal_data.KINDS[s.rank]}>"
+            upto = max(upto, s.end)
+        assert r.text == out + text[upto:]
+
+
+def test_texts_of_very_many_numbers_take_seconds(spark):
+    text = " x ".join(str(n) for n in range(100_000, 200_000)) + " a@b.example" * 20_000
+    table = spark.createDataFrame([(1, text, None, None, None)], DOCS)
+    start = time.monotonic()
+    assert len(personal_data.find_personal_data(table).first().base) == 20_000
+    assert personal_data.mask_personal_data(table).first().text.count("<email>") == 20_000
+    assert time.monotonic() - start < 60
+
+
 def test_trust_spreads_along_links(spark):
     link = lambda host: f'<a class="x" href="https://{host}/p">'
     pages = [(1, "http://good.org/fr/", link("friend.com") * 2), (2, "http://friend.com/a?q#f", None), (3, "HTTP://Bad.NET/x", None),
@@ -243,6 +307,45 @@ def test_distrust_reaches_every_host_that_links_to_blocked_ones(spark):
     assert {h for h, v in verdicts.items() if v == "allow"} == {"news.com", "plain.com"}
 
 
+def test_the_number_of_linking_hosts_changes_no_verdict(spark):
+    link = lambda host: f'<a href="http://{host}/p">'
+    pages = [("bad.net", None), *((f"fan{n}.com", link("bad.net")) for n in range(6))]
+    pages += [(f"good{n}x{i}.org/fr", link(f"fan{n}.com")) for n in range(6) for i in range(n)]
+    table = spark.createDataFrame([(i, f"http://{h}/", html) for i, (h, html) in enumerate(pages)], "page_id long, url string, html string")
+    verdicts = {r.host: r.verdict for r in link_trust.judge_pages(table).collect()}
+    assert [verdicts[f"fan{n}.com"] for n in range(6)] == ["block"] + ["allow"] * 5
+
+
+def test_host_scores_equal_a_plain_iteration(spark):
+    draw = random.Random(3)
+    links = {(draw.randrange(12), draw.randrange(12)): draw.randint(1, 4) for _ in range(30)}
+    links = {pair: n for pair, n in links.items() if pair[0] != pair[1]}
+    own = {h: (float(h % 5 == 0), float(h % 4 == 1)) for h in range(12)}
+    out = Counter()
+    for (a, _), n in links.items():
+        out[a] += n
+    trust = rank = distrust = dict.fromkeys(own, 0.0)
+    for _ in range(200):
+        spread = lambda score, h: 0.85 * sum(n / out[a] * score[a] for (a, b), n in links.items() if b == h)
+        met = {h: 0.85 * sum(n / out[h] * distrust[b] for (a, b), n in links.items() if a == h) for h in own}
+        trust, rank, distrust = ({h: 0.15 * own[h][0] + spread(trust, h) for h in own}, {h: 0.15 + spread(rank, h) for h in own},
+                                 {h: own[h][1] + (1 - own[h][1]) * met[h] for h in own})
+    share = {h: (trust[h] - 0.15 * own[h][0]) / (rank[h] - 0.15) if rank[h] > 0.15 else 0 for h in own}
+    edges = spark.createDataFrame([(str(a), str(b), n) for (a, b), n in links.items()], "from_host string, to_host string, n long")
+    seeds = spark.createDataFrame([(str(h), *o) for h, o in own.items()], "host string, trust double, distrust double")
+    for r in link_trust.propagate(edges, seeds, 0.85, 1e-4).collect():
+        h = int(r.host)
+        assert (r.trust, r.distrust) == pytest.approx((own[h][0] + (1 - own[h][0]) * share[h], distrust[h]), abs=0.01)
+
+
+def test_equal_scores_come_by_id(spark):
+    angles = np.linspace(0.1, 6, 30)
+    around = [(i + 1, [1.0, float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]  # all as far from the axis
+    table = spark.createDataFrame([(100, [2.0, 0.0, 0.0]), *around], "id long, vector array<double>")
+    found = posting_lists.nearest_vectors(table, table.where("id = 100"), 5).orderBy("rank").collect()
+    assert [r.id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((1500, 8))
