@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the line classifier, fitted to the labelled ones, scores as junk."""
     field = line_crf.fit_line_field(docs, read_table(spark, tables_dir, "labels"))
-    return line_crf.score_documents(docs, field).where(f"quality_score >= {MIN_QUALITY}").select(*docs.columns)
+    return line_crf.drop_junk(docs, field, MIN_QUALITY)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
