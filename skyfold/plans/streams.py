@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import ingest, words
 from skyfold.session import run_dir
-from skyfold.sources.sinks import read_keyed_table, read_written, write_results
+from skyfold.sources.sinks import read_written, write_results
 from skyfold.sources.tables import read_table, table_path
 from skyfold.streaming import jobs
-from skyfold.streaming.sector_tracks import CHANGES
+from skyfold.streaming.tracks import CHANGES
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,7 +46,7 @@ def write_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trajectory_statistics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "trajectory-stream")
     jobs.await_all(*jobs.trajectory_statistics_stream(_source(spark, tables_dir, "adsb_feed"), out, ckpt))
-    return spark.read.parquet(os.path.join(out, "statistics"))
+    return spark.read.parquet(os.path.join(out, "statistics")).drop("batch_id")
 
 
 def sector_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,33 +67,33 @@ def stream_sector_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "price-stream")
     jobs.await_all(*jobs.price_change_stream(_source(spark, tables_dir, "price_ticks"), out, ckpt))
-    return spark.read.parquet(os.path.join(out, "changes"))
+    return read_written(spark, os.path.join(out, "changes"), "seq bigint, stock string, price double, last_price double")
 
 
 def latest_prices_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "latest-prices")
-    jobs.await_all(jobs.latest_prices_upsert(spark, _source(spark, tables_dir, "price_ticks"), out, ckpt))
-    return read_keyed_table(spark, out)
+    jobs.await_all(jobs.latest_prices_upsert(_source(spark, tables_dir, "price_ticks"), out, ckpt))
+    return jobs.latest_prices(out).read(spark)
 
 
 def current_positions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "current-positions")
-    jobs.await_all(jobs.current_positions_upsert(spark, _source(spark, tables_dir, "adsb_feed"), out, ckpt))
-    return read_keyed_table(spark, out).select("aircraft_id", "record_id", "created_ts", "lat", "lon", "altitude",
-                                               "updated_batch_ms")
+    jobs.await_all(jobs.current_positions_upsert(_source(spark, tables_dir, "adsb_feed"), out, ckpt))
+    return jobs.current_positions(out).read(spark).select("aircraft_id", "latest.record_id", "latest.created_ts", "latest.lat", "latest.lon",
+                                                          "latest.altitude", "latest.updated_batch_ms")
 
 
 def feed_throughput_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "feed-windows")
-    jobs.await_all(jobs.feed_throughput_windows(spark, _source(spark, tables_dir, "adsb_feed"), out, ckpt))
+    jobs.await_all(jobs.feed_throughput_windows(_source(spark, tables_dir, "adsb_feed"), out, ckpt))
     jobs.publish_open_windows(spark, out, ckpt)
-    return read_keyed_table(spark, out)
+    return jobs.window_counts(out).read(spark)
 
 
 def token_throughput_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "token-windows")
-    jobs.await_all(jobs.token_throughput_windows(spark, _source(spark, tables_dir, "text_lines"), out, ckpt))
-    return read_keyed_table(spark, out)
+    jobs.await_all(jobs.token_throughput_windows(_source(spark, tables_dir, "text_lines"), out, ckpt))
+    return jobs.window_counts(out).read(spark)
 
 
 def running_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +104,8 @@ def running_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stateful_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stateful-words")
-    jobs.await_all(jobs.stateful_word_count(spark, _source(spark, tables_dir, "text_lines"), out, ckpt))
-    return read_keyed_table(spark, out)
+    jobs.await_all(jobs.stateful_word_count(_source(spark, tables_dir, "text_lines"), out, ckpt))
+    return jobs.cumulative_counts(out).read(spark)
 
 
 def _batch_counts(spark: SparkSession, out: str) -> DataFrame:

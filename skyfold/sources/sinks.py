@@ -1,4 +1,4 @@
-"""Result sinks for streams and keyed tables merged from micro-batches."""
+"""Result sinks for streams, and writing and reading their partitions."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -49,49 +48,3 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return empty
-
-
-PLACE = "place"
-
-
-def _live_places(spark: SparkSession, path: str) -> tuple[int, list[int]]:
-    """Number of merges made into a keyed table and, for each bucket, which of its two places is in use."""
-    merges = read_written(spark, f"{path}/merges", "number bigint, live array<int>").orderBy(F.desc("number")).first()
-    return (merges["number"], merges["live"]) if merges else (0, [])
-
-
-def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                           combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = 64) -> None:
-    """Merge one micro-batch into a keyed Parquet table, rewriting only the touched buckets.
-
-    A row's bucket is ``pmod(hash(keys), buckets)``, with the number that the table was made
-    with.  The rows of the buckets that the batch touches are combined with it by
-    ``combine(old, new)``, which returns one row per key and must give the same rows when a batch
-    is merged a second time, as happens after a failure.
-
-    Each bucket has two places.  A merge writes to the place not in use, and a single row that
-    lists the places in use then makes all its buckets current at once.  A merge that was cut
-    short leaves the table as it was.
-    """
-    number, live = _live_places(spark, path)
-    bucket = F.pmod(F.hash(*keys), F.lit(len(live) or buckets))
-    batch.persist()
-    try:
-        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
-        if not touched:
-            return
-        old = None
-        if live:
-            old = spark.read.parquet(f"{path}/rows").where(F.col(PLACE).isin([live[b] for b in touched])).drop(PLACE)
-        live = [place ^ (b in touched) for b, place in enumerate(live or range(1, 2 * buckets, 2))]
-        merged = combine(old, batch).withColumn(PLACE, F.get(F.array(*map(F.lit, live)), bucket))
-        replace_partitions(merged.repartition(PLACE), PLACE, f"{path}/rows")
-        row = spark.createDataFrame([(number + 1, live, number % 2)], "number bigint, live array<int>, turn int")
-        replace_partitions(row.coalesce(1), "turn", f"{path}/merges")
-    finally:
-        batch.unpersist()
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """Current contents of a keyed table written by ``merge_into_keyed_table``."""
-    return spark.read.parquet(f"{path}/rows").where(F.col(PLACE).isin(_live_places(spark, path)[1])).drop(PLACE)

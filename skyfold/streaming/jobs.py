@@ -2,8 +2,8 @@
 
 Every job takes a streaming DataFrame of raw rows (from ``stream_lines``), an output
 folder and a checkpoint folder, starts its queries and returns them.  File sinks are
-exactly-once through the checkpoint; ``foreachBatch`` sinks overwrite or merge by batch
-id, so a replayed micro-batch adds nothing.  Restarting with the same checkpoint resumes
+exactly-once through the checkpoint; ``foreachBatch`` sinks write to a place named by the
+batch, so a replayed micro-batch replaces itself.  Restarting with the same checkpoint resumes
 where the last committed batch ended.
 """
 
@@ -13,17 +13,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skyfold.operators import ingest, sectors, words
 from skyfold.operators.prices import DEFAULT_THRESHOLD
-from skyfold.session import ship_package
-from skyfold.sources.sinks import merge_into_keyed_table, read_keyed_table, replace_partitions, write_results
+from skyfold.sources.batches import BatchTable
+from skyfold.sources.sinks import replace_partitions, write_results
 from skyfold.sources.tables import stream_table
-from skyfold.streaming import state as st
-from skyfold.streaming.sector_tracks import write_sector_changes
+from skyfold.streaming.tracks import latest_rows, write_price_changes, write_sector_changes, write_trajectory_statistics
 
 FEED_COLUMNS = ["record_id", "feed_partition", "value", "received_ts"]
 
@@ -70,36 +67,21 @@ def _quarantine(feed: DataFrame, out: str, ckpt: str, trigger: dict | None) -> S
     return write_results(bad, "parquet", "append", ckpt, path=out, trigger=trigger)
 
 
-TRAJECTORY_OUTPUT = T.StructType([
-    T.StructField("record_id", T.LongType()), T.StructField("aircraft_id", T.StringType()),
-    T.StructField("msg_type", T.StringType()), T.StructField("created_ts", T.TimestampType()),
-    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
-    T.StructField("altitude", T.DoubleType()), T.StructField("is_late", T.BooleanType()),
-    *[T.StructField(c, T.DoubleType()) for c in ("distance_km", "speed_kmh", "accel_kmh2")],
-    T.StructField("n_points", T.LongType()),
-    *[T.StructField(c, T.DoubleType()) for c in (
-        "speed_sum", "avg_speed", "min_lon", "max_lon", "min_lat", "max_lat", "min_altitude", "max_altitude",
-        "min_speed", "max_speed", "min_accel", "max_accel")],
-])
-
-
 def trajectory_statistics_stream(feed: DataFrame, output_dir: str, checkpoint_dir: str,
                                  trigger: dict | None = None) -> list[StreamingQuery]:
-    """Per-position kinematics and running statistics with per-aircraft state.
+    """Per-position kinematics and running statistics, carried on from batch to batch.
 
     Writes ``statistics/`` (one row per position, late rows flagged with null statistics)
     and ``quarantine/`` (rejected records with their reason).
     """
-    ship_package(feed.sparkSession)
-    pos = ingest.feed_positions(feed).select(
-        "record_id", "aircraft_id", "msg_type", "created_ts", F.unix_millis("created_ts").alias("created_ms"),
-        "lat", "lon", "altitude")
-    stats = pos.groupBy("aircraft_id").applyInPandasWithState(
-        st.trajectory_statistics_state, TRAJECTORY_OUTPUT, st.TRAJECTORY_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+    pos = ingest.feed_positions(feed).select("record_id", "aircraft_id", "msg_type", "created_ts", "lat", "lon", "altitude")
+
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        write_trajectory_statistics(batch, batch_id, os.path.join(output_dir, "statistics"),
+                                    os.path.join(checkpoint_dir, "latest-positions"))
+
     return [
-        write_results(stats, "parquet", "append", os.path.join(checkpoint_dir, "statistics"),
-                      path=os.path.join(output_dir, "statistics"), trigger=trigger),
+        write_results(pos, checkpoint=os.path.join(checkpoint_dir, "statistics"), callback=measure, trigger=trigger),
         _quarantine(feed, os.path.join(output_dir, "quarantine"), os.path.join(checkpoint_dir, "quarantine"), trigger),
     ]
 
@@ -168,22 +150,18 @@ def sector_refresh_stream(spark: SparkSession, feed: DataFrame, catalogue_path:
     return [first]
 
 
-PRICE_OUTPUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("stock", T.StringType()),
-                             T.StructField("price", T.DoubleType()), T.StructField("last_price", T.DoubleType())])
-
-
 def price_change_stream(ticks: DataFrame, output_dir: str, checkpoint_dir: str,
                         threshold: float = DEFAULT_THRESHOLD, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Price jumps with the last price per stock in state; rejected lines go to ``rejected/``."""
-    ship_package(ticks.sparkSession)
+    """Price jumps in ``changes/``, with each stock's last price carried on; rejected lines in ``rejected/``."""
     parsed = ingest.ingest_ticks(ticks, keep=("value",))
     valid = parsed.where(F.col("error").isNull()).select("seq", "stock", "price")
-    changes = valid.groupBy("stock").applyInPandasWithState(
-        st.price_change_state(threshold), PRICE_OUTPUT, st.PRICE_STATE, "append", GroupStateTimeout.NoTimeout)
     bad = parsed.where(F.col("error").isNotNull()).select("seq", "value", "error")
+
+    def change(batch: DataFrame, batch_id: int) -> None:
+        write_price_changes(batch, batch_id, os.path.join(output_dir, "changes"), os.path.join(checkpoint_dir, "latest-prices"), threshold)
+
     return [
-        write_results(changes, "parquet", "append", os.path.join(checkpoint_dir, "changes"),
-                      path=os.path.join(output_dir, "changes"), trigger=trigger),
+        write_results(valid, checkpoint=os.path.join(checkpoint_dir, "changes"), callback=change, trigger=trigger),
         write_results(bad, "parquet", "append", os.path.join(checkpoint_dir, "rejected"),
                       path=os.path.join(output_dir, "rejected"), trigger=trigger),
     ]
@@ -192,63 +170,54 @@ def price_change_stream(ticks: DataFrame, output_dir: str, checkpoint_dir: str,
 RUNNING_OUTPUT = "line_id bigint, pos int, word string, count bigint"
 
 
+def word_totals(path: str) -> BatchTable:
+    """Occurrences of each word, added up over the batches."""
+    return BatchTable(path, "word string, n bigint", lambda rows: rows.groupBy("word").agg(F.sum("n").alias("n")))
+
+
 def running_word_count_stream(lines: DataFrame, output_dir: str, checkpoint_dir: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """The running count of each normalised word at every occurrence.
 
     Each micro-batch is counted by the segmented scan, so a frequent word is spread over many
     tasks, and shifted by the totals of the batches before it.  ``counts/`` holds the
-    occurrences by batch id.  ``totals/`` is a keyed table with each word's total after and
-    before the last batch that held it: a batch repeated after a failure starts from the
-    latter and gives the same counts.
+    occurrences by batch id, ``totals/`` what each batch adds to the words' totals.
     """
     spark = lines.sparkSession
-    counts_dir, totals_dir = os.path.join(output_dir, "counts"), os.path.join(output_dir, "totals")
+    totals = word_totals(os.path.join(output_dir, "totals"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-            if old is None:
-                return new.select("word", F.lit(0).cast("bigint").alias("before"), F.col("n").alias("after"),
-                                  F.lit(batch_id).cast("bigint").alias("last_batch"))
-            before = F.when(F.col("n").isNull() | (F.col("last_batch") == batch_id), F.col("before")).otherwise(F.col("after"))
-            return old.join(new, "word", "full").select(
-                "word", F.coalesce(before, F.lit(0)).alias("before"),
-                F.when(F.col("n").isNull(), F.col("after")).otherwise(F.coalesce(before, F.lit(0)) + F.col("n")).alias("after"),
-                F.when(F.col("n").isNull(), F.col("last_batch")).otherwise(F.lit(batch_id)).cast("bigint").alias("last_batch"))
-
         batch.persist()
-        counted = words.running_word_count(batch)
-        batch_totals = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        merge_into_keyed_table(spark, batch_totals, totals_dir, ["word"], combine)
-        if not batch.isEmpty():
-            before = read_keyed_table(spark, totals_dir).where(F.col("last_batch") == batch_id).select("word", "before")
-            shifted = counted.join(before, "word").select(
-                "line_id", "pos", "word", (F.col("count") + F.col("before")).alias("count"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"))
-            replace_partitions(shifted, "batch_id", counts_dir)
+        before = totals.read(spark, before=batch_id).withColumnRenamed("n", "before")
+        shifted = words.running_word_count(batch).join(before, "word", "left").select(
+            "line_id", "pos", "word", (F.col("count") + F.coalesce("before", F.lit(0))).alias("count"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        replace_partitions(shifted, "batch_id", os.path.join(output_dir, "counts"))
+        totals.add(batch.select("word", F.lit(1).cast("bigint").alias("n")), batch_id)
         batch.unpersist()
 
     tokens = words.normalize_words(lines, keep=("line_id",))
     return write_results(tokens, checkpoint=checkpoint_dir, callback=count, trigger=trigger)
 
 
-def stateful_word_count(spark: SparkSession, lines: DataFrame, table_dir: str, checkpoint_dir: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Cumulative raw-word counts in Spark's checkpointed aggregation state.
+def cumulative_counts(path: str) -> BatchTable:
+    """The latest total of each word; totals only grow."""
+    return BatchTable(path, "word string, count bigint", lambda rows: rows.groupBy("word").agg(F.max("count").alias("count")))
 
-    Each micro-batch emits the words whose totals changed (update mode) and merges them
-    into the keyed table at ``table_dir``; the table always holds every word's total.
-    """
-    totals = words.word_count(words.split_words(lines, keep=()))
 
-    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        both = new if old is None else old.unionByName(new)
-        return both.groupBy("word").agg(F.max("count").alias("count"))
+def _collect_batches(rows: DataFrame, table: BatchTable, checkpoint_dir: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+    first = table.first_number(rows.sparkSession, checkpoint_dir)
+    return write_results(rows, mode=mode, checkpoint=checkpoint_dir, trigger=trigger,
+                         callback=lambda batch, batch_id: table.add(batch, first + batch_id))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(spark, batch, table_dir, ["word"], combine)
 
-    return write_results(totals, mode="update", checkpoint=checkpoint_dir, callback=merge, trigger=trigger)
+def stateful_word_count(lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Cumulative raw-word counts in Spark's checkpointed aggregation state.
+
+    Each micro-batch adds the words whose totals changed to the table of ``cumulative_counts``,
+    which always gives every word's total.
+    """
+    totals = words.word_count(words.split_words(lines, keep=()))
+    return _collect_batches(totals, cumulative_counts(table_dir), checkpoint_dir, trigger, "update")
 
 
 def _per_batch_counts(tokens: DataFrame, out: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
@@ -276,15 +245,24 @@ def archived_word_count(lines: DataFrame, archive_dir: str, checkpoint_dir: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Archive the raw-word counts of each non-empty batch in its own ``batch=<epoch ms>`` folder.
 
-    A batch may reach the stream in several micro-batches, each of which writes its own
-    ``part=<id>`` below the folder; a replayed micro-batch replaces its part.
+    A batch of lines owns its folder, whatever micro-batches bring it: its lines are kept once
+    under ``_lines``, which readers of the archive skip, and the folder is counted anew from all of
+    them when more arrive.  Lines sent again, also through a new checkpoint, change no total.
     """
+    spark, lines_dir = lines.sparkSession, os.path.join(archive_dir, "_lines")
+    kept = lines.select("line_id", "batch_ts", "value", F.unix_millis("batch_ts").alias("batch"))
+
     def save(batch: DataFrame, batch_id: int) -> None:
-        counts = words.batch_word_count(batch).select(
-            F.unix_millis("batch_ts").alias("batch"), F.lit(batch_id).cast("bigint").alias("part"), "word", "count")
-        replace_partitions(counts.repartition("batch"), ["batch", "part"], archive_dir)
+        batch.persist()
+        if not batch.isEmpty():
+            batch.write.mode("append").partitionBy("batch").parquet(lines_dir)
+            touched = F.broadcast(batch.select("batch").distinct())  # a row for each batch that arrived just now
+            whole = spark.read.schema(batch.schema).parquet(lines_dir).join(touched, "batch").dropDuplicates(["batch", "line_id"])
+            counts = words.batch_word_count(words.split_words(whole)).select(F.unix_millis("batch_ts").alias("batch"), "word", "count")
+            replace_partitions(counts.repartition("batch"), "batch", archive_dir)
+        batch.unpersist()
 
-    return write_results(words.split_words(lines), checkpoint=checkpoint_dir, callback=save, trigger=trigger)
+    return write_results(kept, checkpoint=checkpoint_dir, callback=save, trigger=trigger)
 
 
 def read_count_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -292,24 +270,18 @@ def read_count_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     return spark.read.parquet(archive_dir).select("batch", "word", F.col("count").cast("bigint").alias("count"))
 
 
-def _merge_windows(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
-    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        both = new if old is None else old.unionByName(new)
-        return both.groupBy("window_start").agg(F.max("n").alias("n"))
+def window_counts(path: str) -> BatchTable:
+    """Rows per window; a window that was published more than once has its greatest count."""
+    return BatchTable(path, "window_start timestamp, n bigint", lambda rows: rows.groupBy("window_start").agg(F.max("n").alias("n")))
 
-    merge_into_keyed_table(spark, rows, table_dir, ["window_start"], combine)
 
-
-def _windowed_counts(spark: SparkSession, counts: DataFrame, mode: str, table_dir: str, checkpoint_dir: str,
-                     trigger: dict | None) -> StreamingQuery:
+def _windowed_counts(counts: DataFrame, mode: str, table_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     rows = counts.select(F.col("window.start").alias("window_start"), F.col("count").alias("n"))
-    return write_results(rows, mode=mode, checkpoint=checkpoint_dir, trigger=trigger,
-                         callback=lambda batch, batch_id: _merge_windows(spark, batch, table_dir))
+    return _collect_batches(rows, window_counts(table_dir), checkpoint_dir, trigger, mode)
 
 
-def feed_throughput_windows(spark: SparkSession, feed: DataFrame, table_dir: str, checkpoint_dir: str,
-                            size: str = "60 seconds", delay: str = "1 second",
-                            trigger: dict | None = None) -> StreamingQuery:
+def feed_throughput_windows(feed: DataFrame, table_dir: str, checkpoint_dir: str, size: str = "60 seconds",
+                            delay: str = "1 second", trigger: dict | None = None) -> StreamingQuery:
     """Valid records per tumbling window of publish time, with a watermark of ``delay``.
 
     A window is published once, when the watermark has passed it; its state is then released
@@ -319,75 +291,70 @@ def feed_throughput_windows(spark: SparkSession, feed: DataFrame, table_dir: str
     decoded = ingest.decode_envelopes(feed.select("record_id", "value")).where(F.col("error").isNull())
     counts = (decoded.select(F.timestamp_millis("streamed_ms").alias("streamed_ts"))
               .withWatermark("streamed_ts", delay).groupBy(F.window("streamed_ts", size)).count())
-    return _windowed_counts(spark, counts, "append", table_dir, checkpoint_dir, trigger)
+    return _windowed_counts(counts, "append", table_dir, checkpoint_dir, trigger)
 
 
 def publish_open_windows(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> None:
     """Publish the windows that a stopped ``feed_throughput_windows`` query still holds in its state.
 
-    For a feed that has ended: no later row will move the watermark past them.
+    For a feed that has ended: no later row will move the watermark past them.  Should the feed go
+    on after all, its next batch takes their place, and they are published again when complete.
     """
     state = spark.read.format("statestore").load(checkpoint_dir)
-    _merge_windows(spark, state.select(F.col("key.window.start").alias("window_start"), F.col("value.count").alias("n")),
-                   table_dir)
+    table = window_counts(table_dir)
+    last = table.last_batch(spark)
+    table.add(state.select(F.col("key.window.start").alias("window_start"), F.col("value.count").alias("n")), 0 if last is None else last + 1)
 
 
-def token_throughput_windows(spark: SparkSession, lines: DataFrame, table_dir: str, checkpoint_dir: str,
-                             size: str = "60 seconds", trigger: dict | None = None) -> StreamingQuery:
+def token_throughput_windows(lines: DataFrame, table_dir: str, checkpoint_dir: str, size: str = "60 seconds",
+                             trigger: dict | None = None) -> StreamingQuery:
     """Normalised tokens per tumbling window of arrival time (``batch_ts``)."""
     tokens = words.normalize_words(lines, keep=("batch_ts",))
-    counts = tokens.groupBy(F.window("batch_ts", size)).count()
-    return _windowed_counts(spark, counts, "update", table_dir, checkpoint_dir, trigger)
+    return _windowed_counts(tokens.groupBy(F.window("batch_ts", size)).count(), "update", table_dir, checkpoint_dir, trigger)
 
 
-def current_positions_upsert(spark: SparkSession, feed: DataFrame, table_dir: str, checkpoint_dir: str,
-                             trigger: dict | None = None) -> StreamingQuery:
-    """Keep each aircraft's newest position in a keyed table merged every micro-batch.
+POSITION = "created_ts:timestamp,record_id:bigint,lat:double,lon:double,altitude:double,updated_batch_ms:bigint"
+
+
+def current_positions(path: str) -> BatchTable:
+    """Each aircraft's newest position, in ``latest``."""
+    return latest_rows(path, "aircraft_id", POSITION)
+
+
+def current_positions_upsert(feed: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each aircraft's newest position in the table of ``current_positions``.
 
     A key is replaced only by a greater ``(created_ts, record_id)``, so late positions never
     overwrite newer ones; ``updated_batch_ms`` is the broker time of the winning record.
     """
-    decoded = ingest.decode_envelopes(feed.select("record_id", "value", F.unix_millis("received_ts").alias("_recv")))
-    pos = ingest.filter_positions(ingest.ingest_messages(decoded, keep_cols=("streamed_ms", "_recv")))
-    fields = ["created_ts", "record_id", "lat", "lon", "altitude", "updated_batch_ms"]
-
-    def newest(df: DataFrame) -> DataFrame:
-        return df.groupBy("aircraft_id").agg(F.max(F.struct(*fields)).alias("_p")) \
-            .select("aircraft_id", *[F.col("_p")[c].alias(c) for c in fields])
+    decoded = ingest.decode_envelopes(feed.select("record_id", "value", F.unix_millis("received_ts").alias("updated_batch_ms")))
+    pos = ingest.filter_positions(ingest.ingest_messages(decoded, keep_cols=("streamed_ms", "updated_batch_ms")))
+    latest = F.struct(*(f.split(":")[0] for f in POSITION.split(","))).alias("latest")
+    return _collect_batches(pos.select("aircraft_id", latest), current_positions(table_dir), checkpoint_dir, trigger)
 
-    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        new = newest(new)
-        return new if old is None else newest(old.unionByName(new))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("aircraft_id", "record_id", "created_ts", "lat", "lon", "altitude",
-                            F.col("_recv").alias("updated_batch_ms"))
-        merge_into_keyed_table(spark, rows, table_dir, ["aircraft_id"], combine)
+def latest_prices(path: str) -> BatchTable:
+    """Each stock's last valid tick and its number of valid ticks."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("stock").agg(F.max(F.struct("seq", "price")).alias("last"), F.sum("n_ticks").alias("n_ticks"))
+        return last.select("stock", "last.seq", "last.price", "n_ticks")
 
-    return write_results(pos.select("aircraft_id", "record_id", "created_ts", "lat", "lon", "altitude", "_recv"),
-                         checkpoint=checkpoint_dir, callback=merge, trigger=trigger)
+    return BatchTable(path, "stock string, seq bigint, price double, n_ticks bigint", reduce)
 
 
-def latest_prices_upsert(spark: SparkSession, ticks: DataFrame, table_dir: str, checkpoint_dir: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep each stock's last valid tick and its number of valid ticks in a keyed table.
+def latest_prices_upsert(ticks: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each stock's last valid tick and its number of valid ticks in the table of ``latest_prices``.
 
-    Ticks arrive in order of ``seq``, so those up to a stock's stored ``seq`` are counted
-    already: a replayed batch, or a run from a new checkpoint, counts none twice.
+    Ticks arrive in order of ``seq``, so those up to a stock's ``seq`` before the batch are counted
+    already: a run from a new checkpoint counts none twice.
     """
     valid = ingest.ingest_ticks(ticks).where(F.col("error").isNull()).select("seq", "stock", "price")
+    table = latest_prices(table_dir)
+    first = table.first_number(ticks.sparkSession, checkpoint_dir)
 
-    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        if old is not None:
-            new = (new.join(old.select("stock", F.col("seq").alias("_counted")), "stock", "left")
-                   .where(F.col("_counted").isNull() | (F.col("seq") > F.col("_counted"))).drop("_counted"))
-        ticks = new.select("stock", "seq", "price", F.lit(1).cast("bigint").alias("n_ticks"))
-        both = ticks if old is None else ticks.unionByName(old)
-        return both.groupBy("stock").agg(F.max(F.struct("seq", "price")).alias("_t"), F.sum("n_ticks").alias("n_ticks")) \
-            .select("stock", F.col("_t.seq").alias("seq"), F.col("_t.price").alias("price"), "n_ticks")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(spark, batch, table_dir, ["stock"], combine)
-
-    return write_results(valid, checkpoint=checkpoint_dir, callback=merge, trigger=trigger)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        before = table.read(batch.sparkSession, before=first + batch_id).select("stock", F.col("seq").alias("counted"))
+        new = batch.join(before, "stock", "left").where(F.col("counted").isNull() | (F.col("seq") > F.col("counted")))
+        table.add(new.withColumn("n_ticks", F.lit(1).cast("bigint")), first + batch_id)
 
+    return write_results(valid, checkpoint=checkpoint_dir, callback=add, trigger=trigger)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyfold.operators import ingest, sectors
 from skyfold.sources.sinks import write_results
 from skyfold.streaming.jobs import catalogue_version
-from skyfold.streaming.sector_tracks import write_sector_changes
+from skyfold.streaming.tracks import write_sector_changes
 
 class Editions:
     """The editions of a catalogue folder, listed again whenever its files change."""

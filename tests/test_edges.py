@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from skyfold.operators import ingest, sectors
 from skyfold.plans.trajectory import run_trajectory_statistics
 from skyfold.sources import sinks
-from skyfold.sources.sinks import read_keyed_table, replace_partitions
+from skyfold.sources.batches import SNAPSHOT_EVERY
+from skyfold.sources.sinks import replace_partitions
 from skyfold.streaming import jobs
 
 
@@ -80,7 +81,7 @@ def test_latest_prices_after_a_new_checkpoint(spark, scratch):
 
     def run(checkpoint):
         ticks = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-        jobs.latest_prices_upsert(spark, ticks, table, os.path.join(scratch, checkpoint)).awaitTermination()
+        jobs.latest_prices_upsert(ticks, table, os.path.join(scratch, checkpoint)).awaitTermination()
 
     arrive((1, "A,1"), (2, "B,5"))
     run("first")
@@ -88,32 +89,22 @@ def test_latest_prices_after_a_new_checkpoint(spark, scratch):
     run("first")
     arrive((4, "A,3"))
     run("second")
-    rows = {r.stock: (r.seq, r.price, r.n_ticks) for r in read_keyed_table(spark, table).collect()}
+    rows = {r.stock: (r.seq, r.price, r.n_ticks) for r in jobs.latest_prices(table).read(spark).collect()}
     assert rows == {"A": (4, 3.0, 3), "B": (2, 5.0, 1)}
 
 
-def test_a_merge_cut_short_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
-    table, write = os.path.join(scratch, "table"), sinks.replace_partitions
-
-    def merge(first, last):
-        sinks.merge_into_keyed_table(spark, spark.range(first, last).withColumn("n", F.lit(last)), table, ["id"], lambda old, new: (
-            new if old is None else old.union(new)).groupBy("id").agg(F.max("n").alias("n")))
-
-    def stop_before_publishing(rows, columns, path):
-        if path.endswith("merges"):
-            raise OSError("stopped")
-        write(rows, columns, path)
-
-    contents = lambda: {r.id: r.n for r in read_keyed_table(spark, table).collect()}
-    merge(0, 50)
-    monkeypatch.setattr(sinks, "replace_partitions", stop_before_publishing)
-    with pytest.raises(OSError):
-        merge(40, 60)
-    assert contents() == {i: 50 for i in range(50)}
-    monkeypatch.undo()
-    merge(40, 60)
-    merge(40, 60)
-    assert contents() == {i: 50 if i < 40 else 60 for i in range(60)}
+def test_batches_add_up_whatever_is_repeated(spark, scratch):
+    table = jobs.word_totals(os.path.join(scratch, "table"))
+    one = lambda word, n=1: spark.createDataFrame([(word, n)], "word string, n bigint")
+    for number in range(2 * SNAPSHOT_EVERY + 3):
+        table.add(one("a", 100), number)  # a first attempt
+        table.add(one("a").union(one(f"w{number}")), number)
+        os.makedirs(os.path.join(table.path, "batches", str(number + 1)))  # the next one, cut short
+    totals = {r.word: r.n for r in table.read(spark).collect()}
+    assert totals == {"a": 2 * SNAPSHOT_EVERY + 3} | {f"w{i}": 1 for i in range(2 * SNAPSHOT_EVERY + 3)}
+    assert {r.word: r.n for r in table.read(spark, before=20).collect()}["a"] == 20
+    plan = table.read(spark).inputFiles()
+    assert len({os.path.dirname(f) for f in plan}) == 4  # one snapshot and three batches
 
 
 def test_a_visit_of_one_moment_counts(spark):
@@ -133,3 +124,15 @@ def test_one_archive_folder_per_batch(spark, scratch):
     assert len([d for d in os.listdir(archive) if d.startswith("batch=")]) == 2
     totals = jobs.read_count_archive(spark, archive).groupBy("word").agg(F.sum("count").alias("n")).collect()
     assert {r.word: r.n for r in totals} == {"x": 3, "y": 1}
+
+
+def test_a_batch_sent_again_in_other_cuts_changes_no_total(spark, scratch):
+    source, archive = os.path.join(scratch, "lines"), os.path.join(scratch, "archive")
+    schema = "line_id bigint, batch_ts timestamp, channel string, value string"
+    for row in ("1L, 'x y'", "2L, 'x'", "3L, 'z'"):
+        spark.sql(f"select col1 line_id, timestamp'2026-03-02' batch_ts, 'a' channel, col2 value from values ({row})").coalesce(1).write.mode("append").parquet(source)
+    for checkpoint, files in (("first", 3), ("second", 1), ("third", 2)):
+        lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(source)
+        jobs.archived_word_count(lines, archive, os.path.join(scratch, checkpoint)).awaitTermination()
+        totals = jobs.read_count_archive(spark, archive).groupBy("word").agg(F.sum("count").alias("n")).collect()
+        assert {r.word: r.n for r in totals} == {"x": 2, "y": 1, "z": 1}

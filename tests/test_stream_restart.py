@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 import support
 from skyfold.plans import oracles
 from skyfold.plans import sectors as sector_jobs
-from skyfold.sources.sinks import read_keyed_table
 from skyfold.sources.tables import read_table
 from skyfold.streaming import jobs
 from skyfold.streaming.live_catalogue import live_sector_changes
@@ -49,7 +48,7 @@ def test_trajectory_statistics_restart(spark, scratch, scale):
     tables = support.data_dir(scale)
     out = _run_twice(spark, tables, "adsb_feed", "record_id", scratch,
                      lambda feed, o, c: jobs.trajectory_statistics_stream(feed, o, c))
-    ok, msg = support.compare(spark.read.parquet(os.path.join(out, "statistics")), support.duck(tables),
+    ok, msg = support.compare(spark.read.parquet(os.path.join(out, "statistics")).drop("batch_id"), support.duck(tables),
                               oracles.ORACLE_SQL["trajectory_statistics_stream"])
     assert ok, msg
 
@@ -88,7 +87,7 @@ def test_price_change_restart(spark, scratch):
     tables = support.data_dir("odd")
     out = _run_twice(spark, tables, "price_ticks", "tick_id", scratch,
                      lambda ticks, o, c: jobs.price_change_stream(ticks, o, c))
-    ok, msg = support.compare(spark.read.parquet(os.path.join(out, "changes")), support.duck(tables),
+    ok, msg = support.compare(spark.read.parquet(os.path.join(out, "changes")).drop("batch_id"), support.duck(tables),
                               oracles.ORACLE_SQL["price_change_stream"])
     assert ok, msg
 
@@ -96,8 +95,8 @@ def test_price_change_restart(spark, scratch):
 def test_stateful_word_count_restart(spark, scratch):
     tables = support.data_dir("sf0.001")
     out = _run_twice(spark, tables, "text_lines", "line_id", scratch,
-                     lambda lines, o, c: [jobs.stateful_word_count(spark, lines, o, c)])
-    ok, msg = support.compare(read_keyed_table(spark, out), support.duck(tables),
+                     lambda lines, o, c: [jobs.stateful_word_count(lines, o, c)])
+    ok, msg = support.compare(jobs.cumulative_counts(out).read(spark), support.duck(tables),
                               oracles.ORACLE_SQL["stateful_word_count"])
     assert ok, msg
 
