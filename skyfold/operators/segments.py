@@ -102,27 +102,29 @@ def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, o
     order.  Keys with more than ``segment_rows`` rows are *hot*: a quantile sketch of their
     ``order_col`` gives segment bounds, so segments hold about ``segment_rows`` rows each
     however the rows are spread in time (a burst is cut like a steady stream).  ``split``
-    is true for hot keys.  The hot-key counts and bounds are written to the checkpoint
-    folder, so their size is known before they are broadcast.  The result is
+    is true for hot keys.  Rows are read once to count them and once to sort them, so ``df``
+    should be a stored table rather than one that is parsed or joined each time.  The result is
     hash-partitioned on ``(keys, seg)``, sorted by ``(keys, seg, order_cols)`` within
     partitions and checkpointed: every later window and join over it reuses this one
     shuffle, and the lineage is cut, so a lost executor re-reads the checkpoint instead of
     re-running the scan.  Without hot keys both columns are left out and the rows are
     partitioned and sorted by the keys alone.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     keys = list(keys)
-    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > segment_rows).checkpoint(eager=True))
-    row = hot.agg(F.count(F.lit(1)).alias("k"), F.max("_n").alias("m")).first()
-    n_hot, max_n = int(row["k"] or 0), int(row["m"] or 0)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    row = counts.agg(F.sum("_n").alias("rows"), F.count_if(F.col("_n") > segment_rows).alias("k"), F.max("_n").alias("m")).first()
+    n_hot, max_n = int(row["k"]), int(row["m"] or 0)
+    # A task sorts about as many rows as a segment holds, however large the table is.
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(row["rows"] or 0) // segment_rows))
     group = keys
     staged = df
     if n_hot:
         group = [*keys, SEG]
         pieces = int(min(MAX_SEGMENTS_PER_KEY, max(2, -(-max_n // segment_rows))))
         fractions = [i / pieces for i in range(1, pieces)]
-        hot_keys = hot.select(*keys)
+        hot_keys = counts.where(F.col("_n") > segment_rows).select(*keys).checkpoint(eager=True)
         hot_side = F.broadcast(hot_keys) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot_keys
         bounds = (df.join(hot_side, keys, "left_semi").groupBy(*keys)
                   .agg(F.percentile_approx(order_col, fractions, max(SEGMENT_SKETCH_ACCURACY, 4 * pieces))
@@ -133,8 +135,8 @@ def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, o
         staged = (placed.withColumn(SEG, F.coalesce(F.col("_b"), F.lit(0)).cast("bigint"))
                   .withColumn(SPLIT, F.col("_bounds").isNotNull())
                   .drop("_bounds", "_b"))
-    staged = staged.repartition(*group).sortWithinPartitions(*group, *order_cols)
-    with _static_plan(df.sparkSession):
+    staged = staged.repartition(partitions, *group).sortWithinPartitions(*group, *order_cols)
+    with _static_plan(spark):
         return staged.checkpoint(eager=True), n_hot
 
 

@@ -14,16 +14,25 @@ from skyfold.session import run_dir
 from skyfold.sources.tables import read_table
 
 
-def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_ticks(read_table(spark, tables_dir, "price_ticks"))
+def write_tick_table(lines: DataFrame, out: str) -> DataFrame:
+    """Write every tick line once, typed, partitioned by ``status``, and read the table back.
+
+    ``ok`` rows are valid ticks; the other partition is the quarantine, holding the rejected lines."""
+    parsed = ingest.ingest_ticks(lines, keep=("value",))
+    staged = (parsed.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
+              .withColumn("status", F.coalesce(F.col("error"), F.lit(STATUS_OK))))
+    staged.write.mode("errorifexists").partitionBy("status").parquet(out)
+    return lines.sparkSession.read.schema(staged.schema).parquet(out)
 
 
 def ingest_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ticks(spark, tables_dir)
+    """Typed ticks of all lines, read back from the table that keeps them with their quarantine."""
+    table = write_tick_table(read_table(spark, tables_dir, "price_ticks"), os.path.join(run_dir(spark, "ticks"), "rows"))
+    return table.select("seq", "stock", "price", "error")
 
 
 def previous_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return px.previous_price(ticks(spark, tables_dir))
+    return px.previous_price(ingest_ticks(spark, tables_dir))
 
 
 def price_changes(spark: SparkSession, tables_dir: str, threshold: float = px.DEFAULT_THRESHOLD) -> DataFrame:
@@ -43,12 +52,8 @@ def run_price_changes(spark: SparkSession, ticks_path: str, output_dir: str,
     The lines are parsed once into ``ticks/``, partitioned by ``status``: ``ok`` rows are
     valid ticks, the other partition the rejected lines with their reason.
     """
-    parsed = ingest.ingest_ticks(spark.read.parquet(ticks_path), keep=("value",))
-    staged = (parsed.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
-              .withColumn("status", F.coalesce(F.col("error"), F.lit(STATUS_OK))))
     table = os.path.join(output_dir, "ticks")
-    staged.write.mode("errorifexists").partitionBy("status").parquet(table)
-    valid = spark.read.schema(staged.schema).parquet(table).where(F.col("status") == STATUS_OK)
+    valid = write_tick_table(spark.read.parquet(ticks_path), table).where(F.col("status") == STATUS_OK)
     out = os.path.join(output_dir, "changes")
     px.price_changes(px.previous_price(valid.drop("status", "value")), threshold) \
         .write.mode("errorifexists").parquet(out)

@@ -12,7 +12,7 @@ from skyfold.operators import ingest
 from skyfold.operators import sectors as sec
 from skyfold.plans.trajectory import MESSAGE_TABLE, STATUS_OK, positions, write_message_table
 from skyfold.session import run_dir
-from skyfold.sources.tables import read_table
+from skyfold.sources.tables import read_table, stored
 
 CHANGE_COLUMNS = ["record_id", "aircraft_id", "created_ts", "from_name", "from_airblock", "to_name", "to_airblock"]
 
@@ -21,8 +21,23 @@ def sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.load_sectors(read_table(spark, tables_dir, "sector_catalogue"))
 
 
+def write_sector_table(lines: DataFrame, out: str) -> DataFrame:
+    """Write every catalogue line once, parsed, partitioned by ``status``, and read the table back.
+
+    ``ok`` holds the valid sectors, a lookup table for other jobs; the other partition has the
+    rejected lines with their number and text.
+    """
+    staged = (ingest.load_sectors(lines).join(lines.select(F.col("line_no").cast("bigint").alias("sector_ord"), "line"), "sector_ord")
+              .withColumn("line", F.when(F.col("error").isNotNull(), F.col("line")))
+              .withColumn("status", F.coalesce(F.col("error"), F.lit(STATUS_OK))))
+    staged.write.mode("errorifexists").partitionBy("status").parquet(out)
+    return lines.sparkSession.read.schema(staged.schema).parquet(out)
+
+
 def load_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sectors(spark, tables_dir).select(*ingest.SECTOR_COLUMNS)
+    """All catalogue lines, parsed, read back from the table that keeps valid sectors and rejected lines apart."""
+    table = write_sector_table(read_table(spark, tables_dir, "sector_catalogue"), os.path.join(run_dir(spark, "sectors"), "rows"))
+    return table.select(*ingest.SECTOR_COLUMNS)
 
 
 def points_in_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,18 +49,23 @@ def assigned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sec.assign_sectors(pos, sectors(spark, tables_dir))
 
 
+def tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions with their sectors, stored for the ordered scans, which read them more than once."""
+    return stored(assigned(spark, tables_dir), "assigned-sectors")
+
+
 def assign_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned(spark, tables_dir).drop("sector_key")
 
 
 def previous_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sec.previous_sector(assigned(spark, tables_dir)).select(
+    return sec.previous_sector(tracked(spark, tables_dir)).select(
         "record_id", "aircraft_id", "created_ts", "sector_ord", "name", "airblock",
         "prev_sector_ord", "prev_name", "prev_airblock")
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sec.sector_changes(sec.previous_sector(assigned(spark, tables_dir)))
+    return sec.sector_changes(sec.previous_sector(tracked(spark, tables_dir)))
 
 
 def sector_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +93,7 @@ def sector_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sector_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sec.sector_visits(assigned(spark, tables_dir))
+    return sec.sector_visits(tracked(spark, tables_dir))
 
 
 def sector_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,12 +121,7 @@ def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str,
     catalogue_dir = os.path.join(output_dir, "catalogue")
 
     def prepare_catalogue() -> list[sec.Grid]:
-        # One parse of the catalogue serves both outputs: valid sectors and rejected lines.
-        staged = ingest.load_sectors(spark.read.parquet(catalogue_path)).withColumn(
-            "status", F.coalesce(F.col("error"), F.lit(STATUS_OK)))
-        staged.write.mode("errorifexists").partitionBy("status").parquet(catalogue_dir)
-        valid = (spark.read.schema(staged.schema).parquet(catalogue_dir)
-                 .where(F.col("status") == STATUS_OK).drop("status"))
+        valid = write_sector_table(spark.read.parquet(catalogue_path), catalogue_dir).where(F.col("status") == STATUS_OK).drop("status", "line")
         return sec.persisted_cell_index(valid)
 
     # The feed and the catalogue are independent inputs: their jobs run side by side.
@@ -119,8 +134,8 @@ def run_sector_changes(spark: SparkSession, feed_path: str, catalogue_path: str,
     typed = spark.read.schema(MESSAGE_TABLE).parquet(messages)
     pos = (typed.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES))
            .select("record_id", "aircraft_id", "created_ts", "lat", "lon"))
-    changes = sec.transition_alerts(sec.sector_changes(sec.previous_sector(
-        sec.assign_sectors(pos, index=index))))
+    changes = sec.transition_alerts(sec.sector_changes(sec.previous_sector(stored(
+        sec.assign_sectors(pos, index=index), "assigned-sectors"))))
     out = os.path.join(output_dir, "changes")
     changes.select(*CHANGE_COLUMNS, "alert").write.mode("errorifexists").parquet(out)
     return {"messages": messages, "rejected_sectors": rejected, "sectors": lookup, "changes": out}

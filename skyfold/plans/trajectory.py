@@ -32,6 +32,22 @@ def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.feed_positions(feed(spark, tables_dir))
 
 
+def message_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed parsed once and stored: typed messages and, under other values of ``status``, the quarantine."""
+    path = write_message_table(feed(spark, tables_dir), os.path.join(run_dir(spark, "messages"), "rows"))
+    return spark.read.schema(MESSAGE_TABLE).parquet(path)
+
+
+def table_positions(messages: DataFrame) -> DataFrame:
+    """The positions among stored messages."""
+    return messages.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES)).drop("status", "value")
+
+
+def stored_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions for jobs that read them more than once."""
+    return table_positions(message_table(spark, tables_dir))
+
+
 def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived log lines, one row per line with file name and line number."""
     return files.archive_lines(read_table(spark, tables_dir, "adsb_archive"))
@@ -42,7 +58,10 @@ def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_messages(decode_envelopes(spark, tables_dir))
+    """Typed messages of all records with a valid envelope, read back from the table that keeps them with their quarantine."""
+    messages = message_table(spark, tables_dir).where(F.col("status") != ingest.BAD_ENVELOPE)
+    return messages.select("record_id", *ingest.MESSAGE_COLUMNS, "streamed_ms",
+                           F.when(F.col("status") != STATUS_OK, F.col("status")).alias("error"))
 
 
 def filter_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,13 +73,13 @@ def ingest_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kinematics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traj.kinematics(positions(spark, tables_dir)).select(
+    return traj.kinematics(stored_positions(spark, tables_dir)).select(
         "record_id", "aircraft_id", "created_ts", "lat", "lon", *traj.KINEMATIC_COLUMNS)
 
 
 def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions, distinct aircraft and speeds per UTC hour of the feed."""
-    return traj.hourly_activity(traj.kinematics(positions(spark, tables_dir)))
+    return traj.hourly_activity(traj.kinematics(stored_positions(spark, tables_dir)))
 
 
 def redelivered_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +94,7 @@ def aircraft_state_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aircraft_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every aircraft's flights: positions between silences of more than half an hour."""
-    return traffic.aircraft_flights(positions(spark, tables_dir))
+    return traffic.aircraft_flights(stored_positions(spark, tables_dir))
 
 
 def aircraft_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,12 +103,12 @@ def aircraft_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def step_distance_3d(spark: SparkSession, tables_dir: str, altitude_unit: str = "ft") -> DataFrame:
-    return traj.step_distance_3d(positions(spark, tables_dir), altitude_unit).select(
+    return traj.step_distance_3d(stored_positions(spark, tables_dir), altitude_unit).select(
         "record_id", "aircraft_id", "created_ts", "distance_3d_m")
 
 
 def running_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traj.trajectory_statistics(positions(spark, tables_dir)).select(
+    return traj.trajectory_statistics(stored_positions(spark, tables_dir)).select(
         "record_id", "aircraft_id", *traj.STATISTIC_COLUMNS)
 
 
@@ -107,20 +126,27 @@ def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trajectory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traj.trajectory_summary(traj.kinematics(positions(spark, tables_dir)))
+    return traj.trajectory_summary(traj.kinematics(stored_positions(spark, tables_dir)))
 
 
 def trajectory_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traj.trajectory_profile(positions(spark, tables_dir))
+    return traj.trajectory_profile(stored_positions(spark, tables_dir))
 
 
 def trajectory_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traj.trajectory_profile(positions(spark, tables_dir), approximate=True)
+    return traj.trajectory_profile(stored_positions(spark, tables_dir), approximate=True)
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    stats = traj.trajectory_statistics(positions(spark, tables_dir))
-    return feeds.preview(stats.select("record_id", "aircraft_id", "created_ts", "speed_kmh", "avg_speed"),
+    """The first ``n`` positions with their speeds, by aircraft and time.
+
+    Only the tracks of the first aircraft that hold ``n`` positions are measured.
+    """
+    found = stored_positions(spark, tables_dir)
+    sizes = found.groupBy("aircraft_id").count().orderBy("aircraft_id").limit(n).collect()  # each has a position at least
+    enough = next((i for i in range(len(sizes)) if sum(r["count"] for r in sizes[:i + 1]) >= n), len(sizes) - 1)
+    first = found.where(F.col("aircraft_id") <= sizes[enough]["aircraft_id"]) if sizes else found
+    return feeds.preview(traj.trajectory_statistics(first).select("record_id", "aircraft_id", "created_ts", "speed_kmh", "avg_speed"),
                          n, ("aircraft_id", "created_ts", "record_id"))
 
 
@@ -158,8 +184,7 @@ def run_trajectory_statistics(spark: SparkSession, feed_path: str, output_dir: s
     """
     messages = write_message_table(spark.read.parquet(feed_path), os.path.join(output_dir, "messages"))
     typed = spark.read.schema(MESSAGE_TABLE).parquet(messages)
-    pos = typed.where((F.col("status") == STATUS_OK) & F.col("msg_type").isin(*ingest.POSITION_TYPES)) \
-        .drop("status", "value")
+    pos = table_positions(typed)
     stats_path = os.path.join(output_dir, "statistics")
     traj.trajectory_statistics(pos).select(*STATISTICS_COLUMNS).write.mode("errorifexists").parquet(stats_path)
     return {"messages": messages, "statistics": stats_path}

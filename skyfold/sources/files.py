@@ -50,10 +50,13 @@ def publish_lines(lines: DataFrame, stamp_ms=None) -> DataFrame:
 
 def write_published(stamped: DataFrame, out: str, fmt: str = "text", topic: str | None = None,
                     options: dict[str, str] | None = None) -> None:
-    """Write stamped values in file and line order, to text files or to a Kafka topic."""
+    """Write stamped values in file and line order, to text files or to a Kafka topic.
+
+    Records of a topic are keyed by aircraft, so that each aircraft stays in order in one partition.
+    """
     ordered = stamped.orderBy("file_name", "line_no")
     if fmt == "kafka":
-        (ordered.select(F.col("file_name").alias("key"), "value").write.format("kafka")
+        (ordered.select(F.get(F.split("payload", ","), F.lit(4)).alias("key"), "value").write.format("kafka")
          .options(**(options or {})).option("topic", topic).save())
     else:
         ordered.select("value").write.mode("errorifexists").text(out)

@@ -7,6 +7,7 @@ import glob
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfold import schemas
+from skyfold.session import run_dir
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,3 +42,10 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(_stream_glob(spark, path))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back, so that it is computed once."""
+    path = f"{run_dir(df.sparkSession, name).rstrip('/')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ where the last committed batch ended.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyfold.operators import ingest, sectors, words
 from skyfold.operators.prices import DEFAULT_THRESHOLD
 from skyfold.sources.batches import BatchTable
-from skyfold.sources.sinks import replace_partitions, write_results
+from skyfold.sources.sinks import read_written, replace_partitions, write_results
 from skyfold.sources.tables import stream_table
 from skyfold.streaming.tracks import latest_rows, write_price_changes, write_sector_changes, write_trajectory_statistics
 
@@ -27,22 +28,34 @@ FEED_COLUMNS = ["record_id", "feed_partition", "value", "received_ts"]
 
 def stream_lines(spark: SparkSession, source: str, name: str = "adsb_feed", fmt: str = "parquet",
                  starting: str = "earliest", max_per_trigger: int | None = None,
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Subscribe to a feed: a Kafka topic (``fmt='kafka'``) or a folder of table files.
 
     Kafka records map to ``feed_partition = partition``, ``value`` as a string and
     ``received_ts = timestamp``.  Offsets repeat in every partition, so ``record_id`` is the
-    offset followed by 16 bits for the partition.  ``starting`` is passed as
-    ``startingOffsets``.  File sources always start from the earliest file.
+    offset followed by 16 bits for the partition.  ``starting`` is ``earliest`` or ``latest``.
+    For files, ``latest`` delivers those that arrive after the first start: the list of files
+    present then is saved in ``checkpoint_dir``, and found there after a restart.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").options(**(options or {})).option("startingOffsets", starting)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return kafka_records(reader.load())
-    if starting != "earliest":
-        raise ValueError("file sources start from the earliest file; use a Kafka source for 'latest'")
-    return stream_table(spark, source, name, max_per_trigger, fmt)
+    feed = stream_table(spark, source, name, max_per_trigger, fmt)
+    if starting == "earliest":
+        return feed
+    if starting != "latest" or not checkpoint_dir:
+        raise ValueError("start from 'earliest', or from 'latest' with a checkpoint_dir")
+    saved = os.path.join(checkpoint_dir, "files-before-start")
+    before = read_written(spark, saved, "path string")
+    if before.isEmpty():
+        # The first row keeps the list from being empty where no file was there.
+        present = ["", *(path for path, *_ in files_of(spark, source))]
+        spark.createDataFrame([(path,) for path in present], "path string").coalesce(1).write.mode("overwrite").parquet(saved)
+        before = read_written(spark, saved, "path string")
+    arrived = F.url_decode(F.regexp_replace("_metadata.file_path", r"^file:/+", "/"))
+    return feed.select("*", arrived.alias("path")).join(before, "path", "left_anti").drop("path")
 
 
 def kafka_records(records: DataFrame) -> DataFrame:
@@ -105,18 +118,18 @@ def sector_change_stream(feed: DataFrame, catalogue: DataFrame, output_dir: str,
     ]
 
 
-def catalogue_version(spark: SparkSession, path: str) -> tuple:
-    """Name, size and modification time of every file under ``path``, on any Hadoop file system.
-
-    A catalogue is a handful of files, so listing them on the driver each micro-batch is cheap.
-    """
+def files_of(spark: SparkSession, path: str) -> tuple:
+    """Path, size and modification time of every file under ``path``, a file, folder or glob on any Hadoop file system."""
     sc = spark.sparkContext
-    root = sc._jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(root, True)
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(sc._jsc.hadoopConfiguration())
     seen = []
-    while files.hasNext():
-        status = files.next()
-        seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    for root in system.globStatus(target) or []:
+        files = system.listFiles(root.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            name = re.sub("^file:/+", "/", status.getPath().toString())
+            seen.append((name, status.getLen(), status.getModificationTime()))
     return tuple(sorted(seen))
 
 
@@ -132,7 +145,7 @@ def sector_refresh_stream(spark: SparkSession, feed: DataFrame, catalogue_path:
     assigned_dir = os.path.join(output_dir, "assigned")
 
     def stamp() -> tuple:
-        return catalogue_version(spark, catalogue_path)
+        return files_of(spark, catalogue_path)
 
     def assign(batch: DataFrame, batch_id: int) -> None:
         mark = stamp()

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyfold.operators import ingest, sectors
 from skyfold.sources.sinks import write_results
-from skyfold.streaming.jobs import catalogue_version
+from skyfold.streaming.jobs import files_of
 from skyfold.streaming.tracks import write_sector_changes
 
 class Editions:
@@ -35,7 +35,7 @@ class Editions:
         Positions from before the first edition belong to it.  Only editions that the interval
         touches are indexed.
         """
-        version = catalogue_version(self.spark, self.path)
+        version = files_of(self.spark, self.path)
         if version != self.version:
             listed = self.spark.read.parquet(self.path).groupBy("edition").agg(F.min(F.unix_micros("valid_from")).alias("start"))
             self.starts = [(r["start"], r["edition"]) for r in listed.orderBy("start", "edition").collect()]
