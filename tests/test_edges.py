@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyfold.operators import ingest, sectors
-from skyfold.plans.trajectory import run_trajectory_statistics
+from skyfold.plans import prices as price_jobs
+from skyfold.plans import sectors as sector_jobs
+from skyfold.plans.trajectory import run_trajectory_statistics, write_message_table
 from skyfold.sources import sinks
 from skyfold.sources.batches import SNAPSHOT_EVERY
 from skyfold.sources.sinks import replace_partitions
@@ -136,3 +138,22 @@ def test_a_batch_sent_again_in_other_cuts_changes_no_total(spark, scratch):
         jobs.archived_word_count(lines, archive, os.path.join(scratch, checkpoint)).awaitTermination()
         totals = jobs.read_count_archive(spark, archive).groupBy("word").agg(F.sum("count").alias("n")).collect()
         assert {r.word: r.n for r in totals} == {"x": 2, "y": 1, "z": 1}
+
+
+def test_tables_keep_rejected_rows_with_their_text(spark, scratch):
+    # All lines are made up.
+    sector = "S;r;1;T;B;0;100;POLYGON((0 0,1 0,1 1,0 0))"
+    lines = spark.createDataFrame([(0, "name;header"), (1, sector), (2, sector.replace("POLYGON", "MULTIPOLYGON"))], "line_no bigint, line string")
+    sector_jobs.write_sector_table(lines, f"{scratch}/sectors")
+    assert [(r.sector_ord, r.name) for r in spark.read.parquet(f"{scratch}/sectors/status=ok").collect()] == [(1, "S")]
+    rejected = spark.read.parquet(f"{scratch}/sectors/status=bad_sector").orderBy("sector_ord").collect()
+    assert [(r.sector_ord, r.line) for r in rejected] == [(0, "name;header"), (2, sector.replace("POLYGON", "MULTIPOLYGON"))]
+
+    ticks = spark.createDataFrame([(1, None, "A,1"), (2, None, "A;1")], "tick_id bigint, received_ts timestamp, value string")
+    price_jobs.write_tick_table(ticks, f"{scratch}/ticks")
+    assert [(r.seq, r.value) for r in spark.read.parquet(f"{scratch}/ticks/status=bad_tick").collect()] == [(2, "A;1")]
+
+    feed = spark.createDataFrame([(1, "MSG,3___5"), (2, "no envelope")], "record_id bigint, value string")
+    write_message_table(feed, f"{scratch}/messages")
+    quarantine = spark.read.parquet(f"{scratch}/messages").where("status != 'ok'").orderBy("record_id").collect()
+    assert [(r.record_id, r.value, r.status) for r in quarantine] == [(1, "MSG,3___5", "bad_message"), (2, "no envelope", "bad_envelope")]

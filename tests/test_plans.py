@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from skyfold.operators import trajectories
 from skyfold.operators import words as wd
+from skyfold.operators.segments import split_hot_keys
 from skyfold.plans import prices, sectors, trajectory, words
 
 
@@ -36,6 +37,18 @@ def test_word_count_combines_before_the_shuffle(spark, small_tables):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_ordered_scans_parse_the_feed_once(spark, small_tables):
+    """They read stored positions: no text is split again for each pass."""
+    plan = _plan(trajectory.stored_positions(spark, small_tables))
+    assert "split(" not in plan and "PartitionFilters: [isnotnull(status" in plan
+
+
+def test_partitions_of_ordered_scans_grow_with_the_rows(spark):
+    rows = spark.range(5000).selectExpr("id % 500 as key", "id as seq")
+    partitions = lambda df: split_hot_keys(df, ["key"], "seq", ["seq"], segment_rows=100).rdd.getNumPartitions()
+    assert partitions(rows) == 50 and partitions(rows.limit(100)) == 8
+
+
 def test_ordered_scans_shuffle_their_rows_once(spark, small_tables):
     """The stored rows keep their partitioning, so no window shuffles or sorts them again."""
     positions = trajectory.positions(spark, small_tables)

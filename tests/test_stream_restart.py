@@ -7,16 +7,21 @@ checkpoint finishes the input.  Nothing may be lost or repeated.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import support
+from skyfold import schemas
+from skyfold.operators import ingest, segments, words
 from skyfold.plans import oracles
 from skyfold.plans import sectors as sector_jobs
+from skyfold.sources.sinks import write_results
 from skyfold.sources.tables import read_table
-from skyfold.streaming import jobs
+from skyfold.streaming import jobs, tracks
 from skyfold.streaming.live_catalogue import live_sector_changes
 
 PARTS = 4
@@ -111,6 +116,81 @@ def test_running_word_count_restart(spark, scratch):
     assert ok, msg
 
 
+COLLECTED = {
+    "current_positions_upsert": ("adsb_feed", "record_id", jobs.current_positions_upsert,
+                                 lambda spark, out: jobs.current_positions(out).read(spark).select("aircraft_id", "latest.*").select(
+                                     "aircraft_id", "record_id", "created_ts", "lat", "lon", "altitude", "updated_batch_ms")),
+    "latest_prices_upsert": ("price_ticks", "tick_id", jobs.latest_prices_upsert, lambda spark, out: jobs.latest_prices(out).read(spark)),
+    "token_throughput_windows": ("text_lines", "line_id", jobs.token_throughput_windows, lambda spark, out: jobs.window_counts(out).read(spark)),
+    "archived_word_count": ("text_lines", "line_id", jobs.archived_word_count,
+                            lambda spark, out: words.archive_totals(jobs.read_count_archive(spark, out))),
+    "network_word_count": ("text_lines", "line_id", jobs.network_word_count,
+                           lambda spark, out: spark.read.parquet(out).groupBy("batch_ts", "word").agg(F.sum("count").alias("count"))),
+}
+
+
+@pytest.mark.parametrize("name", COLLECTED)
+def test_collected_results_restart(spark, scratch, name):
+    table, order, job, read = COLLECTED[name]
+    tables = support.data_dir("sf0.001")
+    out = _run_twice(spark, tables, table, order, scratch, lambda rows, o, c: [job(rows, o, c)])
+    ok, msg = support.compare(read(spark, out), support.duck(tables), oracles.ORACLE_SQL[name])
+    assert ok, msg
+
+
+def test_feed_windows_restart(spark, scratch):
+    """Windows published before the stop and after it add up to nearly all records; late ones may be dropped."""
+    tables = support.data_dir("sf0.001")
+    out = _run_twice(spark, tables, "adsb_feed", "record_id", scratch, lambda feed, o, c: [jobs.feed_throughput_windows(feed, o, c)])
+    jobs.publish_open_windows(spark, out, os.path.join(scratch, "ckpt"))
+    valid = ingest.decode_envelopes(read_table(spark, tables, "adsb_feed").select("record_id", "value")).where("error is null")
+    every = {r.window_start: r.n for r in valid.groupBy(F.window(F.timestamp_millis("streamed_ms"), "60 seconds").start.alias("window_start"))
+             .agg(F.count("*").alias("n")).collect()}
+    got = {r.window_start: r.n for r in jobs.window_counts(out).read(spark).collect()}
+    assert all(0 < n <= every[w] for w, n in got.items()) and sum(got.values()) > 0.9 * sum(every.values())
+
+
+@pytest.mark.parametrize("job", ["trajectory_statistics_stream", "price_change_stream"])
+def test_busy_keys_are_spread_over_segments(spark, scratch, monkeypatch, job):
+    """With segments of 40 rows most aircraft and stocks are cut; results stay the same."""
+    monkeypatch.setattr(tracks, "split_hot_keys", partial(segments.split_hot_keys, segment_rows=40))
+    tables = support.data_dir("sf0.001")
+    table, order, results = {"trajectory_statistics_stream": ("adsb_feed", "record_id", "statistics"),
+                             "price_change_stream": ("price_ticks", "tick_id", "changes")}[job]
+    out = _run_twice(spark, tables, table, order, scratch, lambda rows, o, c: getattr(jobs, job)(rows, o, c))
+    ok, msg = support.compare(spark.read.parquet(os.path.join(out, results)).drop("batch_id"), support.duck(tables), oracles.ORACLE_SQL[job])
+    assert ok, msg
+
+
+def test_partitions_at_different_offsets_lose_no_change(spark, scratch):
+    """A later batch may bring smaller record ids, from a partition with fewer records."""
+    schema = "record_id bigint, aircraft_id string, created_ts timestamp, name string, airblock string, sector_key string"
+    for batch, record_id in enumerate((1000, 500, 1500)):
+        row = (record_id, "a", dt.datetime(2026, 3, 2, batch), f"s{batch}", "b", f"k{batch}")
+        tracks.write_sector_changes(spark.createDataFrame([row], schema), batch, f"{scratch}/out", f"{scratch}/state")
+    changes = spark.read.parquet(f"{scratch}/out").collect()
+    assert {(r.record_id, r.from_name, r.to_name) for r in changes} == {(500, "s0", "s1"), (1500, "s1", "s2")}
+
+
+def test_start_at_latest_delivers_only_later_files(spark, scratch):
+    source, out, checkpoint = (os.path.join(scratch, name) for name in ("in put", "out", "ckpt"))
+
+    def arrive(record_id):
+        spark.createDataFrame([(record_id, 0, "x", None)], schemas.ADSB_FEED).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        feed = jobs.stream_lines(spark, source, starting="latest", checkpoint_dir=checkpoint)
+        write_results(feed, checkpoint=os.path.join(checkpoint, "out"), path=out).awaitTermination()
+        return {r.record_id for r in spark.read.schema("record_id bigint").parquet(out).collect()}
+
+    arrive(1)
+    assert run() == set()
+    arrive(2)
+    assert run() == {2}
+    arrive(3)
+    assert run() == {2, 3}
+
+
 def test_kafka_records_of_different_partitions_have_different_ids(spark):
     records = spark.createDataFrame([(5, p, bytearray(b"x"), None) for p in (0, 3)] + [(6, 0, None, None)],
                                     "offset bigint, partition int, value binary, timestamp timestamp")
