@@ -11,8 +11,6 @@ position that the aircraft sent earlier.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
