@@ -3,14 +3,15 @@
 A bounded sample is split again and again at the median, which gives clusters of equal size.
 Every vector joins the list of its nearest centroid and, near a boundary, those of the next
 ones.  Centroids are few enough to search in memory, along a graph of their neighbours; a
-query reads the lists whose centroids are not much farther than the nearest.
+query reads the nearest lists whose centroids are not much farther than the first.  How many
+and how far is measured: for a few queries all vectors are compared, and the others read as
+many lists as it takes to hold the wanted share of those true neighbours.
 
 Equal vectors are stored once, so large groups of copies cost no more than one vector.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,9 +38,8 @@ class ListSettings:
     links: int = 16  # of each centroid in the graph
     copies: int = 4  # lists that a vector near boundaries joins at most
     copy_ratio: float = 1.1  # how much farther than the nearest their centroids may be
-    probes: int = 48  # lists that a query reads at most, or probe_share of all lists if that is more
-    probe_share: float = 0.2
-    probe_ratio: float = 1.6
+    recall: float = 0.95  # share of the true neighbours that the lists read must hold
+    trials: int = 256  # queries that measure it
     part_rows: int = 8192
 
 
@@ -78,10 +78,11 @@ class CentroidGraph:
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each unit vector the nearest centroids found, at most ``width``, and their distances.
 
-        Best-first search for all vectors at once: look at the neighbours of the four nearest
+        Best-first search for all vectors at once: look at the neighbours of the few nearest
         centroids not looked at yet, until none is left among the ``width`` nearest.
         """
         width = min(width, len(self.centroids))
+        step = max(4, width // 8)
         found = np.tile(self.entries, (len(vectors), 1))
         close = vectors @ self.centroids[self.entries].T
         done = np.zeros(found.shape, bool)
@@ -91,7 +92,7 @@ class CentroidGraph:
             found, close, done = found[rows, order], close[rows, order], done[rows, order]
             if self.links.shape[1] == 0 or (done | np.isneginf(close)).all():
                 return found, np.sqrt(np.maximum(2 - 2 * close, 0))
-            next_ = np.argsort(np.where(done, np.inf, -close), axis=1, kind="stable")[:, :4]
+            next_ = np.argsort(np.where(done, np.inf, -close), axis=1, kind="stable")[:, :step]
             done[rows, next_] = True
             new = self.links[found[rows, next_]].reshape(len(vectors), -1)
             found = np.hstack([found, new])
@@ -103,6 +104,14 @@ class CentroidGraph:
             close[:, 1:][found[:, 1:] == found[:, :-1]] = -np.inf
 
 
+    def lists_within(self, vectors: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a unit vector's row and a centroid at most ``ratio`` times as far as the nearest, ``most`` for each."""
+        lists, distances = self.search(vectors.astype(np.float32), max(16, most))
+        lists, distances = lists[:, :most], distances[:, :most]
+        row, place = np.nonzero((distances <= ratio * distances[:, :1] + 1e-6) & (distances < np.inf))
+        return row, lists[row, place]
+
+
 def assign_lists(vectors: DataFrame, graph, most: int, ratio: float) -> DataFrame:
     """``vectors`` with a row for each ``list`` whose centroid is at most ``ratio`` times as far as the nearest."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,17 +120,61 @@ def assign_lists(vectors: DataFrame, graph, most: int, ratio: float) -> DataFram
                 part = batch.slice(start, 256)
                 units = np.array(part["vector"].to_pylist())
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
-                lists, distances = graph.value.search(units.astype(np.float32), max(16, most))
-                lists, distances = lists[:, :most], distances[:, :most]
-                row, place = np.nonzero((distances <= ratio * distances[:, :1] + 1e-6) & (distances < np.inf))
+                row, lists = graph.value.lists_within(units, most, ratio)
                 taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists[row, place], pa.int32())],
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists, pa.int32())],
                                                  [*taken.schema.names, "list"])
 
     schema = ", ".join(f"{c} {t}" for c, t in vectors.dtypes)
     return vectors.mapInArrow(assign, f"{schema}, list int")
 
 
+def true_neighbours(vectors: DataFrame, asked: np.ndarray, k: int) -> DataFrame:
+    """``trial`` and ``vector``: the ``k`` nearest of all vectors for each of the few unit vectors ``asked``.
+
+    Vectors all but equal to the one asked for are left out, since its own lists hold them.
+    """
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, firsts = np.empty((0, len(asked)), np.float32), np.empty((0, len(asked)), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2048):
+                part = batch.slice(start, 2048)
+                units = part["vector"].flatten().to_numpy().reshape(part.num_rows, -1)
+                units = units / np.linalg.norm(units, axis=1, keepdims=True)
+                new = units.astype(np.float32) @ asked.T
+                scores = np.vstack([scores, np.where(new < 1 - 1e-5, new, -np.inf)])
+                firsts = np.vstack([firsts, np.repeat(part["first"].to_numpy()[:, None], len(asked), axis=1)])
+                best = np.argsort(-scores, axis=0, kind="stable")[:k]
+                scores, firsts = np.take_along_axis(scores, best, 0), np.take_along_axis(firsts, best, 0)
+        place, trial = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(trial, pa.int32()), pa.array(scores[place, trial]), pa.array(firsts[place, trial])],
+                                         ["trial", "score", "first"])
+
+    by_score = Window.partitionBy("trial").orderBy(F.desc("score"), "first")
+    near = (vectors.select("first", "vector").mapInArrow(nearest, "trial int, score float, first long")
+            .withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= k))
+    return vectors.join(F.broadcast(near), "first").select("trial", "vector")  # k rows for each of the few asked
+
+
+def lists_to_read(graph: CentroidGraph, asked: np.ndarray, near: list, settings: ListSettings) -> tuple[int, float]:
+    """How many lists a query reads, and how many times as far as the nearest their centroids may be,
+    so that the lists hold the wanted share of ``near``, the true neighbours of the unit vectors ``asked``."""
+    if not near:
+        return 1, 1.0
+    held = np.array([r["vector"] for r in near])
+    row, lists = graph.lists_within(held / np.linalg.norm(held, axis=1, keepdims=True), settings.copies, settings.copy_ratio)
+    distances = np.sqrt(np.maximum(2 - 2 * asked @ graph.centroids.T, 1e-12))
+    places = np.argsort(np.argsort(distances, axis=1, kind="stable"), axis=1, kind="stable")
+    trial = np.array([r["trial"] for r in near])[row]
+    place, ratio = np.full(len(near), np.inf), np.full(len(near), np.inf)
+    np.minimum.at(place, row, places[trial, lists])
+    np.minimum.at(ratio, row, distances[trial, lists] / distances[trial].min(1))
+    # Half of the neighbours given up may lie too far, the other half beyond the number of lists.
+    farthest = float(np.quantile(ratio, (1 + settings.recall) / 2, method="higher"))
+    most = np.quantile(np.where(ratio <= farthest, place, len(graph.centroids) - 1), settings.recall, method="higher")
+    return int(most) + 1, farthest
+
+
 def distinct_vectors(vectors: DataFrame, name: str, copies: int) -> DataFrame:
     """``vector``, ``ids`` (its ``copies`` lowest) and ``first`` of every distinct usable vector."""
     by_id = Window.partitionBy("vector").orderBy("id")
@@ -155,14 +208,19 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int, settings:
     sample = np.array([r[0] for r in base.orderBy(F.xxhash64("first"), "first").limit(settings.sample_rows).select("vector").collect()])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     lists = min(settings.max_lists, max(1, sizes["count"] // settings.list_rows))
-    centroids = split_evenly(sample, lists)
-    graph = spark.sparkContext.broadcast(CentroidGraph(centroids, settings.links))
-    most = max(settings.probes, math.ceil(settings.probe_share * len(centroids)))
+    centroids = CentroidGraph(split_evenly(sample, lists), settings.links)
+    graph = spark.sparkContext.broadcast(centroids)
 
     posted = stored(assign_lists(base, graph, settings.copies, settings.copy_ratio), "posting-lists")
     # Queries with equal vectors ask once, under the smallest id among them.
     askers = stored(asked.groupBy("vector").agg(F.min("id").alias("asker")), "askers")
-    probes = stored(assign_lists(askers, graph, most, settings.probe_ratio), "probes")
+    trials = askers.orderBy(F.xxhash64("asker"), "asker").limit(settings.trials).select("vector").collect()
+    if not trials:
+        return spark.createDataFrame([], "query_id long, rank int, id long, score double")
+    trials = np.array([r["vector"] for r in trials])
+    trials = (trials / np.linalg.norm(trials, axis=1, keepdims=True)).astype(np.float32)
+    most, ratio = lists_to_read(centroids, trials, true_neighbours(base, trials, k).collect(), settings)
+    probes = stored(assign_lists(askers, graph, most, ratio), "probes")
     in_parts = F.ceil(F.count("*") / settings.part_rows).cast("int")
     shape = F.broadcast(posted.groupBy("list").agg(in_parts.alias("parts")).join(  # a row for each list: at most max_lists
         probes.groupBy("list").agg(in_parts.alias("query_parts")), "list"))

@@ -369,13 +369,30 @@ def test_nearest_vectors(spark):
     assert posting_lists.nearest_vectors(table.limit(0), table, 5).count() == 0
 
 
-def test_probed_lists_grow_with_the_lists(spark):
+def test_queries_read_as_many_lists_as_they_need(spark):
     vectors = np.random.default_rng(8).standard_normal((2048, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
-    settings = posting_lists.ListSettings(list_rows=4, copies=1, probes=8)  # 512 lists
+    settings = posting_lists.ListSettings(list_rows=4, copies=1)  # 512 lists
     found = posting_lists.nearest_vectors(table, table.where("id % 32 = 0"), 5, settings).collect()
     score = vectors[::32] @ vectors.T
     score[np.arange(64), np.arange(0, 2048, 32)] = -2
     nearest = {(32 * q, int(i)) for q, row in enumerate(score) for i in np.argsort(-row)[:5]}
-    assert len(nearest & {(r.query_id, r.id) for r in found}) >= 0.7 * len(nearest)
+    assert len(nearest & {(r.query_id, r.id) for r in found}) >= 0.9 * len(nearest)
+
+
+def test_clustered_vectors_need_few_lists(spark):
+    rng = np.random.default_rng(9)
+    vectors = np.repeat(rng.standard_normal((64, 16)), 64, axis=0) + 0.1 * rng.standard_normal((4096, 16))
+    vectors = rng.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "first long, vector array<double>")
+    asked = vectors[:100].astype(np.float32)
+    near = posting_lists.true_neighbours(table, asked, 5).collect()
+    score = vectors[:100] @ vectors.T
+    score[np.arange(100), np.arange(100)] = -2
+    plain = {(q, tuple(vectors[i])) for q in range(100) for i in np.argsort(-score[q])[:5]}
+    assert len(plain & {(r.trial, tuple(r.vector)) for r in near}) >= 495  # single precision may swap near ties
+    settings = posting_lists.ListSettings()
+    graph = posting_lists.CentroidGraph(posting_lists.split_evenly(vectors, 64), settings.links)
+    most, ratio = posting_lists.lists_to_read(graph, asked, near, settings)
+    assert most <= 16 and ratio >= 1
