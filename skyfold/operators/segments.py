@@ -33,6 +33,8 @@ from skyfold.session import checkpoint_root
 # Rows per segment of a hot key.  A segment is sorted in one task, so this bounds the
 # memory a single task needs for a window.
 DEFAULT_SEGMENT_ROWS = 2_000_000
+# Rows that one task sorts, over all its keys and segments; the partition count follows from it.
+DEFAULT_TASK_ROWS = 2_000_000
 # At most this many hot keys are broadcast as a plain key list; beyond it the list is
 # shuffle-joined (adaptive execution then splits the skewed side).
 MAX_BROADCAST_HOT_KEYS = 500_000
@@ -70,9 +72,9 @@ def _static_plan(spark) -> Iterator[None]:
 
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, order_cols: Sequence[str],
-                   segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+                   segment_rows: int = DEFAULT_SEGMENT_ROWS, task_rows: int = DEFAULT_TASK_ROWS) -> DataFrame:
     """``split_hot_keys_counted`` without the number of hot keys."""
-    return split_hot_keys_counted(df, keys, order_col, order_cols, segment_rows)[0]
+    return split_hot_keys_counted(df, keys, order_col, order_cols, segment_rows, task_rows)[0]
 
 
 def bucket_index(df: DataFrame, value: Column, bounds: str, n_bounds: int, out: str) -> DataFrame:
@@ -94,7 +96,8 @@ def bucket_index(df: DataFrame, value: Column, bounds: str, n_bounds: int, out:
 
 
 def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, order_cols: Sequence[str],
-                           segment_rows: int = DEFAULT_SEGMENT_ROWS) -> tuple[DataFrame, int]:
+                           segment_rows: int = DEFAULT_SEGMENT_ROWS,
+                           task_rows: int = DEFAULT_TASK_ROWS) -> tuple[DataFrame, int]:
     """Add ``seg`` (bigint, non-decreasing along ``order_col`` within a key) and ``split``
     where a key needs splitting; also return the number of keys that were split.
 
@@ -116,8 +119,8 @@ def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, o
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     row = counts.agg(F.sum("_n").alias("rows"), F.count_if(F.col("_n") > segment_rows).alias("k"), F.max("_n").alias("m")).first()
     n_hot, max_n = int(row["k"]), int(row["m"] or 0)
-    # A task sorts about as many rows as a segment holds, however large the table is.
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(row["rows"] or 0) // segment_rows))
+    # A task sorts about ``task_rows`` rows, however large the table is.
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(row["rows"] or 0) // task_rows))
     group = keys
     staged = df
     if n_hot:

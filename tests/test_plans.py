@@ -45,7 +45,7 @@ def test_ordered_scans_parse_the_feed_once(spark, small_tables):
 
 def test_partitions_of_ordered_scans_grow_with_the_rows(spark):
     rows = spark.range(5000).selectExpr("id % 500 as key", "id as seq")
-    partitions = lambda df: split_hot_keys(df, ["key"], "seq", ["seq"], segment_rows=100).rdd.getNumPartitions()
+    partitions = lambda df: split_hot_keys(df, ["key"], "seq", ["seq"], task_rows=100).rdd.getNumPartitions()
     assert partitions(rows) == 50 and partitions(rows.limit(100)) == 8
 
 
