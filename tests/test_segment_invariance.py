@@ -54,7 +54,7 @@ def test_sector_visits(spark, tables):
 
 
 def test_previous_price(spark, tables):
-    ticks = price_jobs.ticks(spark, tables)
+    ticks = price_jobs.ingest_ticks(spark, tables)
     _same(prices.previous_price(ticks), prices.previous_price(ticks, segment_rows=2), ["seq"])
 
 
