@@ -143,34 +143,39 @@ def split_hot_keys_counted(df: DataFrame, keys: Sequence[str], order_col: str, o
         return staged.checkpoint(eager=True), n_hot
 
 
-def _numbered(df: DataFrame, group: Sequence[str], order_cols: Sequence[str], *columns: Column) -> DataFrame:
+def _numbered(df: DataFrame, group: Sequence[str], order_cols: Sequence[str | Column], *columns: Column) -> DataFrame:
     """Add each row's number in its segment, the segment's size and the given window columns."""
     return df.select("*", F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols)).alias("_rn"),
                      F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_cnt"), *columns)
 
 
 def lag_columns(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                columns: Sequence[str], depth: int = 1, prefix: str = "prev") -> DataFrame:
+                columns: Sequence[str], depth: int = 1, prefix: str = "prev", ahead: bool = False) -> DataFrame:
     """Add ``{prefix}{j}_{c}``: column ``c`` of the row ``j`` places earlier in the key's order.
 
     ``df`` must come from ``split_hot_keys``; ``order_cols`` must be a total order within a
-    key.  Null where the key has fewer than ``j`` earlier rows.
+    key.  Null where the key has fewer than ``j`` earlier rows.  With ``ahead`` the values
+    come from the rows ``j`` places later instead.
     """
     keys, order_cols, columns = list(keys), list(order_cols), list(columns)
     steps = range(1, depth + 1)
     if SPLIT not in df.columns:
         w = Window.partitionBy(*keys).orderBy(*order_cols)
-        return df.select("*", *[F.lag(c, j).over(w).alias(f"{prefix}{j}_{c}") for j in steps for c in columns])
+        shift = F.lead if ahead else F.lag
+        return df.select("*", *[shift(c, j).over(w).alias(f"{prefix}{j}_{c}") for j in steps for c in columns])
     group = [*keys, SEG]
+    seg_order = F.col(SEG)
+    if ahead:  # later rows are the earlier ones of the reversed order
+        seg_order, order_cols = seg_order.desc(), [F.col(c).desc() for c in order_cols]
     w = Window.partitionBy(*group).orderBy(*order_cols)
     base = _numbered(df, group, order_cols, *[F.lag(c, j).over(w).alias(f"_w{j}_{c}") for j in steps for c in columns])
     # The last `depth` rows of each segment of a split key; at most depth rows per segment.
     tails = _numbered(df.where(SPLIT), group, order_cols).where(F.col("_rn") > F.col("_cnt") - depth)
-    wt = Window.partitionBy(*keys).orderBy(SEG, *order_cols)
+    wt = Window.partitionBy(*keys).orderBy(seg_order, *order_cols)
     ctx = (tails.select(*group, "_rn", "_cnt",
                         F.collect_list(F.struct(*columns)).over(wt.rowsBetween(-(depth - 1), 0)).alias("_ctx"))
            .where(F.col("_rn") == F.col("_cnt"))
-           .select(*keys, F.lead(SEG).over(Window.partitionBy(*keys).orderBy(SEG)).alias(SEG), "_ctx")
+           .select(*keys, F.lead(SEG).over(Window.partitionBy(*keys).orderBy(seg_order)).alias(SEG), "_ctx")
            .where(F.col(SEG).isNotNull()))
     joined = base.join(ctx, group, "left")
     out = []

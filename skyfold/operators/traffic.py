@@ -49,20 +49,28 @@ def aircraft_state_vectors(feed: DataFrame, segment_rows: int = DEFAULT_SEGMENT_
                                                 *STATE_FIELDS)
 
 
-def aircraft_flights(positions: DataFrame, max_gap_min: float = 30.0,
-                     segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
-    """One row per flight: an aircraft's positions between silences longer than ``max_gap_min``.
+def numbered_flights(positions: DataFrame, max_gap_min: float, segment_rows: int) -> DataFrame:
+    """Positions with coordinates and the number of their flight, ``flight_no``, from 1 per aircraft.
 
-    ``distance_km`` adds up the steps inside the flight; the way between two flights belongs
-    to neither.  Positions without coordinates are left out, re-delivered copies count.
-    """
+    ``_begins`` is 1 at a flight's first position, ``_km`` the way from the position before in
+    the same flight.  The rows can go through further ordered scans."""
     rows = located(positions).select("record_id", *KEY, "created_ts", "lat", "lon", "altitude",
                                      F.unix_millis("created_ts").alias("_t"))
     steps = lag_columns(split_hot_keys(rows, KEY, "_t", ORDER, segment_rows), KEY, ORDER, ["_t", "lat", "lon"], 1, "_p")
     begins = F.col("_p1__t").isNull() | (F.col("_t") - F.col("_p1__t") > F.lit(max_gap_min * 60_000.0))
     step = great_circle_km(F.col("_p1_lat"), F.col("_p1_lon"), F.col("lat"), F.col("lon"))
     marked = steps.withColumn("_begins", begins.cast("int")).withColumn("_km", F.when(begins, 0.0).otherwise(step))
-    numbered = running_aggregates(marked, KEY, ORDER, {"flight_no": ("sum", "_begins")})
+    return running_aggregates(marked.drop("_p1__t", "_p1_lat", "_p1_lon"), KEY, ORDER, {"flight_no": ("sum", "_begins")})
+
+
+def aircraft_flights(positions: DataFrame, max_gap_min: float = 30.0,
+                     segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """One row per flight: an aircraft's positions between silences longer than ``max_gap_min``.
+
+    ``distance_km`` adds up the steps inside the flight; the way between two flights belongs
+    to neither.  Positions without coordinates are left out, re-delivered copies count.
+    """
+    numbered = numbered_flights(positions, max_gap_min, segment_rows)
     fix = F.struct(*ORDER, "lat", "lon")
     return (numbered.groupBy(*KEY, "flight_no")
             .agg(F.min(fix).alias("_first"), F.max(fix).alias("_last"), F.count(F.lit(1)).alias("n_positions"),

@@ -542,6 +542,53 @@ FROM (SELECT *, sum(begins::INT) OVER w AS flight_no, row_number() OVER w AS rn
 GROUP BY aircraft_id, flight_no
 """
 
+_JUDGED_SQL = f"""
+WITH screened AS (
+  SELECT *, CASE WHEN (lat = 0 AND lon = 0) OR abs(lat) > 90 OR abs(lon) > 180 THEN 'no_position'
+                 WHEN row_number() OVER (PARTITION BY aircraft_id, created_ts, lat, lon, altitude ORDER BY record_id) > 1
+                 THEN 'copy' END AS reason
+  FROM ({POSITIONS_SQL})),
+steps AS (
+  SELECT record_id, aircraft_id, created_ts,
+         distance_km <= 1 + 1500 * (epoch_ms(created_ts) - epoch_ms(p_ts)) / 3600000.0 AS fits
+  FROM ({_kinematics("SELECT * FROM screened WHERE reason IS NULL")})),
+neighbours AS (
+  SELECT record_id, fits AS before, lead(fits) OVER w AS after, lag(fits) OVER w AS one_before,
+         lead(fits, 2) OVER w AS one_after
+  FROM steps WINDOW w AS (PARTITION BY aircraft_id ORDER BY created_ts, record_id))
+SELECT s.*, coalesce(reason, CASE
+         WHEN before IS NOT NULL AND after IS NOT NULL THEN CASE WHEN before OR after THEN 'kept' ELSE 'jump' END
+         WHEN NOT after AND one_after OR NOT before AND one_before THEN 'jump' ELSE 'kept' END) AS verdict
+FROM screened s LEFT JOIN neighbours USING (record_id)
+"""
+
+CLEANED_TRAJECTORIES_SQL = f"""
+WITH judged AS ({_JUDGED_SQL})
+SELECT j.record_id, j.aircraft_id, j.created_ts, j.lat, j.lon, j.altitude, j.verdict, k.distance_km, k.speed_kmh
+FROM judged j LEFT JOIN ({_kinematics("SELECT * FROM judged WHERE verdict = 'kept'")}) k USING (record_id)
+"""
+
+RESAMPLED_TRAJECTORIES_SQL = f"""
+WITH flights AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY aircraft_id ORDER BY created_ts, record_id) AS flight_no
+  FROM (SELECT *, epoch_ms(created_ts) AS t, coalesce(epoch_ms(created_ts) - epoch_ms(p_ts) > 1800000, true) AS begins
+        FROM ({_kinematics(_LOCATED_SQL)}))),
+marks AS (
+  SELECT aircraft_id, flight_no, unnest(generate_series(CAST(ceil(min(t) / 60000.0) AS BIGINT), max(t) // 60000)) * 60000 AS mark
+  FROM flights GROUP BY aircraft_id, flight_no),
+ends AS (
+  SELECT m.aircraft_id, m.flight_no, mark,
+         max(struct_pack(t := t, id := record_id, lat := lat, lon := lon, alt := altitude)) FILTER (t <= mark) AS a,
+         min(struct_pack(t := t, id := record_id, lat := lat, lon := lon, alt := altitude)) FILTER (t > mark) AS b
+  FROM marks m JOIN flights f ON m.aircraft_id = f.aircraft_id AND m.flight_no = f.flight_no
+  GROUP BY m.aircraft_id, m.flight_no, mark)
+SELECT aircraft_id, make_timestamp(mark * 1000) AS mark_ts, flight_no,
+       CASE WHEN a.t = mark THEN a.lat ELSE a.lat + (b.lat - a.lat) * (mark - a.t) / (b.t - a.t) END AS lat,
+       CASE WHEN a.t = mark THEN a.lon ELSE a.lon + (b.lon - a.lon) * (mark - a.t) / (b.t - a.t) END AS lon,
+       CASE WHEN a.t = mark THEN a.alt ELSE a.alt + (b.alt - a.alt) * (mark - a.t) / (b.t - a.t) END AS altitude
+FROM ends
+"""
+
 AIRCRAFT_ENCOUNTERS_SQL = f"""
 WITH airborne AS (SELECT *, epoch_ms(created_ts) AS t FROM ({_LOCATED_SQL}) WHERE msg_type = 'MSG3')
 SELECT aircraft_a, aircraft_b, count(*) AS n_contacts, min(least(ts_a, ts_b)) AS first_ts,
@@ -566,6 +613,8 @@ ORACLE_SQL: dict[str, str] = {
     "sector_capacity_alerts": SECTOR_CAPACITY_ALERTS_SQL,
     "aircraft_state_vectors": AIRCRAFT_STATE_VECTORS_SQL,
     "aircraft_flights": AIRCRAFT_FLIGHTS_SQL,
+    "cleaned_trajectories": CLEANED_TRAJECTORIES_SQL,
+    "resampled_trajectories": RESAMPLED_TRAJECTORIES_SQL,
     "aircraft_encounters": AIRCRAFT_ENCOUNTERS_SQL,
     "delivery_audit": DELIVERY_AUDIT_SQL,
     "scan_lines": ARCHIVE_LINES_SQL,

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import feeds, ingest, traffic
+from skyfold.operators import feeds, ingest, tracks, traffic
 from skyfold.operators import trajectories as traj
 from skyfold.sources import files
 from skyfold.sources.tables import read_table
@@ -97,6 +97,16 @@ def aircraft_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.aircraft_flights(stored_positions(spark, tables_dir))
 
 
+def cleaned_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every position, judged as kept, blank, delivered again or impossible, with the speeds of the kept ones."""
+    return tracks.cleaned_trajectories(stored_positions(spark, tables_dir))
+
+
+def resampled_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every aircraft was at each full minute of its flights."""
+    return tracks.resampled_trajectories(stored_positions(spark, tables_dir))
+
+
 def aircraft_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of aircraft that came closer to each other than the separation minima."""
     return traffic.aircraft_encounters(positions(spark, tables_dir))

@@ -11,6 +11,8 @@ JOBS = {
     "sector_capacity_alerts": sectors.sector_capacity_alerts,
     "aircraft_state_vectors": trajectory.aircraft_state_vectors,
     "aircraft_flights": trajectory.aircraft_flights,
+    "cleaned_trajectories": trajectory.cleaned_trajectories,
+    "resampled_trajectories": trajectory.resampled_trajectories,
     "aircraft_encounters": trajectory.aircraft_encounters,
     "delivery_audit": metrics.delivery_audit,
     "scan_lines": trajectory.scan_lines,

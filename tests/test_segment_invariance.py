@@ -10,7 +10,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from skyfold.operators import prices, sectors, trajectories, words
+from skyfold.operators import prices, sectors, tracks, trajectories, words
 from skyfold.plans import prices as price_jobs
 from skyfold.plans import sectors as sector_jobs
 from skyfold.plans import trajectory as trajectory_jobs
@@ -86,3 +86,13 @@ def test_bursty_key_is_cut_evenly(spark):
     rows = seg.where(F.col("k") == "A").select("t", "id", SEG).toPandas().sort_values(["t", "id"])
     assert rows[SEG].is_monotonic_increasing
     assert not seg.where(F.col("k") == "B").where(F.col(SPLIT)).count()
+
+
+def test_cleaned_trajectories(spark, tables):
+    pos = trajectory_jobs.stored_positions(spark, tables)
+    _same(tracks.cleaned_trajectories(pos), tracks.cleaned_trajectories(pos, segment_rows=20), ["record_id"])
+
+
+def test_resampled_trajectories(spark, tables):
+    pos = trajectory_jobs.stored_positions(spark, tables)
+    _same(tracks.resampled_trajectories(pos), tracks.resampled_trajectories(pos, segment_rows=20), ["aircraft_id", "mark_ts"])
