@@ -18,11 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyfold.operators import ingest, sectors, words
 from skyfold.operators.prices import DEFAULT_THRESHOLD
+from skyfold.session import ship_package
 from skyfold.sources.batches import BatchTable
+from skyfold.sources.folders import read_folders, replace_folders
 from skyfold.sources.sinks import read_written, replace_partitions, write_results
 from skyfold.sources.tables import stream_table
 from skyfold.streaming.tracks import latest_rows, write_price_changes, write_sector_changes, write_trajectory_statistics
 
+DAY_MS = 86_400_000
 FEED_COLUMNS = ["record_id", "feed_partition", "value", "received_ts"]
 
 
@@ -259,28 +262,31 @@ def archived_word_count(lines: DataFrame, archive_dir: str, checkpoint_dir: str,
     """Archive the raw-word counts of each non-empty batch in its own ``batch=<epoch ms>`` folder.
 
     A batch of lines owns its folder, whatever micro-batches bring it: its lines are kept once
-    under ``_lines``, which readers of the archive skip, and the folder is counted anew from all of
-    them when more arrive.  Lines sent again, also through a new checkpoint, change no total.
+    under ``_lines``, by day, which readers of the archive skip, and the folder is counted anew from
+    all of them when more arrive.  Lines sent again, also through a new checkpoint, change no total.
     """
     spark, lines_dir = lines.sparkSession, os.path.join(archive_dir, "_lines")
-    kept = lines.select("line_id", "batch_ts", "value", F.unix_millis("batch_ts").alias("batch"))
+    ship_package(spark)
+    kept = lines.select("line_id", "batch_ts", "value", F.unix_millis("batch_ts").alias("batch"),
+                        F.floor(F.unix_millis("batch_ts") / DAY_MS).alias("day"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         if not batch.isEmpty():
-            batch.write.mode("append").partitionBy("batch").parquet(lines_dir)
-            touched = F.broadcast(batch.select("batch").distinct())  # a row for each batch that arrived just now
-            whole = spark.read.schema(batch.schema).parquet(lines_dir).join(touched, "batch").dropDuplicates(["batch", "line_id"])
+            batch.write.mode("append").partitionBy("day").parquet(lines_dir)
+            touched = F.broadcast(batch.select("day", "batch").distinct())  # a row for each batch that arrived just now
+            whole = spark.read.schema(batch.schema).parquet(lines_dir).join(touched, ["day", "batch"]).dropDuplicates(["batch", "line_id"])
             counts = words.batch_word_count(words.split_words(whole)).select(F.unix_millis("batch_ts").alias("batch"), "word", "count")
-            replace_partitions(counts.repartition("batch"), "batch", archive_dir)
+            replace_folders(counts, "batch", archive_dir)
         batch.unpersist()
 
     return write_results(kept, checkpoint=checkpoint_dir, callback=save, trigger=trigger)
 
 
 def read_count_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Every committed file of a count archive; Spark skips hidden and ``_`` paths."""
-    return spark.read.parquet(archive_dir).select("batch", "word", F.col("count").cast("bigint").alias("count"))
+    """Every committed file of a count archive, without hidden and ``_`` paths."""
+    ship_package(spark)
+    return read_folders(spark, "batch", archive_dir, "word string, count bigint")
 
 
 def window_counts(path: str) -> BatchTable:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyfold.operators import ingest, sectors
 from skyfold.plans import prices as price_jobs
 from skyfold.plans import sectors as sector_jobs
 from skyfold.plans.trajectory import run_trajectory_statistics, write_message_table
-from skyfold.sources import sinks
+from skyfold.sources import folders, sinks
 from skyfold.sources.batches import SNAPSHOT_EVERY
 from skyfold.sources.sinks import replace_partitions
 from skyfold.streaming import jobs
@@ -127,6 +128,35 @@ def test_one_archive_folder_per_batch(spark, scratch):
     assert {r.word: r.n for r in totals} == {"x": 3, "y": 1}
 
 
+def test_files_of_an_archive_follow_its_batches_once(spark, scratch):
+    """Lines are kept by day: only the counts have a folder for each batch, with a single file."""
+    source, archive = os.path.join(scratch, "lines"), os.path.join(scratch, "archive")
+    lines = spark.range(300).selectExpr("id line_id", "timestamp_seconds(1772409600 + 600 * (id % 150)) batch_ts", "'a' channel", "'x y' value")
+    lines.repartition(3).write.parquet(source)
+    jobs.archived_word_count(spark.readStream.schema(lines.schema).parquet(source), archive, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert len([d for d in os.listdir(f"{archive}/_lines") if "=" in d]) == 2
+    batches = [d for d in os.listdir(archive) if d.startswith("batch=")]
+    assert len(batches) == 150 and all(len(os.listdir(f"{archive}/{d}")) == 1 for d in batches)
+    assert {(r.word, r["count"]) for r in jobs.read_count_archive(spark, archive).collect()} == {("x", 2), ("y", 2)}
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_folders_are_replaced_one_by_one(spark, scratch, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(folders, "mounted_path", lambda spark, path: None)
+    path = os.path.join(scratch, "folders")
+    assert folders.read_folders(spark, "k", path, "word string, n bigint").collect() == []
+    many = spark.range(25_000).selectExpr("id % 2 k", "concat('w', id) word", "id n")  # a folder takes several Arrow batches
+    folders.replace_folders(many, "k", path)
+    folders.replace_folders(spark.sql("select * from values (1L, 'a', 5L), (-7L, null, 6L) as t(k, word, n)"), "k", path)
+    os.makedirs(f"{path}/_k=3")
+    with open(f"{path}/k=1/_unfinished", "w") as file:
+        file.write("cut short")
+    rows = folders.read_folders(spark, "k", path, "word string, n bigint")
+    assert rows.where("k = 0").count() == 12_500
+    assert {tuple(r) for r in rows.where("k != 0").collect()} == {(1, "a", 5), (-7, None, 6)}
+
+
 def test_a_batch_sent_again_in_other_cuts_changes_no_total(spark, scratch):
     source, archive = os.path.join(scratch, "lines"), os.path.join(scratch, "archive")
     schema = "line_id bigint, batch_ts timestamp, channel string, value string"
