op8_personal_data: search texts only for kinds they may hold

Symptom: finding personal data took 785 CPU seconds per GB of documents, nearly all of it in the stage that searches the texts.
Evidence: each of six patterns ran over every text twice, once for its matches and once for the text between them. Emails and local phone numbers took most of the time, because their checks ran at nearly every character; under 3 % of the texts hold an email address.
Fix: a text is searched for a kind only if it has a character, or a shape of number, that every match has, and is split only where something was found. The pattern for local phone numbers starts at the bracket.
Effect: at 0.6 GB of input CPU 760 -> 271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5572 -> 710 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.11 GB, longest task 124 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 357 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,7 +15,9 @@ is used to fit the model.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from math import exp, log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": r"""(?i)\b(?:token|api[_-]?key|secret|passw(?:or)?d|pwd)\s{0,3}[=:]\s{0,3}["']?[^\s"',;]{8,}""",
-    "local_phone": r"(?<![+0-9(]|[0-9]\x20)\([0-9]{3}\)\x20?[0-9]{3}-[0-9]{4}(?![0-9])",
+    "local_phone": r"\((?<![+0-9(]\(|[0-9]\x20\()[0-9]{3}\)\x20?[0-9]{3}-[0-9]{4}(?![0-9])",
 }
+# Most texts hold none of these.  A text is searched for a kind only if it has what every match has:
+# one of these characters or, for IP addresses and cards, dotted numbers or twelve digits.
+MARKS = {"email": "@", "phone": "+", "secret": "=:", "local_phone": "("}
+NUMBERS = r"[0-9](?:(?:[\x20-]?[0-9]){11}|[0-9]*+\.[0-9]++\.[0-9])"
 PERSONAL_CUES = "account|konto|cuenta|compte|card|carte|karte|tarjeta|phone|tel|call|mail|contact|address|password|token|key|secret"
 OTHER_CUES = "version|page|isbn|order|figure|licen[cs]e|chapter|total|serial"
 LABELERS = ("format", "words_before", "surroundings", "characters")
@@ -83,9 +89,11 @@ def passes_luhn(number: Column) -> Column:
 def candidate_spans(docs: DataFrame) -> DataFrame:
     """``docs`` with ``base`` and ``loose``: arrays of confirmed spans and of candidates."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    raw = docs.withColumns(
-        {f"{k}_found": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in PATTERNS.items()}
-        | {f"{k}_gaps": F.split(text, p, -1) for k, p in PATTERNS.items()})
+    marked = {k: reduce(or_, [text.contains(mark) for mark in marks]) for k, marks in MARKS.items()}
+    found = docs.withColumn("has_numbers", text.rlike(NUMBERS)).withColumns({
+        f"{k}_found": F.when(marked.get(k, F.col("has_numbers")), F.regexp_extract_all(text, F.lit(p), F.lit(0))).otherwise(F.array().cast("array<string>"))
+        for k, p in PATTERNS.items()})
+    raw = found.withColumns({f"{k}_gaps": F.when(F.size(f"{k}_found") > 0, F.split(text, p, -1)) for k, p in PATTERNS.items()})
     spans = raw.withColumns({f"{k}_spans": pattern_spans(k) for k in PATTERNS})
     long_numbers = F.filter("card_spans", lambda s: F.char_length(digits(s)).between(12, 19))
     base = F.concat(

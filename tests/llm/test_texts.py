@@ -274,6 +274,23 @@ def test_personal_data_equals_its_definition(spark):
         assert r.text == out + text[upto:]
 
 
+def test_loose_candidates(spark):
+    # Numbers and secrets are made up.
+    texts = {"(017) 555-7713 or x(018)555-7713": ["(017) 555-7713", "(018)555-7713"], "5 (017) 555-7713": [], "5(017) 555-7713": [],
+             "+(017) 555-7713": [], "((017) 555-7713": [], "(017) 555-77134": [], "PWD: abcdefgh1": ["PWD: abcdefgh1"],
+             "in 2021, 1234 5678-9012345": ["1234 5678-9012345"], "12345678901": [], "api_key='12345678'": ["api_key='12345678"], "": [], None: []}
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    loose = {r.doc_id: r.loose for r in personal_data.candidate_spans(table).collect()}
+    assert [[s.found for s in loose[i]] for i in range(len(texts))] == [*texts.values()]
+    assert loose[7][0].before == ", "  # the text since the number before
+
+
+def test_only_texts_that_may_hold_a_kind_are_searched_for_it(docs):
+    plan = personal_data.candidate_spans(docs.select("text"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == plan.count("THEN regexp_extract_all(") == len(personal_data.PATTERNS)
+    assert plan.count("split(coalesce(text") == plan.count("THEN split(coalesce(text") == len(personal_data.PATTERNS)
+
+
 def test_texts_of_very_many_numbers_take_seconds(spark):
     text = " x ".join(str(n) for n in range(100_000, 200_000)) + " a@b.example" * 20_000
     table = spark.createDataFrame([(1, text, None, None, None)], DOCS)
