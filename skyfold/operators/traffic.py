@@ -94,8 +94,9 @@ def aircraft_encounters(positions: DataFrame, max_gap_s: float = 10.0, min_dista
     date line too.  Around each position lies a box as wide as the limits; two positions can
     only be in contact if their boxes overlap.  A position is copied to the cells that its box
     touches, cells being twice as wide as the boxes, and a pair is taken in the one cell that
-    holds the lower corner of the overlap, so it is found exactly once.  Copies of a position
-    delivered again are counted before the join.
+    holds the lower corner of the overlap, so it is found exactly once.  In each direction that is
+    the first cell of one of the two boxes, so copies need not carry their boxes along.  Copies of
+    a position delivered again are counted before the join.
     """
     radius = KINEMATICS_RADIUS_KM
     lat, lon = F.radians("lat"), F.radians("lon")
@@ -108,17 +109,16 @@ def aircraft_encounters(positions: DataFrame, max_gap_s: float = 10.0, min_dista
     fixes = (located(positions.where(F.col("msg_type") == "MSG3"))
              .groupBy(*KEY, F.unix_millis("created_ts").alias("t"), "lat", "lon", "altitude")
              .agg(F.count(F.lit(1)).alias("n")))
-    cells = fixes.select("*", *[(at - width / 2).alias(f"low_{a}") for a, (at, width) in axes.items()])
-    for a, (_, width) in axes.items():
-        low = F.col(f"low_{a}")
-        cells = cells.withColumn(f"cell_{a}", F.explode(F.sequence(F.floor(low / (2 * width)),
-                                                                   F.floor((low + width) / (2 * width)))))
+    cells = fixes
+    for a, (at, width) in axes.items():
+        low = at - width / 2
+        touched = F.sequence(F.floor(low / (2 * width)), F.floor((low + width) / (2 * width)))
+        cells = cells.select("*", F.posexplode(touched).alias(f"place_{a}", f"cell_{a}"))
     one, two = cells.alias("a"), cells.alias("b")
     together = F.col("a.aircraft_id") < F.col("b.aircraft_id")
-    for a, (_, width) in axes.items():
-        corner = F.greatest(F.col(f"a.low_{a}"), F.col(f"b.low_{a}"))
+    for a in axes:
         together = (together & (F.col(f"a.cell_{a}") == F.col(f"b.cell_{a}"))
-                    & (F.floor(corner / (2 * width)) == F.col(f"a.cell_{a}")))
+                    & ((F.col(f"a.place_{a}") == 0) | (F.col(f"b.place_{a}") == 0)))
     near = (together & (F.abs(F.col("a.t") - F.col("b.t")) <= max_gap_s * 1000.0)
             & (F.abs(F.col("a.altitude") - F.col("b.altitude")) < min_height_ft))
     km = great_circle_km(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))

@@ -56,3 +56,13 @@ def test_ordered_scans_shuffle_their_rows_once(spark, small_tables):
                     prices.previous_price(spark, small_tables),
                     sectors.sector_visits(spark, small_tables)):
         assert "Exchange" not in _plan(ordered)
+
+
+def test_copies_of_positions_carry_only_what_encounters_need(spark, small_tables):
+    """Each position goes to several cells, so every further column would be shuffled several times."""
+    node = trajectory.aircraft_encounters(spark, small_tables)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    columns = node.children().apply(0).output()
+    types = [columns.apply(i).dataType().typeName() for i in range(columns.size())]
+    assert types.count("double") == 3  # latitude, longitude and altitude

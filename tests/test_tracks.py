@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
+from itertools import combinations
+from math import asin, cos, radians, sin, sqrt
 
 import builders
-from skyfold.operators import tracks
+from pyspark.sql import functions as F
+from skyfold.operators import tracks, traffic
 
 
 def at(seconds: float) -> dt.datetime:
@@ -43,3 +48,25 @@ def test_marks_lie_inside_flights(spark):
 def test_empty_feed(spark):
     none = builders.positions(spark, [])
     assert tracks.cleaned_trajectories(none).count() == tracks.resampled_trajectories(none).count() == 0
+
+
+def test_encounters_equal_a_comparison_of_all_pairs(spark):
+    """Over land, at the date line and at a pole, with copies delivered again and missing values."""
+    draw = random.Random(3)
+    rows = []
+    for lat, lon, lat_spread, lon_spread in ((50, 10, 0.4, 0.6), (0, 180, 0.4, 0.4), (89.9, 0, 0.09, 180)):
+        rows += [(0, draw.choice("ABCDE"), at(draw.randrange(120)), lat + draw.uniform(-1, 1) * lat_spread,
+                  (lon + draw.uniform(-1, 1) * lon_spread + 180) % 360 - 180, draw.randrange(0, 3000, 7)) for _ in range(150)]
+    rows += rows[::10]
+    expected = Counter()
+    for (_, a, t, lat, lon, height), (_, b, u, lat2, lon2, height2) in combinations(rows, 2):
+        h = sin(radians(lat2 - lat) / 2) ** 2 + cos(radians(lat)) * cos(radians(lat2)) * sin(radians(lon2 - lon) / 2) ** 2
+        if a != b and abs((t - u).total_seconds()) <= 10 and abs(height - height2) < 1000 and 2 * 6372.795 * asin(sqrt(h)) < 9.26:
+            expected[min(a, b), max(a, b)] += 1
+    table = builders.positions(spark, rows)
+    gaps = [table.limit(50).withColumn(c, F.lit(None).cast(table.schema[c].dataType)) for c in ("aircraft_id", "created_ts", "lat", "altitude")]
+    for gap in gaps:
+        table = table.unionByName(gap)
+    found = {(r["aircraft_a"], r["aircraft_b"]): r["n_contacts"] for r in traffic.aircraft_encounters(table).collect()}
+    assert len(expected) == 10 and found == expected
+    assert traffic.aircraft_encounters(table.limit(0)).count() == 0
